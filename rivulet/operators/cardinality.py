@@ -58,12 +58,34 @@ def sketch_merge(sketches: DataFrame, by: Sequence[str] = (),
         F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
 
 
+def merge_sketches(df: DataFrame, keys: Sequence[str], n_col: str = "n_rows",
+                   sketch_col: str = "sketch", rollup: bool = False) -> DataFrame:
+    """Per group (and overall, with ``rollup``): summed counts, merged sketch.
+
+    Groups whose rows carry no sketch keep their count and get a null
+    sketch (estimate 0).  Only non-null sketches enter the union: Spark's
+    union aggregate gives a group that sees only nulls a default precision,
+    which would then refuse to merge with the real sketches.
+    """
+    def grouped(d: DataFrame):
+        return d.rollup(*keys) if rollup else d.groupBy(*keys)
+
+    gid = [F.grouping_id().alias("_gid")] if rollup else []
+    counts = grouped(df).agg(
+        F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col), *gid)
+    unions = grouped(df.where(F.col(sketch_col).isNotNull())).agg(
+        F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col), *gid)
+    on = [counts[k].eqNullSafe(unions[k]) for k in keys]
+    if rollup:
+        on.append(counts["_gid"] == unions["_gid"])
+    return counts.join(unions, on, "left").select(
+        *[counts[k] for k in keys], counts[n_col], unions[sketch_col])
+
+
 def rollup_sketches(sketches: DataFrame, key: str, n_col: str = "n_rows",
                     sketch_col: str = "sketch") -> DataFrame:
     """Per key and overall (key null): summed row counts and merged sketches."""
-    return sketches.rollup(key).agg(
-        F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col),
-        F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
+    return merge_sketches(sketches, [key], n_col, sketch_col, rollup=True)
 
 
 def row_count(df: DataFrame) -> DataFrame:
