@@ -83,22 +83,23 @@ def daily_reservoir_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
            .withColumn("priority", priority("seq")))
     day_tops = sampling.top_k(raw, SAMPLE_SIZE, by=["day"])
     day_tops.write.mode("overwrite").partitionBy("day").parquet(f"{work}/day_tops")
-    tops = spark.read.parquet(f"{work}/day_tops")
+    tops = spark.read.schema("seq BIGINT, value INT, priority BIGINT, day DATE").parquet(
+        f"{work}/day_tops")
     days = [r["day"] for r in tops.select("day").distinct().orderBy("day").collect()]
     saved = f"{work}/samples"
+    sample_schema = "seq BIGINT, value INT, priority BIGINT"
     previous = None
     for day in days:
         merged = tops.where(F.col("day") == F.lit(day)).select("seq", "value", "priority")
         if previous is not None:
             merged = merged.unionByName(previous)
-        sample = sampling.top_k(merged, SAMPLE_SIZE).withColumn("day", F.lit(day))
-        sample.write.mode("overwrite").parquet(f"{saved}/day={day.isoformat()}")
-        previous = spark.read.parquet(f"{saved}/day={day.isoformat()}").select(
-            "seq", "value", "priority")
+        path = f"{saved}/day={day.isoformat()}"
+        sampling.top_k(merged, SAMPLE_SIZE).coalesce(1).write.mode("overwrite").parquet(path)
+        previous = spark.read.schema(sample_schema).parquet(path)
     if not days:
         return raw.select("day", "seq", "value", "priority").limit(0)
-    return spark.read.parquet(saved).select(
-        F.col("day").cast("date"), "seq", "value", "priority")
+    return spark.read.schema(f"{sample_schema}, day DATE").parquet(saved).select(
+        "day", "seq", "value", "priority")
 
 
 DAILY_RESERVOIR_MERGE_SQL = f"""

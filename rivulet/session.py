@@ -65,7 +65,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     table, not from the start) and keeps later plans small.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

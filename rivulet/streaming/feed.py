@@ -116,6 +116,14 @@ def classify_batch(batch: DataFrame, batch_id: int, root: str, k: int,
     rows = spark.read.parquet(staged)
     previous = latest_before(spark, f"{root}/sample", batch_id)
     prior = spark.read.parquet(previous) if previous is not None else None
+    if rows.isEmpty():
+        empty = ranges.bounds_report(rows.select(
+            *order_cols, "value", *[c for c in extra_cols if c not in order_cols],
+            F.array().cast("array<int>").alias("bounds"), F.lit(None).cast("int").alias("range_idx")))
+        write_batch(empty, f"{root}/out", batch_id)
+        if prior is not None:
+            write_batch(prior, f"{root}/sample", batch_id)
+        return
     assigned = ranges.online_range_assign(
         rows.select(*order_cols, "value", "priority", *[c for c in extra_cols
                                                         if c not in order_cols]),
