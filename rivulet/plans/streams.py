@@ -161,7 +161,7 @@ def random_int_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     signal = StopSignal()
     query = generator.emit_until(stream, n, f"{root}/out", f"{root}/checkpoint", signal)
     run_until(query, signal)
-    return read_batches(spark, f"{root}/out").select("seq", "value")
+    return read_batches(spark, f"{root}/out").where(F.col("seq") < n).select("seq", "value")
 
 
 RANDOM_INT_STREAM_SQL = """
@@ -180,7 +180,8 @@ def random_stream_range_classify(spark: SparkSession, tables_dir: str) -> DataFr
     query = generator.classify_until(stream, n, root, f"{root}/checkpoint", signal,
                                      feed_plans.SAMPLE_SIZE)
     run_until(query, signal)
-    return read_batches(spark, f"{root}/out").select("seq", "value", "range_idx")
+    return read_batches(spark, f"{root}/out").where(F.col("seq") < n).select(
+        "seq", "value", "range_idx")
 
 
 RANDOM_STREAM_RANGE_CLASSIFY_SQL = f"""

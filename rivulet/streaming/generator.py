@@ -27,14 +27,22 @@ def random_int_stream(spark: SparkSession, rows_per_batch: int,
     return rate.select(F.col("value").alias("seq"), random_int("value").alias("value"))
 
 
+def _reached(batch: DataFrame, n: int) -> bool:
+    top = batch.agg(F.max("seq")).first()[0]
+    return n == 0 or (top is not None and top >= n - 1)
+
+
 def emit_until(stream: DataFrame, n: int, out_root: str, checkpoint: str,
                signal: StopSignal) -> StreamingQuery:
-    """Write rows with ``seq < n``; signal a stop once row ``n - 1`` is written."""
+    """Write whole batches; signal a stop once row ``n - 1`` is written.
+
+    Batches are never cut, so a later run from the same checkpoint goes on
+    from the next batch with no gap; readers take ``seq < n``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where(F.col("seq") < n)
-        write_batch(kept, out_root, batch_id)
-        if n == 0 or batch.agg(F.max("seq")).first()[0] >= n - 1:
+        write_batch(batch, out_root, batch_id)
+        if _reached(batch, n):
             signal.set()
 
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
@@ -42,13 +50,16 @@ def emit_until(stream: DataFrame, n: int, out_root: str, checkpoint: str,
 
 def classify_until(stream: DataFrame, n: int, root: str, checkpoint: str,
                    signal: StopSignal, k: int = 9) -> StreamingQuery:
-    """Classify the first ``n`` generated rows online in seq order."""
+    """Classify generated rows online in seq order until row ``n - 1`` is done.
+
+    Whole batches are classified (the sample must see every row); readers
+    take ``seq < n``.
+    """
     offer = F.col("value").isNotNull() & (F.col("value") != transforms.SENTINEL)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.where(F.col("seq") < n)
-        classify_batch(kept, batch_id, root, k, ("seq",), offer, True)
-        if n == 0 or batch.agg(F.max("seq")).first()[0] >= n - 1:
+        classify_batch(batch, batch_id, root, k, ("seq",), offer, True)
+        if _reached(batch, n):
             signal.set()
 
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).start()
