@@ -61,7 +61,7 @@ def kv_as_of_lookup(writes: DataFrame, reads: DataFrame, key: str = "key",
     in its own bucket takes the key's last write from earlier buckets, from
     a small per-bucket summary.
     """
-    w = (writes.where(F.col(value).isNotNull())
+    w = (writes.where(F.col(value).isNotNull()).dropDuplicates([write_seq])
          .select(F.col(key).alias("_k"), F.col(write_seq).alias("_seq"),
                  F.col(value).alias("_v"), F.lit(None).cast("bigint").alias("_read")))
     r = reads.select(F.col(key).alias("_k"), F.col(read_seq).alias("_seq"),

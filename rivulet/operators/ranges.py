@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.ranges import range_index
+from rivulet.operators.sampling import top_k
 from rivulet.session import materialize, new_work_dir
 
 # Most rows of sample versions (or group statistics) that are shipped to
@@ -136,8 +137,9 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     stats = materialize(base.groupBy(*by).agg(F.min("_pos").alias("_pos0"),
                                               F.max("_pos").alias("_pos1")),
                         f"{work}/stats")
+    small = True
     if by:
-        small = stats.count() <= BROADCAST_ROW_LIMIT
+        small = stats.count() <= BROADCAST_ROW_LIMIT // 64
         chunked = base.join(F.broadcast(stats) if small else stats, by)
     else:
         chunked = (base.withColumn("_pos0", stats.select("_pos0").scalar())
@@ -153,10 +155,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
             *by, *order_cols, value_col, priority_col, F.lit(0).alias("_chunk")))
 
     # Top k of every chunk, then for every chunk the top k of all earlier ones.
-    by_chunk = Window.partitionBy(*by, "_chunk").orderBy(
-        F.desc(priority_col), *[F.asc(c) for c in order_cols])
-    chunk_top = (offered.withColumn("_r", F.dense_rank().over(by_chunk))
-                 .where(F.col("_r") <= k).drop("_r").dropDuplicates([*by, id_col]))
+    chunk_top = top_k(offered, k, priority_col, id_col, by=[*by, "_chunk"])
     earlier = Window.partitionBy(*by).orderBy("_chunk").rangeBetween(
         Window.unboundedPreceding, -1)
     thresholds = (chunk_top.groupBy(*by, "_chunk").agg(F.collect_list(entry).alias("_top"))
@@ -167,7 +166,9 @@ def online_range_assign(rows: DataFrame, k: int = 9,
                   .select(*by, "_chunk", "_prev", "_thr"))
 
     # Rows that may enter the sample: above their chunk's threshold.
-    candidates = (offered.join(F.broadcast(thresholds), [*by, "_chunk"])
+    # At most 64 chunks per group: broadcast only when the group count is small.
+    candidates = (offered.join(F.broadcast(thresholds) if small else thresholds,
+                               [*by, "_chunk"])
                   .where(F.col("_thr").isNull() | (F.col(priority_col) > F.col("_thr")))
                   .dropDuplicates([*by, id_col]))
     within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(

@@ -17,21 +17,36 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import DEFAULT_SALT, priority
 
 
+# Groups each split's rows are dealt into before the first limit, so that
+# copies of one record are spread over this many tasks.
+COPY_SALTS = 64
+
+
 def top_k(df: DataFrame, k: int, priority_col: str = "priority",
-          id_col: str = "seq", by: Sequence[str] = ()) -> DataFrame:
+          id_col: str = "seq", by: Sequence[str] = (), salts: int = COPY_SALTS) -> DataFrame:
     """The ``k`` rows of largest ``priority_col`` (ties: smaller ``id_col``).
 
     Rows sharing ``id_col`` (within ``by``) are copies and count once.
-    Ranking with ``dense_rank`` gives every copy of a row the same rank, and
-    Spark plans the rank filter as a partial ``WindowGroupLimit`` on each
-    input split before the shuffle, so at most ``k`` distinct rows per split
-    and group move; copies are dropped afterwards among those few rows.
+    Each split deals its rows round-robin into ``salts`` groups and keeps,
+    per group, the rows of the ``k`` best distinct ids (a ``dense_rank``
+    filter, planned as a partial ``WindowGroupLimit`` before any shuffle).
+    Copies are then collapsed with a map-side partial aggregate, and the
+    final top ``k`` is taken from the few survivors.  A record's copies,
+    however many, never gather in one task, and the result is exact: a
+    record in the overall top ``k`` is in the top ``k`` of every group that
+    holds one of its copies.
     """
     if k <= 0:
         return df.limit(0)
-    order = Window.partitionBy(*by).orderBy(F.desc(priority_col), F.asc(id_col))
-    ranked = df.withColumn("_rank", F.dense_rank().over(order))
-    return ranked.where(F.col("_rank") <= k).drop("_rank").dropDuplicates([*by, id_col])
+    order = [F.desc(priority_col), F.asc(id_col)]
+    salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    per_salt = Window.partitionBy(*by, "_salt").orderBy(*order)
+    survivors = (salted.withColumn("_rank", F.dense_rank().over(per_salt))
+                 .where(F.col("_rank") <= k).drop("_rank", "_salt")
+                 .dropDuplicates([*by, id_col]))
+    overall = Window.partitionBy(*by).orderBy(*order)
+    return (survivors.withColumn("_rank", F.row_number().over(overall))
+            .where(F.col("_rank") <= k).drop("_rank"))
 
 
 def with_priority(df: DataFrame, id_col: str = "seq", salt: str = DEFAULT_SALT,

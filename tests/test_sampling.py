@@ -149,3 +149,11 @@ def test_range_counts_lists_empty_ranges(spark):
     counts = dict((r.range_idx, r.n_rows) for r in
                   ranges.range_counts(ranges.range_assign(recs, none), none).collect())
     assert counts == {-1: 3}
+
+
+def test_top_k_with_a_huge_copy_group(spark):
+    # One record landed 3000 times and holds the best priority.
+    rows = [(s, s % 10, s * 10) for s in range(1, 400)] + [(0, 5, 10**9)] * 3000
+    df = spark.createDataFrame(rows, "seq bigint, value int, priority bigint").repartition(6)
+    got = sampling.top_k(df, 5).collect()
+    assert sorted(r.seq for r in got) == [0, 396, 397, 398, 399]
