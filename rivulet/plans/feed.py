@@ -94,7 +94,10 @@ def daily_reservoir_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         if previous is not None:
             merged = merged.unionByName(previous)
         path = f"{saved}/day={day.isoformat()}"
-        sampling.top_k(merged, SAMPLE_SIZE).coalesce(1).write.mode("overwrite").parquet(path)
+        # Both inputs hold distinct records and a record belongs to one day,
+        # so an ordered limit over these few rows is the merged sample.
+        (merged.orderBy(F.desc("priority"), F.asc("seq")).limit(SAMPLE_SIZE)
+         .write.mode("overwrite").parquet(path))
         previous = spark.read.schema(sample_schema).parquet(path)
     if not days:
         return raw.select("day", "seq", "value", "priority").limit(0)
