@@ -1,10 +1,11 @@
-"""Collapsing landed copies of one record."""
+"""Landed copies: of one record (same key) and of whole files (same lines)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def distinct_records(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFrame:
@@ -15,3 +16,32 @@ def distinct_records(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFra
     """
     cols = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(cols)
+
+
+def content_fingerprints(lines: DataFrame, file_col: str = "file_path",
+                         pos_col: str = "line_no", text_col: str = "line") -> DataFrame:
+    """Per file: ``n_rows`` and a 128-bit fingerprint of its lines in order.
+
+    Each line is hashed with its position by two independent 64-bit hashes,
+    combined per file with XOR.  XOR is a partial aggregate, so a file's
+    lines are never gathered in one place, and two files get the same
+    fingerprint exactly when they hold the same lines at the same positions
+    (up to a 2^-128 chance).
+    """
+    return lines.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.bit_xor(F.xxhash64(pos_col, text_col)).alias("fp1"),
+        F.bit_xor(F.xxhash64(text_col, pos_col)).alias("fp2"))
+
+
+def copies_of_earlier(fingerprints: DataFrame, order_cols: Sequence[str],
+                      file_col: str = "file_path") -> DataFrame:
+    """Files whose content equals an earlier file's: ``file, original_path``.
+
+    Files with the same non-empty content are ordered by ``order_cols``;
+    the first is the original and every later one a copy of it.
+    """
+    same = Window.partitionBy("n_rows", "fp1", "fp2").orderBy(*order_cols)
+    ranked = (fingerprints.where(F.col("n_rows") > 0)
+              .withColumn("original_path", F.first(file_col).over(same)))
+    return ranked.where(F.col(file_col) != F.col("original_path"))

@@ -285,6 +285,59 @@ def feed_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_distinct_values(feed(spark, tables_dir))
 
 
+# --- delivery quality ------------------------------------------------------------
+
+# Arrival this long after emission counts as late.
+LATE_AFTER_SECONDS = 60
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery and value quality per source and emission day.
+
+    Per ``source_id`` and UTC day of ``emitted_at``: landed rows, distinct
+    records, records that arrived more than a minute after emission, and
+    records whose value is null, the sentinel -1, or otherwise outside
+    0..9999, with the largest arrival lag in seconds.  Landed rows are
+    counted map-side; the record measures follow the one shuffle that
+    drops copies.
+    """
+    rows = feed(spark, tables_dir).withColumn("day", F.to_date("emitted_at"))
+    keys = ["source_id", "day"]
+    landed = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("emitted_at")) / 1e6
+    value = F.col("value")
+    records = distinct_records(rows.select(*keys, "seq", "value", "emitted_at", "arrived_at"),
+                               "seq").withColumn("lag", lag)
+    measures = records.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(F.col("lag") > LATE_AFTER_SECONDS, True)).alias("n_late"),
+        F.count(F.when(value.isNull(), True)).alias("n_null"),
+        F.count(F.when(value == transforms.SENTINEL, True)).alias("n_sentinel"),
+        F.count(F.when((value != transforms.SENTINEL) & ~value.between(0, 9999), True))
+        .alias("n_out_of_range"),
+        F.max("lag").alias("max_lag_seconds"))
+    return landed.join(measures, keys).select(
+        "source_id", "day", "n_rows", "n_records", "n_late", "n_null", "n_sentinel",
+        "n_out_of_range", "max_lag_seconds")
+
+
+FEED_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT *, CAST(emitted_at AT TIME ZONE 'UTC' AS DATE) AS day FROM number_feed),
+landed AS (SELECT source_id, day, count(*) AS n_rows FROM r GROUP BY ALL),
+d AS (SELECT DISTINCT source_id, day, seq, value,
+             (epoch_us(arrived_at) - epoch_us(emitted_at)) / 1e6 AS lag FROM r)
+SELECT d.source_id, d.day, l.n_rows::BIGINT AS n_rows, count(*)::BIGINT AS n_records,
+       count(*) FILTER (WHERE lag > 60)::BIGINT AS n_late,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_null,
+       count(*) FILTER (WHERE value = -1)::BIGINT AS n_sentinel,
+       count(*) FILTER (WHERE value <> -1 AND value NOT BETWEEN 0 AND 9999)::BIGINT
+         AS n_out_of_range,
+       max(lag)::DOUBLE AS max_lag_seconds
+FROM d JOIN landed l USING (source_id, day)
+GROUP BY d.source_id, d.day, l.n_rows
+"""
+
+
 # --- row transforms ------------------------------------------------------------
 
 def sentinel_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

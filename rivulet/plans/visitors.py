@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
+from rivulet.operators.records import content_fingerprints, copies_of_earlier
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table
 
@@ -234,3 +235,34 @@ def visitor_sketch_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = spark.read.parquet(store)
     return stored.select("file_path", "log_date", "n_rows",
                          cardinality.estimate("sketch").alias("distinct_estimate"))
+
+
+# --- delivery checks -------------------------------------------------------------
+
+def resent_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose lines copy an earlier file line for line.
+
+    A re-delivered file inflates line counts (not distinct visitors).  The
+    original of a group of identical files is the one delivered first
+    (unlisted files last, then by path); every other file of the group is
+    reported with its original and line count.
+    """
+    prints = content_fingerprints(lines(spark, tables_dir))
+    listed = files(spark, tables_dir).select("file_path", "delivered_at")
+    dated = prints.join(listed, "file_path", "left")
+    copies = copies_of_earlier(dated, [F.col("delivered_at").asc_nulls_last(),
+                                       F.col("file_path")])
+    return copies.select("file_path", "original_path", F.col("n_rows").cast("bigint"))
+
+
+RESENT_FILE_REPORT_SQL = """
+WITH c AS (
+  SELECT l.file_path, count(*) AS n_rows, list(l.line ORDER BY l.line_no) AS body
+  FROM visit_lines l GROUP BY l.file_path),
+o AS (
+  SELECT c.file_path, c.n_rows,
+         first(c.file_path) OVER (PARTITION BY c.body
+           ORDER BY f.delivered_at ASC NULLS LAST, c.file_path) AS original_path
+  FROM c LEFT JOIN visit_files f USING (file_path))
+SELECT file_path, original_path, n_rows::BIGINT AS n_rows FROM o WHERE file_path <> original_path
+"""

@@ -56,3 +56,19 @@ def test_as_of_lookup_matches_model_across_buckets(spark):
     got = {r.read_seq: (r.value, r.found) for r in
            keyed.kv_as_of_lookup(wdf, rdf, bucket_span=64).collect()}
     assert got == model_as_of(writes, reads)
+
+
+def test_file_copies_by_fingerprint(spark):
+    from rivulet.operators.records import content_fingerprints, copies_of_earlier
+    # Made-up log files: b copies a, c has a's lines in another order,
+    # d copies a but is delivered earlier, e is empty.
+    lines = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x"), ("b", 2, "y"),
+             ("c", 1, "y"), ("c", 2, "x"), ("d", 1, "x"), ("d", 2, "y")]
+    df = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
+    delivered = spark.createDataFrame([("a", 2), ("b", 3), ("c", 1), ("d", 1), ("e", 0)],
+                                      "file_path string, t int")
+    prints = content_fingerprints(df).join(delivered, "file_path", "right").fillna(
+        0, ["n_rows"])
+    got = {r.file_path: r.original_path for r in
+           copies_of_earlier(prints, ["t", "file_path"]).collect()}
+    assert got == {"a": "d", "b": "d"}

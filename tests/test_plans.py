@@ -8,6 +8,7 @@ from tests.conftest import bag, duck_for
 
 WITH_SQL = [
     (visitors, "row_count"), (visitors, "exact_unique_visitors"),
+    (visitors, "resent_file_report"), (feed, "feed_quality_report"),
     (feed, "reservoir_sample"), (feed, "reservoir_sample_by_source"),
     (feed, "daily_reservoir_merge"), (feed, "range_boundaries"), (feed, "range_assign"),
     (feed, "range_counts"), (feed, "online_range_assign"), (feed, "online_range_counts"),
