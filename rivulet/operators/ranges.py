@@ -87,6 +87,17 @@ def _chunk_of(pos: Column) -> Column:
     return (F.floor(F.log2(pos - F.col("_pos0") + 1)) + 1).cast("int")
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 broadcast_right: bool = False) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (a null group is a group)."""
+    other = right.select(*[F.col(c).alias(f"_rk_{c}") for c in keys],
+                         *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        other = F.broadcast(other)
+    cond = [left[c].eqNullSafe(other[f"_rk_{c}"]) for c in keys]
+    return left.join(other, cond).drop(*[f"_rk_{c}" for c in keys])
+
+
 def _order_key(order_cols: Sequence[str]) -> Column:
     if len(order_cols) == 1:
         return F.col(order_cols[0])
@@ -140,7 +151,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     small = True
     if by:
         small = stats.count() <= BROADCAST_ROW_LIMIT // 64
-        chunked = base.join(F.broadcast(stats) if small else stats, by)
+        chunked = _join_groups(base, stats, by, broadcast_right=small)
     else:
         chunked = (base.withColumn("_pos0", stats.select("_pos0").scalar())
                    .withColumn("_pos1", stats.select("_pos1").scalar()))
@@ -167,8 +178,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
 
     # Rows that may enter the sample: above their chunk's threshold.
     # At most 64 chunks per group: broadcast only when the group count is small.
-    candidates = (offered.join(F.broadcast(thresholds) if small else thresholds,
-                               [*by, "_chunk"])
+    candidates = (_join_groups(offered, thresholds, [*by, "_chunk"], broadcast_right=small)
                   .where(F.col("_thr").isNull() | (F.col(priority_col) > F.col("_thr")))
                   .dropDuplicates([*by, id_col]))
     within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(
@@ -186,7 +196,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     # A version covers the chunks from its own to the next version's.
     last_chunk = _chunk_of(F.col("_pos1"))
     if by:
-        versions = versions.join(stats, by)
+        versions = _join_groups(versions, stats, by, broadcast_right=small)
     else:
         versions = (versions.withColumn("_pos0", stats.select("_pos0").scalar())
                     .withColumn("_pos1", stats.select("_pos1").scalar()))

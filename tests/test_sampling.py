@@ -157,3 +157,14 @@ def test_top_k_with_a_huge_copy_group(spark):
     df = spark.createDataFrame(rows, "seq bigint, value int, priority bigint").repartition(6)
     got = sampling.top_k(df, 5).collect()
     assert sorted(r.seq for r in got) == [0, 396, 397, 398, 399]
+
+
+def test_online_keeps_null_groups(spark, scratch):
+    rows = [(None if s % 3 == 0 else s % 2, s, s % 7, model_priority(s)) for s in range(60)]
+    df = spark.createDataFrame(rows, "g int, seq bigint, value int, priority bigint")
+    got = ranges.online_range_assign(df, k=2, by=["g"], work_dir=scratch).collect()
+    assert len(got) == 60
+    for g in (None, 0, 1):
+        mine = [(s, v, p) for gg, s, v, p in rows if gg == g]
+        expected = dict(model_online(mine, 2))
+        assert all(list(r.bounds) == expected[r.seq] for r in got if r.g == g)
