@@ -58,28 +58,29 @@ def sketch_merge(sketches: DataFrame, by: Sequence[str] = (),
         F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
 
 
+def empty_sketch(spark, lg_k: int = DEFAULT_LG_K) -> Column:
+    """An empty sketch of precision ``lg_k``, as a scalar subquery."""
+    return spark.range(1).agg(
+        F.hll_sketch_agg(F.lit(None).cast("string"), lg_k).alias("e")).scalar()
+
+
 def merge_sketches(df: DataFrame, keys: Sequence[str], n_col: str = "n_rows",
-                   sketch_col: str = "sketch", rollup: bool = False) -> DataFrame:
+                   sketch_col: str = "sketch", rollup: bool = False,
+                   lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per group (and overall, with ``rollup``): summed counts, merged sketch.
 
-    Groups whose rows carry no sketch keep their count and get a null
-    sketch (estimate 0).  Only non-null sketches enter the union: Spark's
-    union aggregate gives a group that sees only nulls a default precision,
-    which would then refuse to merge with the real sketches.
+    Rows without a sketch (an empty file, a day with no lines) take an
+    empty sketch of the same precision, so their group keeps its count and
+    estimates 0.  Without it, Spark's union aggregate would give a group
+    that sees only nulls a default precision that then refuses to merge.
+    One aggregation does counts and unions, with map-side partial steps.
     """
-    def grouped(d: DataFrame):
-        return d.rollup(*keys) if rollup else d.groupBy(*keys)
-
-    gid = [F.grouping_id().alias("_gid")] if rollup else []
-    counts = grouped(df).agg(
-        F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col), *gid)
-    unions = grouped(df.where(F.col(sketch_col).isNotNull())).agg(
-        F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col), *gid)
-    on = [counts[k].eqNullSafe(unions[k]) for k in keys]
-    if rollup:
-        on.append(counts["_gid"] == unions["_gid"])
-    return counts.join(unions, on, "left").select(
-        *[counts[k] for k in keys], counts[n_col], unions[sketch_col])
+    filled = df.withColumn(sketch_col, F.coalesce(F.col(sketch_col),
+                                                  empty_sketch(df.sparkSession, lg_k)))
+    grouped = filled.rollup(*keys) if rollup else filled.groupBy(*keys)
+    return grouped.agg(
+        F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col),
+        F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
 
 
 def rollup_sketches(sketches: DataFrame, key: str, n_col: str = "n_rows",
