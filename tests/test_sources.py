@@ -58,3 +58,24 @@ def test_random_int_rows(spark):
     big = random_int_rows(spark, 20000)
     stats = big.agg(F.min("value"), F.max("value"), F.count_distinct("seq")).first()
     assert stats[0] >= 0 and stats[1] <= 9999 and stats[2] == 20000
+
+
+def test_ingest_record_files(spark, scratch):
+    from rivulet.plans.generated import ingest_record_files
+    root = scratch.replace("file:", "")
+    os.makedirs(f"{root}/in/a", exist_ok=True)
+    os.makedirs(f"{root}/in/b", exist_ok=True)
+    # Made-up CSV files: a header, CR LF endings, a blank line and junk.
+    with open(f"{root}/in/a/data.csv", "wb") as fh:
+        fh.write(b"c1,c2,c3,c4\n5,c,0,1\n\n19,y,4,4\n")
+    with open(f"{root}/in/b/data.csv", "wb") as fh:
+        fh.write(b"7,p,0,1\r\n7;p;0;1\r\n")
+    out = ingest_record_files(spark, [f"{root}/in/a/data.csv", f"{root}/in/b/data.csv"],
+                              f"{scratch}/work")
+    got = sorted((r.file_path.rsplit("/", 2)[-2], r.line_no, r.c1, r.c2, r.valid)
+                 for r in out.collect())
+    assert got == [("a", 1, None, None, False), ("a", 2, 5, "c", True),
+                   ("a", 3, None, None, False), ("a", 4, 19, "y", True),
+                   ("b", 1, 7, "p", True), ("b", 2, None, None, False)]
+    quarantine = spark.read.parquet(f"{scratch}/work/quarantine").collect()
+    assert sorted(r.line for r in quarantine) == ["", "7;p;0;1", "c1,c2,c3,c4"]
