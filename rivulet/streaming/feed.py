@@ -102,38 +102,36 @@ def stream_reservoir(stream: DataFrame, state_root: str, checkpoint: str, k: int
 
 
 def classify_batch(batch: DataFrame, batch_id: int, root: str, k: int,
-                   order_cols: Sequence[str], offer: Column, empty_first: bool,
-                   extra_cols: Sequence[str] = ()) -> None:
+                   order_cols: Sequence[str], offer: Column, empty_first: bool) -> None:
     """Classify one batch online against the saved sample, then save both.
 
     The batch is first written to the job's folder, so the several passes
     of the classification read a stored table rather than the source.
-    Classified rows go to ``root/out``, the new sample to ``root/sample``.
+    Classified rows go to ``root/out``, the new sample to ``root/sample``;
+    an empty batch carries the saved sample forward.
     """
     spark = batch.sparkSession
-    staged = f"{batch_dir(root + '/input', batch_id)}"
+    cols = [*order_cols, "value", "priority"]
+    staged = batch_dir(f"{root}/input", batch_id)
     batch.withColumn("priority", priority("seq")).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = spark.read.parquet(staged).select(*cols)
     previous = latest_before(spark, f"{root}/sample", batch_id)
-    prior = spark.read.parquet(previous) if previous is not None else None
+    prior = spark.read.parquet(previous).select(*cols) if previous is not None else None
     if rows.isEmpty():
-        empty = ranges.bounds_report(rows.select(
-            *order_cols, "value", *[c for c in extra_cols if c not in order_cols],
-            F.array().cast("array<int>").alias("bounds"), F.lit(None).cast("int").alias("range_idx")))
-        write_batch(empty, f"{root}/out", batch_id)
+        nothing = rows.select(*order_cols, "value",
+                              F.array().cast("array<int>").alias("bounds"),
+                              F.lit(None).cast("int").alias("range_idx"))
+        write_batch(ranges.bounds_report(nothing), f"{root}/out", batch_id)
         if prior is not None:
             write_batch(prior, f"{root}/sample", batch_id)
         return
-    assigned = ranges.online_range_assign(
-        rows.select(*order_cols, "value", "priority", *[c for c in extra_cols
-                                                        if c not in order_cols]),
-        k, order_cols, offer=offer, prior=prior.select(*order_cols, "value", "priority")
-        if prior is not None else None, empty_first=empty_first,
-        work_dir=batch_dir(f"{root}/work", batch_id))
+    assigned = ranges.online_range_assign(rows, k, order_cols, offer=offer, prior=prior,
+                                          empty_first=empty_first,
+                                          work_dir=batch_dir(f"{root}/work", batch_id))
     write_batch(ranges.bounds_report(assigned), f"{root}/out", batch_id)
-    candidates = rows.where(offer).select(*order_cols, "value", "priority")
+    candidates = rows.where(offer)
     if prior is not None:
-        candidates = candidates.unionByName(prior.select(*order_cols, "value", "priority"))
+        candidates = candidates.unionByName(prior)
     write_batch(sampling.top_k(candidates, k), f"{root}/sample", batch_id)
 
 

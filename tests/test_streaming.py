@@ -124,3 +124,26 @@ def test_running_visitors(spark, scratch):
     row = visitor_streams.running_estimate(spark, f"{scratch}/state").first()
     assert (row.n_rows, row.distinct_estimate) == (300, 50.0)
     assert os.path.basename(latest(spark, f"{scratch}/state")).startswith("batch_id=")
+
+
+def test_ingest_drops_copies_across_batches(spark, scratch):
+    rows = _feed_rows(300, copies=[7, 8, 150, 299])
+    landing = f"{scratch}/landing"
+    df = _land(spark, rows[:300], landing, 3)
+    copies = spark.createDataFrame([rows[i] for i in (7, 8, 150)],
+                                   "seq bigint, source_id int, value int, t bigint")
+    (copies.select("seq", "source_id", "value", F.timestamp_micros("t").alias("emitted_at"),
+                   F.timestamp_micros("t").alias("arrived_at"))
+     .coalesce(1).write.parquet(f"{landing}/copies"))
+    for _ in range(2):
+        q = feed_streams.ingest_feed(_stream(spark, landing), f"{scratch}/clean",
+                                     f"{scratch}/quarantine", f"{scratch}/ckpt")
+        await_completion(q)
+    clean = read_batches(spark, f"{scratch}/clean").collect()
+    bad = read_batches(spark, f"{scratch}/quarantine").collect()
+    seqs = sorted(r.seq for r in clean + bad)
+    assert seqs == list(range(300))
+    expected_bad = {s for s, _, v, _ in rows[:300] if v is None or not 0 <= v <= 9999}
+    assert {r.seq for r in bad} == expected_bad
+    assert {r.status for r in bad} <= {"null_value", "out_of_range"}
+    assert df.count() == 300
