@@ -210,10 +210,13 @@ def append_delivery_days(spark: SparkSession, tables_dir: str, store: str,
     """
     listed = files(spark, tables_dir).select(
         "file_path", "log_date", F.to_date("delivered_at").alias("delivery_date"))
+    lines_in = items(spark, tables_dir)
     if days is not None:
+        # A rerun of a few days keeps only their files' lines before the
+        # shuffle; a full run aggregates first and joins file-level rows.
         listed = listed.where(F.col("delivery_date").isin(days))
-    wanted = items(spark, tables_dir).join(listed.select("file_path"), "file_path", "left_semi")
-    per_file = cardinality.distinct_sketch(wanted, "item", by=["file_path"])
+        lines_in = lines_in.join(listed.select("file_path"), "file_path", "left_semi")
+    per_file = cardinality.distinct_sketch(lines_in, "item", by=["file_path"])
     rows = listed.join(per_file, "file_path", "left").select(
         "file_path", "log_date", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         "sketch", "delivery_date")
