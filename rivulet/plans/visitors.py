@@ -200,6 +200,11 @@ def unique_visitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_estimate(per_file.unionByName(overall))
 
 
+# Layout of the per-file sketch store, partitioned by delivery day.
+SKETCH_STORE_SCHEMA = ("file_path STRING, log_date DATE, n_rows BIGINT, sketch BINARY, "
+                       "delivery_date DATE")
+
+
 def append_delivery_days(spark: SparkSession, tables_dir: str, store: str,
                          days: list | None = None) -> None:
     """Store per-file sketches of the files delivered on ``days`` (all if None).
@@ -235,7 +240,7 @@ def visitor_sketch_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = files(spark, tables_dir).agg(F.max(F.to_date("delivered_at"))).first()[0]
     if last is not None:
         append_delivery_days(spark, tables_dir, store, [last])
-    stored = spark.read.parquet(store)
+    stored = spark.read.schema(SKETCH_STORE_SCHEMA).parquet(store)
     return stored.select("file_path", "log_date", "n_rows",
                          cardinality.estimate("sketch").alias("distinct_estimate"))
 
