@@ -168,3 +168,17 @@ def test_online_keeps_null_groups(spark, scratch):
         mine = [(s, v, p) for gg, s, v, p in rows if gg == g]
         expected = dict(model_online(mine, 2))
         assert all(list(r.bounds) == expected[r.seq] for r in got if r.g == g)
+
+
+def test_inclusion_frequency_is_uniform(spark):
+    """Over 400 salts, each of 40 records is sampled about k/n = 9/40 of the time."""
+    from rivulet.functions.hashing import md5_prefix60
+    trials = spark.range(400).select(F.col("id").alias("salt"), F.explode(
+        F.sequence(F.lit(0), F.lit(39))).cast("bigint").alias("seq"))
+    ranked = trials.withColumn("priority", md5_prefix60(
+        F.concat(F.col("salt").cast("string"), F.lit(":"), F.col("seq").cast("string"))))
+    picked = sampling.top_k(ranked, 9, by=["salt"])
+    per_salt = {r.salt: r.n for r in picked.groupBy("salt").agg(F.count("*").alias("n")).collect()}
+    assert set(per_salt.values()) == {9}
+    freq = [r.n / 400 for r in picked.groupBy("seq").agg(F.count("*").alias("n")).collect()]
+    assert len(freq) == 40 and all(0.14 < f < 0.31 for f in freq)
