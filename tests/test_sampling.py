@@ -174,7 +174,7 @@ def test_inclusion_frequency_is_uniform(spark):
     """Over 400 salts, each of 40 records is sampled about k/n = 9/40 of the time."""
     from rivulet.functions.hashing import md5_prefix60
     trials = spark.range(400).select(F.col("id").alias("salt"), F.explode(
-        F.sequence(F.lit(0), F.lit(39))).cast("bigint").alias("seq"))
+        F.sequence(F.lit(0).cast("bigint"), F.lit(39).cast("bigint"))).alias("seq"))
     ranked = trials.withColumn("priority", md5_prefix60(
         F.concat(F.col("salt").cast("string"), F.lit(":"), F.col("seq").cast("string"))))
     picked = sampling.top_k(ranked, 9, by=["salt"])
