@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.session import is_directory
+
 # One row per delivered visitor log file.
 VISIT_FILES_SCHEMA = ("file_path STRING, source STRING, log_date DATE, "
                       "delivered_at TIMESTAMP")
@@ -44,13 +46,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of the Parquet files under ``tables_dir``.
+    """Read table ``name`` under ``tables_dir`` as a stream of Parquet files.
 
-    Files named ``<name>.parquet`` (or, for a folder of parts, any file in
-    it) become micro-batches in the order they landed.
+    A table stored as a folder (``<name>.parquet/part-*``) streams its part
+    files; a table stored as one file is picked out of ``tables_dir`` by
+    name.  Files become micro-batches in the order they landed.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

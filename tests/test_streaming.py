@@ -147,3 +147,17 @@ def test_ingest_drops_copies_across_batches(spark, scratch):
     assert {r.seq for r in bad} == expected_bad
     assert {r.status for r in bad} <= {"null_value", "out_of_range"}
     assert df.count() == 300
+
+
+def test_table_stream_reads_file_or_folder(spark, scratch):
+    from rivulet.sources.tables import read_table_stream
+    rows = _feed_rows(50)
+    df = spark.createDataFrame(rows, "seq bigint, source_id int, value int, t bigint").select(
+        "seq", "source_id", "value", F.timestamp_micros("t").alias("emitted_at"),
+        F.timestamp_micros("t").alias("arrived_at"))
+    df.repartition(3).write.parquet(f"{scratch}/folder/number_feed.parquet")
+    q = (read_table_stream(spark, f"{scratch}/folder", "number_feed", 1).writeStream
+         .format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/out"))
+    await_completion(q)
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(50))
