@@ -157,8 +157,10 @@ def online_range_assign(rows: DataFrame, k: int = 9,
                    .withColumn("_pos1", stats.select("_pos1").scalar()))
     chunked = chunked.withColumn("_chunk", _chunk_of(F.col("_pos")))
 
-    entry = F.struct((-F.col(priority_col)).alias("np"),
-                     *[F.col(c) for c in order_cols], F.col(value_col).alias("v"))
+    # Sample entries sort ascending from best: priority descending, then the
+    # smaller id, the same rule as the top-k.
+    rank_key = F.struct((-F.col(priority_col)).alias("np"), F.col(id_col).alias("id"))
+    entry = F.struct(rank_key.alias("key"), F.col(value_col).alias("v"))
     offered = chunked.where("_offer").select(*by, *order_cols, value_col,
                                             priority_col, "_chunk")
     if prior is not None:
@@ -173,13 +175,13 @@ def online_range_assign(rows: DataFrame, k: int = 9,
                   .withColumn("_prev", F.slice(F.sort_array(F.flatten(
                       F.collect_list("_top").over(earlier))), 1, k))
                   .withColumn("_thr", F.when(F.size("_prev") >= k,
-                                             -F.element_at("_prev", k)["np"]))
+                                             F.element_at("_prev", k)["key"]))
                   .select(*by, "_chunk", "_prev", "_thr"))
 
     # Rows that may enter the sample: above their chunk's threshold.
     # At most 64 chunks per group: broadcast only when the group count is small.
     candidates = (_join_groups(offered, thresholds, [*by, "_chunk"], broadcast_right=small)
-                  .where(F.col("_thr").isNull() | (F.col(priority_col) > F.col("_thr")))
+                  .where(F.col("_thr").isNull() | (rank_key < F.col("_thr")))
                   .dropDuplicates([*by, id_col]))
     within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

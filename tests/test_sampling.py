@@ -182,3 +182,12 @@ def test_inclusion_frequency_is_uniform(spark):
     assert set(per_salt.values()) == {9}
     freq = [r.n / 400 for r in picked.groupBy("seq").agg(F.count("*").alias("n")).collect()]
     assert len(freq) == 40 and all(0.14 < f < 0.31 for f in freq)
+
+
+def test_online_priority_ties_go_to_smaller_id(spark, scratch):
+    # Equal priorities: the smaller seq wins, even when it arrives later.
+    rows = [(10, 1, 5, 100), (11, 2, 7, 100), (3, 3, 9, 100), (4, 4, 1, 50), (12, 5, 2, 0)]
+    df = spark.createDataFrame(rows, "seq bigint, arrived int, value int, priority bigint")
+    got = {r.seq: list(r.bounds) for r in ranges.online_range_assign(
+        df, k=2, order_cols=("arrived", "seq"), work_dir=scratch).collect()}
+    assert got == {10: [], 11: [5], 3: [5, 7], 4: [5, 9], 12: [5, 9]}
