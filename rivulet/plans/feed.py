@@ -346,7 +346,9 @@ def sentinel_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SENTINEL_FILTER_SQL = """
-SELECT seq, source_id, value, emitted_at, arrived_at FROM number_feed
+SELECT seq, source_id, value, emitted_at AT TIME ZONE 'UTC' AS emitted_at,
+       arrived_at AT TIME ZONE 'UTC' AS arrived_at
+FROM number_feed
 WHERE value IS DISTINCT FROM -1
 """
 

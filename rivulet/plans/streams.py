@@ -109,7 +109,8 @@ w AS (
            OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
            AS sample
   FROM r)
-SELECT seq, value, arrived_at, coalesce(len(sample), 0)::INTEGER AS sample_size,
+SELECT seq, value, arrived_at AT TIME ZONE 'UTC' AS arrived_at,
+       coalesce(len(sample), 0)::INTEGER AS sample_size,
        coalesce(array_to_string(list_sort(sample), ' '), '') AS bounds_text,
        (CASE WHEN coalesce(len(sample), 0) = 0 THEN -1 WHEN value IS NULL THEN NULL
              ELSE len(list_filter(sample, lambda b: b <= value)) END)::INTEGER AS range_idx
@@ -204,7 +205,8 @@ CO_FLAT_MAP_STREAM_SQL = feed_plans.CO_FLAT_MAP_SQL
 FEEDBACK_ITERATION_JOB_SQL = feed_plans.FEEDBACK_ITERATE_SQL
 
 NUMBER_FEED_INGEST_JOB_SQL = """
-SELECT seq, source_id, value, emitted_at, arrived_at,
+SELECT seq, source_id, value, emitted_at AT TIME ZONE 'UTC' AS emitted_at,
+       arrived_at AT TIME ZONE 'UTC' AS arrived_at,
        CASE WHEN value IS NULL THEN 'null_value'
             WHEN value BETWEEN 0 AND 9999 THEN 'ok' ELSE 'out_of_range' END AS status
 FROM (SELECT DISTINCT * FROM number_feed)
