@@ -24,10 +24,11 @@ def drop_copies(stream: DataFrame, id_col: str = "seq", time_col: str = "arrived
                 delay: str = COPY_WATERMARK) -> DataFrame:
     """Keep the first arrival of each record; later copies are dropped.
 
-    Copies are identical rows, so they share the arrival time; the
-    watermark on it bounds the dedup state to ``delay`` of records.
+    A copy is recognized by its id alone, even if it landed at another
+    time, as long as it lands within ``delay`` of the first arrival; the
+    watermark on arrival time bounds the dedup state to that window.
     """
-    return stream.withWatermark(time_col, delay).dropDuplicates([id_col, time_col])
+    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:

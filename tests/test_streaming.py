@@ -161,3 +161,18 @@ def test_table_stream_reads_file_or_folder(spark, scratch):
          .trigger(availableNow=True).start(f"{scratch}/out"))
     await_completion(q)
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(50))
+
+
+def test_copy_landing_later_is_dropped(spark, scratch):
+    landing = f"{scratch}/landing"
+    first = [(1, 0, 10, 1_000_000), (2, 0, 20, 1_000_100)]
+    again = [(1, 0, 10, 1_000_000 + 3_600_000_000), (3, 0, 30, 1_000_000 + 3_600_000_100)]
+    for i, rows in enumerate([first, again]):
+        (spark.createDataFrame(rows, "seq bigint, source_id int, value int, t bigint")
+         .select("seq", "source_id", "value", F.timestamp_micros("t").alias("emitted_at"),
+                 F.timestamp_micros("t").alias("arrived_at"))
+         .coalesce(1).write.parquet(f"{landing}/part-{i}"))
+    q = feed_streams.ingest_feed(_stream(spark, landing), f"{scratch}/clean",
+                                 f"{scratch}/quarantine", f"{scratch}/ckpt")
+    await_completion(q)
+    assert sorted(r.seq for r in read_batches(spark, f"{scratch}/clean").collect()) == [1, 2, 3]
