@@ -1,9 +1,12 @@
 """Bounded iteration: fixed-count bulk rounds and feedback passes.
 
 Spark plans are acyclic, so a loop is unrolled a bounded number of times.
-Element-wise steps are folded per record inside one projection; steps on
-whole DataFrames run in a driver loop that cuts the lineage by writing the
-state to the shared work folder every few rounds.
+A step is a column expression applied to every record.  Up to 100 rounds
+are composed into one projection; longer runs go on in a driver loop that
+cuts the lineage by writing the state to the shared work folder between
+groups of rounds.  Feedback passes and round traces are independent per
+record, so each record's passes are computed in one projection and
+exploded into rows.
 """
 
 from __future__ import annotations
