@@ -128,11 +128,15 @@ def kv_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kv_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed GETs answered against the key table built beforehand."""
+    """Streamed GETs answered against the key table built beforehand.
+
+    The key table is stored bucketed by key, so micro-batches never
+    re-shuffle it.
+    """
     root = new_work_dir(spark, "kv-lookup-stream")
-    upsert_writes(read_table(spark, tables_dir, "kv_writes")).write.mode("overwrite").parquet(
-        f"{root}/key_table")
-    table = spark.read.parquet(f"{root}/key_table")
+    name = "kv_keys_" + root.rsplit("-", 1)[-1]
+    table = keyed.bucketed_key_table(upsert_writes(read_table(spark, tables_dir, "kv_writes")),
+                                     f"{root}/key_table", name)
     query = keyed.kv_lookup_stream(_stream(spark, tables_dir, "kv_reads"), table,
                                    f"{root}/out", f"{root}/checkpoint")
     await_completion(query)

@@ -36,6 +36,23 @@ def current_key_table(spark: SparkSession, changes_root: str) -> DataFrame:
         "key", "value", "write_seq")
 
 
+def bucketed_key_table(table: DataFrame, path: str, name: str,
+                       buckets: int | None = None) -> DataFrame:
+    """Store a key table bucketed and sorted by key, as table ``name`` at ``path``.
+
+    A stream-static join against a table too large to broadcast would
+    shuffle the whole table again for every micro-batch.  Read bucket by
+    bucket, the table needs no shuffle; only each batch's reads are
+    hash-partitioned to the same number of buckets.  The bucket count
+    defaults to the session's shuffle partitions.
+    """
+    spark = table.sparkSession
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (table.write.mode("overwrite").bucketBy(count, "key").sortBy("key")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def kv_lookup_stream(reads: DataFrame, table: DataFrame, out: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Answer streaming GETs against a key table fixed before the start."""
