@@ -176,3 +176,41 @@ def test_copy_landing_later_is_dropped(spark, scratch):
                                  f"{scratch}/quarantine", f"{scratch}/ckpt")
     await_completion(q)
     assert sorted(r.seq for r in read_batches(spark, f"{scratch}/clean").collect()) == [1, 2, 3]
+
+
+def _forget_last_commit(checkpoint):
+    """Make a restart run the last batch again, as after a crash before commit."""
+    commits = os.path.join(checkpoint.replace("file:", ""), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    rows = _feed_rows(300, copies=[1, 2, 3])
+    landing = f"{scratch}/landing"
+    df = _land(spark, rows, landing, 3)
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    await_completion(feed_streams.stream_reservoir(_stream(spark, landing), state, ckpt, 9))
+    before = sorted(spark.read.parquet(latest(spark, state)).collect())
+    replayed = _forget_last_commit(ckpt)
+    await_completion(feed_streams.stream_reservoir(_stream(spark, landing), state, ckpt, 9))
+    assert sorted(spark.read.parquet(latest(spark, state)).collect()) == before
+    assert latest(spark, state).endswith(f"batch_id={replayed}")
+    assert before == sorted(sampling.reservoir_sample(df, 9).collect())
+
+    writes = spark.createDataFrame([(s, f"k{s % 4}", f"v{s}") for s in range(60)],
+                                   "write_seq bigint, key string, value string")
+    for i in range(3):
+        writes.where(F.col("write_seq") % 3 == i).coalesce(1).write.parquet(f"{scratch}/w/p{i}")
+    stream = (spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(f"{scratch}/w"))
+    changes, kv_ckpt = f"{scratch}/changes", f"{scratch}/kvck"
+    await_completion(keyed_streams.kv_upsert_stream(stream, changes, kv_ckpt))
+    _forget_last_commit(kv_ckpt)
+    await_completion(keyed_streams.kv_upsert_stream(stream, changes, kv_ckpt))
+    got = keyed_streams.current_key_table(spark, changes).collect()
+    assert sorted(got) == sorted(keyed.kv_upsert(writes).select("key", "value", "write_seq").collect())
