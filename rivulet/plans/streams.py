@@ -24,7 +24,7 @@ from rivulet.streaming.batches import (StopSignal, await_completion, latest, rea
                                        run_until)
 
 # Batches the generated stream is cut into when standing in for the feed.
-GENERATED_BATCHES = 4
+GENERATED_BATCHES = 2
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
