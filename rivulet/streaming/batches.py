@@ -59,6 +59,10 @@ def await_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# Text of the error a batch raises when it starts after a stop was asked for.
+STOP_REQUESTED = "stop requested before this batch"
+
+
 class StopSignal:
     """Set from inside a batch to ask the driver to stop an endless stream."""
 
@@ -71,6 +75,12 @@ class StopSignal:
     def is_set(self) -> bool:
         return self._event.is_set()
 
+    def refuse_late_batch(self) -> None:
+        """Raise if a stop was asked for, so the batch is neither done nor
+        committed; a later run from the checkpoint does it instead."""
+        if self.is_set():
+            raise RuntimeError(STOP_REQUESTED)
+
 
 def run_until(query: StreamingQuery, signal: StopSignal, timeout_s: float = 3600.0,
               poll_s: float = 0.1) -> None:
@@ -82,5 +92,6 @@ def run_until(query: StreamingQuery, signal: StopSignal, timeout_s: float = 3600
             raise TimeoutError("stream did not finish in time")
         time.sleep(poll_s)
     query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    error = query.exception()
+    if error is not None and STOP_REQUESTED not in str(error):
+        raise error

@@ -41,6 +41,7 @@ def emit_until(stream: DataFrame, n: int, out_root: str, checkpoint: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        signal.refuse_late_batch()
         write_batch(batch, out_root, batch_id)
         if _reached(batch, n):
             signal.set()
@@ -58,6 +59,7 @@ def classify_until(stream: DataFrame, n: int, root: str, checkpoint: str,
     offer = F.col("value").isNotNull() & (F.col("value") != transforms.SENTINEL)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        signal.refuse_late_batch()
         classify_batch(batch, batch_id, root, k, ("seq",), offer, True)
         if _reached(batch, n):
             signal.set()
