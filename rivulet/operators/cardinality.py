@@ -58,10 +58,20 @@ def sketch_merge(sketches: DataFrame, by: Sequence[str] = (),
         F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
 
 
+_EMPTY_SKETCHES: dict[int, bytes] = {}
+
+
 def empty_sketch(spark, lg_k: int = DEFAULT_LG_K) -> Column:
-    """An empty sketch of precision ``lg_k``, as a scalar subquery."""
-    return spark.range(1).agg(
-        F.hll_sketch_agg(F.lit(None).cast("string"), lg_k).alias("e")).scalar()
+    """An empty sketch of precision ``lg_k`` as a literal.
+
+    Its few bytes depend only on ``lg_k``; they are built once per process
+    with Spark's own sketch function and then inlined into plans.
+    """
+    if lg_k not in _EMPTY_SKETCHES:
+        row = spark.range(1).agg(
+            F.hll_sketch_agg(F.lit(None).cast("string"), lg_k).alias("e")).first()
+        _EMPTY_SKETCHES[lg_k] = bytes(row["e"])
+    return F.lit(bytearray(_EMPTY_SKETCHES[lg_k]))
 
 
 def merge_sketches(df: DataFrame, keys: Sequence[str], n_col: str = "n_rows",
@@ -103,8 +113,13 @@ def feed_distinct_values(rows: DataFrame, source_col: str = "source_id",
     included); the estimate counts distinct non-null integers.  The total
     row (source null) merges the per-source sketches.
     """
-    per_source = rows.groupBy(source_col).agg(
-        F.count_distinct(id_col).alias("n_rows"),
+    # Kept apart on purpose: in one aggregation with a distinct count,
+    # Spark would group by (source, id) first and build a sketch per record.
+    records = rows.select(source_col, id_col).distinct().groupBy(source_col).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    sketches = rows.groupBy(source_col).agg(
         F.hll_sketch_agg(F.col(value_col), lg_k).alias("sketch"))
+    per_source = records.join(sketches, records[source_col].eqNullSafe(sketches[source_col])
+                              ).select(records[source_col], "n_rows", "sketch")
     merged = rollup_sketches(per_source, source_col)
     return merged.select(source_col, "n_rows", estimate("sketch").alias("distinct_estimate"))
