@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.dates import utc_date
 from rivulet.functions.hashing import priority
 from rivulet.operators import iteration, ranges, sampling, transforms
 from rivulet.operators.cardinality import feed_distinct_values as _feed_distinct_values
@@ -79,7 +80,7 @@ def daily_reservoir_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "daily-reservoir")
     raw = (feed(spark, tables_dir).where(F.col("value").isNotNull())
-           .select(F.to_date("emitted_at").alias("day"), "seq", "value")
+           .select(utc_date("emitted_at").alias("day"), "seq", "value")
            .withColumn("priority", priority("seq")))
     day_tops = sampling.top_k(raw, SAMPLE_SIZE, by=["day"])
     day_tops.write.mode("overwrite").partitionBy("day").parquet(f"{work}/day_tops")
@@ -254,7 +255,7 @@ def online_range_assign_resume(spark: SparkSession, tables_dir: str) -> DataFram
     """
     work = new_work_dir(spark, "online-resume")
     rows = feed(spark, tables_dir).select(
-        "seq", "value", F.to_date("emitted_at").alias("day")).withColumn(
+        "seq", "value", utc_date("emitted_at").alias("day")).withColumn(
         "priority", priority("seq"))
     last_day = rows.agg(F.max("day")).scalar()
     history = rows.where(F.col("day") < last_day)
@@ -301,7 +302,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted map-side; the record measures follow the one shuffle that
     drops copies.
     """
-    rows = feed(spark, tables_dir).withColumn("day", F.to_date("emitted_at"))
+    rows = feed(spark, tables_dir).withColumn("day", utc_date("emitted_at"))
     keys = ["source_id", "day"]
     landed = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     lag = (F.unix_micros("arrived_at") - F.unix_micros("emitted_at")) / 1e6

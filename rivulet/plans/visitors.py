@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
 from rivulet.operators.records import content_fingerprints, copies_of_earlier
@@ -214,7 +215,7 @@ def append_delivery_days(spark: SparkSession, tables_dir: str, store: str,
     the day it arrived.  Unlisted files are not stored.
     """
     listed = files(spark, tables_dir).select(
-        "file_path", "log_date", F.to_date("delivered_at").alias("delivery_date"))
+        "file_path", "log_date", utc_date("delivered_at").alias("delivery_date"))
     lines_in = items(spark, tables_dir)
     if days is not None:
         # A rerun of a few days keeps only their files' lines before the
@@ -237,7 +238,7 @@ def visitor_sketch_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = f"{new_work_dir(spark, 'sketch-store')}/store"
     append_delivery_days(spark, tables_dir, store)
-    last = files(spark, tables_dir).agg(F.max(F.to_date("delivered_at"))).first()[0]
+    last = files(spark, tables_dir).agg(F.max(utc_date("delivered_at"))).first()[0]
     if last is not None:
         append_delivery_days(spark, tables_dir, store, [last])
     stored = spark.read.schema(SKETCH_STORE_SCHEMA).parquet(store)
