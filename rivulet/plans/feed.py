@@ -30,6 +30,7 @@ _PRIORITY_SQL = "('0x' || substr(md5('42:' || seq::VARCHAR), 1, 15))::BIGINT"
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed, copies included."""
     return read_table(spark, tables_dir, "number_feed")
 
 

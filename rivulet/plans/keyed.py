@@ -17,10 +17,12 @@ from rivulet.sources.tables import read_table
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SET commands as logged, copies included."""
     return read_table(spark, tables_dir, "kv_writes")
 
 
 def reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GET commands."""
     return read_table(spark, tables_dir, "kv_reads")
 
 

@@ -29,10 +29,12 @@ _ITEM_SQL = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) E
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw visitor log lines."""
     return read_table(spark, tables_dir, "visit_lines")
 
 
 def files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of delivered log files."""
     return read_table(spark, tables_dir, "visit_files")
 
 

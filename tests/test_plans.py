@@ -130,3 +130,19 @@ def test_online_classification_plan(spark, data_root):
 def test_fixed_bounds_need_no_join(spark, data_root):
     plan = _plan(feed.range_assign(spark, f"{data_root}/sf0.001"))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_as_of_window_is_split_by_bucket(spark, data_root):
+    from rivulet.operators.keyed import kv_as_of_lookup
+    tables = f"{data_root}/sf0.001"
+    answers = kv_as_of_lookup(keyed.writes(spark, tables), keyed.reads(spark, tables))
+    plan = _plan(answers)
+    windows = [line for line in plan.splitlines() if "Window [" in line and "last(" in line]
+    assert windows and all("_bucket" in line for line in windows)
+    assert "SinglePartition" not in plan
+
+
+def test_visitor_report_never_gathers_lines(spark, data_root):
+    plan = _plan(visitors.unique_visitor_report(spark, f"{data_root}/sf0.001"))
+    assert "SinglePartition" not in plan
+    assert "partial_hll_sketch_agg" in plan
