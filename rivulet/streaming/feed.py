@@ -70,9 +70,14 @@ def ingest_feed(stream: DataFrame, clean_root: str, quarantine_root: str,
     checked = drop_copies(stream).withColumn("status", feed_status("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = F.col("status") == STATUS_OK
-        write_batch(batch.where(ok), clean_root, batch_id)
-        write_batch(batch.where(~ok), quarantine_root, batch_id)
+        # Both tables come from one computation of the batch.
+        batch.persist()
+        try:
+            ok = F.col("status") == STATUS_OK
+            write_batch(batch.where(ok), clean_root, batch_id)
+            write_batch(batch.where(~ok), quarantine_root, batch_id)
+        finally:
+            batch.unpersist()
 
     return (checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
