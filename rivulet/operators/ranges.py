@@ -144,17 +144,19 @@ def online_range_assign(rows: DataFrame, k: int = 9,
                        offer_col.alias("_offer"),
                        _position(rows, order_cols[0]).alias("_pos"))
 
-    # Per group: first and last position, which fix the chunk grid.
-    stats = materialize(base.groupBy(*by).agg(F.min("_pos").alias("_pos0"),
-                                              F.max("_pos").alias("_pos1")),
-                        f"{work}/stats")
+    # Per group: first and last position, which fix the chunk grid.  With
+    # no groups these are two numbers, inlined into the plans as literals.
+    extent = base.groupBy(*by).agg(F.min("_pos").alias("_pos0"), F.max("_pos").alias("_pos1"))
     small = True
     if by:
+        stats = materialize(extent, f"{work}/stats")
         small = stats.count() <= BROADCAST_ROW_LIMIT // 64
         chunked = _join_groups(base, stats, by, broadcast_right=small)
     else:
-        chunked = (base.withColumn("_pos0", stats.select("_pos0").scalar())
-                   .withColumn("_pos1", stats.select("_pos1").scalar()))
+        first, last = extent.first()
+        bounds_of = [F.lit(first).cast("bigint").alias("_pos0"),
+                     F.lit(last).cast("bigint").alias("_pos1")]
+        chunked = base.select("*", *bounds_of)
     chunked = chunked.withColumn("_chunk", _chunk_of(F.col("_pos")))
 
     # Sample entries sort ascending from best: priority descending, then the
@@ -200,8 +202,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     if by:
         versions = _join_groups(versions, stats, by, broadcast_right=small)
     else:
-        versions = (versions.withColumn("_pos0", stats.select("_pos0").scalar())
-                    .withColumn("_pos1", stats.select("_pos1").scalar()))
+        versions = versions.select("*", *bounds_of)
     versions = versions.select(
         *by, "_lo", "_hi", "_bounds",
         F.explode(F.sequence("_c0", F.coalesce("_c1", last_chunk))).alias("_chunk"))
