@@ -80,6 +80,12 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM visit_lines"
 
 
+def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_path, item, c``: each distinct item of a file with its line count."""
+    return items(spark, tables_dir).groupBy("file_path", "item").agg(
+        F.count(F.lit(1)).alias("c"))
+
+
 def exact_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct items per file and overall (file_path null).
 
@@ -87,8 +93,7 @@ def exact_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     first; per-file counts and the overall distinct count both read those
     pairs, and the hot item is collapsed map-side before any shuffle.
     """
-    pairs = items(spark, tables_dir).groupBy("file_path", "item").agg(
-        F.count(F.lit(1)).alias("c"))
+    pairs = _distinct_pairs(spark, tables_dir)
     per_file = pairs.groupBy("file_path").agg(
         F.sum("c").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
@@ -109,7 +114,10 @@ GROUP BY ROLLUP (file_path)
 def visitor_estimate_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimates next to exact counts, flagging any off by over 2%."""
     exact = exact_unique_visitors(spark, tables_dir).select("file_path", "n_distinct")
-    per_file = file_sketches(spark, tables_dir)
+    # A sketch ignores repeats, so sketching the distinct pairs the exact
+    # count already built gives the same sketches without reading lines again.
+    per_file = cardinality.distinct_sketch(_distinct_pairs(spark, tables_dir), "item",
+                                           by=["file_path"])
     merged = per_file.agg(F.hll_union_agg("sketch", False).alias("sketch")).select(
         F.lit(None).cast("string").alias("file_path"), "sketch")
     estimates = per_file.select("file_path", "sketch").unionByName(merged).select(
