@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontamination, quality, similarity
+from rivulet.llm import bpe, decontamination, html, licences, packing, quality, scoring, sharding, similarity
 from rivulet.llm.storage import stored
 
 
@@ -54,3 +54,41 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("group"))
+    return sharding.assign_shards(rows, 16, "size", "group").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html.extract(pages).select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every text under a bigram model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    texts = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(~held_out, F.lit(True)).alias("training"))
+    return scoring.score(texts).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document that has any, with their family."""
+    return licences.find_notices(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token ids of all documents in rows of equal length."""
+    return packing.pack(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                        os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL))
