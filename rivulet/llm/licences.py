@@ -98,6 +98,12 @@ def train(rounds: int = 400, rate: float = 0.5, decay: float = 1e-3) -> tuple[di
     return {g: weights[i] for g, i in vocabulary.items()}, bias, least
 
 
+def _runs(words: str, n: int) -> F.Column:
+    """All runs of ``n`` words, each joined by blanks."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
+
+
 def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Distinct notices of each document that has any: ``key``, ``paragraph``, ``family``,
     ``probability`` and ``share`` (of its words found in the family's notices)."""
@@ -114,10 +120,7 @@ def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text")
     # Equal paragraphs are scored once, however many documents hold them.
     distinct = paragraphs.select("paragraph").distinct().withColumn(
         "words", F.regexp_extract_all(F.lower("paragraph"), F.lit(f"({_WORD})"), F.lit(1)))
-    size = F.size("words")
-    grams = F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
-                    lambda i, n=n: F.array_join(F.slice("words", i, n), " ")) for n in (1, 2, 3)])))
+    grams = F.array_distinct(F.flatten(F.array(*[_runs("words", n) for n in (1, 2, 3)])))
     sums = [F.exp(F.sum(F.col("weights")[i]) + float(bias[i])).alias(f"p{i}") for i in range(len(families))]
     scored = (distinct.withColumn("gram", F.explode(grams)).join(table, "gram")
               .groupBy("paragraph").agg(F.first("words").alias("words"), *sums))
