@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -16,3 +16,15 @@ def utc_date(ts: Column | str) -> Column:
     """
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / _MICROS_PER_DAY).cast("int"))
+
+
+def last_day_start(df: DataFrame, ts: str) -> Column:
+    """First instant of the UTC day of the latest ``ts``, as a literal.
+
+    Comparing the timestamp itself with a literal lets the filter reach the
+    file reader, which then skips the row groups of other days.  Null if
+    there are no rows.
+    """
+    latest = df.agg(F.max(F.unix_micros(ts))).first()[0]
+    start = None if latest is None else latest - latest % _MICROS_PER_DAY
+    return F.timestamp_micros(F.lit(start).cast("bigint"))

@@ -84,13 +84,23 @@ def merge_sketches(df: DataFrame, keys: Sequence[str], n_col: str = "n_rows",
     estimates 0.  Without it, Spark's union aggregate would give a group
     that sees only nulls a default precision that then refuses to merge.
     One aggregation does counts and unions, with map-side partial steps.
+    The overall row is there even if ``df`` has no rows.
     """
     filled = df.withColumn(sketch_col, F.coalesce(F.col(sketch_col),
                                                   empty_sketch(df.sparkSession, lg_k)))
-    grouped = filled.rollup(*keys) if rollup else filled.groupBy(*keys)
-    return grouped.agg(
-        F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col),
-        F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col))
+    totals = [F.coalesce(F.sum(n_col), F.lit(0)).cast("bigint").alias(n_col),
+              F.hll_union_agg(F.col(sketch_col), False).alias(sketch_col)]
+    if not rollup:
+        return filled.groupBy(*keys).agg(*totals)
+    # One added row keeps the total alive on empty input; its own group goes.
+    nothing = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+        F.lit(0).alias(n_col), empty_sketch(df.sparkSession, lg_k).alias(sketch_col),
+        F.lit(True).alias("_added"))
+    rows = filled.select(*keys, n_col, sketch_col, F.lit(False).alias("_added")).unionByName(nothing)
+    return (rows.rollup("_added", *keys).agg(*totals, F.grouping_id().alias("_level"))
+            .where(f"_level in (0, {2 ** (len(keys) + 1) - 1}) and coalesce(not _added, true)")
+            .drop("_added", "_level"))
 
 
 def rollup_sketches(sketches: DataFrame, key: str, n_col: str = "n_rows",

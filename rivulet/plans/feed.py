@@ -9,10 +9,10 @@ tables (DuckDB dialect) and serve as reference answers in tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.dates import utc_date
+from rivulet.functions.dates import last_day_start, utc_date
 from rivulet.functions.hashing import priority
 from rivulet.operators import iteration, ranges, sampling, transforms
 from rivulet.operators.cardinality import feed_distinct_values as _feed_distinct_values
@@ -255,15 +255,14 @@ def online_range_assign_resume(spark: SparkSession, tables_dir: str) -> DataFram
     sample plus the new records before them, never rescanning history rows.
     """
     work = new_work_dir(spark, "online-resume")
-    rows = feed(spark, tables_dir).select(
-        "seq", "value", utc_date("emitted_at").alias("day")).withColumn(
+    rows = feed(spark, tables_dir).select("seq", "value", "emitted_at").withColumn(
         "priority", priority("seq"))
-    last_day = rows.agg(F.max("day")).scalar()
-    history = rows.where(F.col("day") < last_day)
+    last_day = last_day_start(rows, "emitted_at")
+    history = rows.where(F.col("emitted_at") < last_day)
     sampling.top_k(history.where(F.col("value").isNotNull()), SAMPLE_SIZE).select(
         "seq", "value", "priority").write.mode("overwrite").parquet(f"{work}/history_sample")
     saved = spark.read.parquet(f"{work}/history_sample")
-    new = rows.where(F.col("day") == last_day).select("seq", "value", "priority")
+    new = rows.where(F.col("emitted_at") >= last_day).select("seq", "value", "priority")
     out = ranges.online_range_assign(new, SAMPLE_SIZE, ("seq",), prior=saved,
                                      work_dir=f"{work}/online")
     return out.select("seq", "value", "range_idx")
@@ -469,3 +468,35 @@ SELECT seq, k::INTEGER AS pass_no, value::BIGINT + 2 * k AS value
 FROM ({_VALUED_RECORDS_SQL}), range(1, 11) AS t(k)
 WHERE k = 1 OR value::BIGINT + 2 * (k - 1) < 10000
 """
+
+
+# --- lost records ----------------------------------------------------------------
+
+# Record numbers are compared with their neighbours inside runs of this many.
+SEQ_BUCKET = 1 << 16
+
+
+def feed_seq_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of record numbers of the relayed feed that never landed, by source.
+
+    Numbers are ordered inside buckets, so no task orders a whole source; one
+    row per bucket then gives the gaps between buckets.
+    """
+    landed = read_table(spark, tables_dir, "relay_feed").select("source_id", "seq").distinct()
+    numbered = landed.withColumn("bucket", F.floor(F.col("seq") / SEQ_BUCKET))
+    inside = Window.partitionBy("source_id", "bucket").orderBy("seq")
+    between = Window.partitionBy("source_id").orderBy("bucket")
+    steps = numbered.select("source_id", "seq", F.lead("seq").over(inside).alias("next"))
+    edges = numbered.groupBy("source_id", "bucket").agg(F.min("seq").alias("low"), F.max("seq").alias("seq"))
+    jumps = edges.select("source_id", "seq", F.lead("low").over(between).alias("next"))
+    return steps.union(jumps).where("next > seq + 1").select(
+        "source_id", (F.col("seq") + 1).alias("first_seq"), (F.col("next") - 1).alias("last_seq"),
+        (F.col("next") - F.col("seq") - 1).alias("n_missing"))
+
+
+FEED_SEQ_GAPS_SQL = """
+SELECT source_id, seq + 1 AS first_seq, next - 1 AS last_seq, next - seq - 1 AS n_missing
+FROM (SELECT source_id, seq, lead(seq) OVER (PARTITION BY source_id ORDER BY seq) AS next
+      FROM (SELECT DISTINCT source_id, seq FROM relay_feed))
+WHERE next > seq + 1
+"""

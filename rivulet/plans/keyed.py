@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.dates import utc_date
+from rivulet.functions.dates import last_day_start
 from rivulet.operators import keyed
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table
@@ -40,10 +40,10 @@ def kv_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "kv-upsert")
     all_writes = writes(spark, tables_dir).select(
-        "key", "value", "write_seq", utc_date("written_at").alias("day"))
-    last_day = all_writes.agg(F.max("day")).scalar()
-    earlier = all_writes.where(F.col("day") < last_day)
-    latest = all_writes.where(F.col("day") >= last_day)
+        "key", "value", "write_seq", "written_at")
+    last_day = last_day_start(all_writes, "written_at")
+    earlier = all_writes.where(F.col("written_at") < last_day)
+    latest = all_writes.where(F.col("written_at") >= last_day)
     keyed.kv_upsert(earlier).write.mode("overwrite").parquet(f"{work}/table_v1")
     stored = spark.read.parquet(f"{work}/table_v1")
     keyed.kv_merge(stored, latest).write.mode("overwrite").parquet(f"{work}/table_v2")

@@ -16,7 +16,7 @@ from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
 from rivulet.operators.records import content_fingerprints, copies_of_earlier
-from rivulet.session import new_work_dir
+from rivulet.session import materialize, new_work_dir
 from rivulet.sources.tables import read_table
 
 # Label of lines whose file is unlisted or has no known source.
@@ -285,3 +285,56 @@ o AS (
   FROM c LEFT JOIN visit_files f USING (file_path))
 SELECT file_path, original_path, n_rows::BIGINT AS n_rows FROM o WHERE file_path <> original_path
 """
+
+
+# --- new and shared visitors -------------------------------------------------------
+
+def new_visitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors of every log day, split into new and returning ones.
+
+    A visitor is new on the first log day that has it.  Counting visitors by
+    day, and first days by day, gives both numbers without a join on visitors.
+    """
+    listed = files(spark, tables_dir).select("file_path", "log_date")
+    seen = (_distinct_pairs(spark, tables_dir).join(listed, "file_path")
+            .select("log_date", "item").distinct())
+    by_day = seen.groupBy("log_date").agg(F.count("*").alias("n_visitors"))
+    first = (seen.groupBy("item").agg(F.min("log_date").alias("log_date"))
+             .groupBy("log_date").agg(F.count("*").alias("n_new")))
+    visitors, new = F.coalesce("n_visitors", F.lit(0)), F.coalesce("n_new", F.lit(0))
+    return (listed.select("log_date").distinct().join(by_day, "log_date", "left")
+            .join(first, "log_date", "left")
+            .select("log_date", visitors.alias("n_visitors"), new.alias("n_new"),
+                    (visitors - new).alias("n_returning")))
+
+
+NEW_VISITOR_JOB_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT f.log_date, {_ITEM_SQL} AS item
+  FROM visit_lines l JOIN visit_files f USING (file_path)),
+firsts AS (SELECT item, min(log_date) AS first_day FROM seen GROUP BY item)
+SELECT d.log_date, count(s.item) AS n_visitors,
+       count(s.item) FILTER (WHERE first_day = d.log_date) AS n_new,
+       count(s.item) FILTER (WHERE first_day < d.log_date) AS n_returning
+FROM (SELECT DISTINCT log_date FROM visit_files) d
+LEFT JOIN seen s ON s.log_date = d.log_date LEFT JOIN firsts ON firsts.item = s.item
+GROUP BY d.log_date
+"""
+
+
+def visitor_overlap_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated visitors that each two edge sources share, from merged sketches.
+
+    Lines are read once, into one sketch per source; pairs merge sketches.
+    """
+    listed = files(spark, tables_dir).where("source is not null").select("file_path", "source")
+    by_file = listed.join(file_sketches(spark, tables_dir), "file_path", "left")
+    path = new_work_dir(spark, "source-sketches")
+    one = materialize(cardinality.merge_sketches(by_file, ["source"]).select("source", "sketch"), path)
+    a = one.select(F.col("source").alias("source_a"), F.col("sketch").alias("a"))
+    b = one.select(F.col("source").alias("source_b"), F.col("sketch").alias("b"))
+    sizes = a.join(b, F.col("source_a") < F.col("source_b")).select(
+        "source_a", "source_b", cardinality.estimate("a").alias("estimate_a"),
+        cardinality.estimate("b").alias("estimate_b"),
+        cardinality.estimate(F.hll_union("a", "b")).alias("estimate_union"))
+    return sizes.withColumn("estimate_shared", F.expr("estimate_a + estimate_b - estimate_union"))

@@ -32,6 +32,8 @@ SCHEMAS = {
     "kv_writes": KV_WRITES_SCHEMA,
     "kv_reads": KV_READS_SCHEMA,
     "record_lines": RECORD_LINES_SCHEMA,
+    # The same record, landed through a relay that loses some.
+    "relay_feed": NUMBER_FEED_SCHEMA,
 }
 
 

@@ -82,14 +82,9 @@ class StopSignal:
             raise RuntimeError(STOP_REQUESTED)
 
 
-def run_until(query: StreamingQuery, signal: StopSignal, timeout_s: float = 3600.0,
-              poll_s: float = 0.1) -> None:
-    """Let ``query`` run until ``signal`` is set, then stop it cleanly."""
-    deadline = time.monotonic() + timeout_s
+def run_until(query: StreamingQuery, signal: StopSignal, poll_s: float = 0.1) -> None:
+    """Let ``query`` run until ``signal`` is set, however long, then stop it cleanly."""
     while query.isActive and not signal.is_set():
-        if time.monotonic() > deadline:
-            query.stop()
-            raise TimeoutError("stream did not finish in time")
         time.sleep(poll_s)
     query.stop()
     error = query.exception()

@@ -14,21 +14,16 @@ from rivulet.operators import iteration, ranges, sampling, transforms
 from rivulet.operators.validation import STATUS_OK, feed_status
 from rivulet.streaming.batches import batch_dir, latest_before, write_batch
 
-# How far arrival times may run behind the newest one before the state
-# that drops landed copies forgets a record; deliveries trail by at most
-# a week.
-COPY_WATERMARK = "7 days"
 
-
-def drop_copies(stream: DataFrame, id_col: str = "seq", time_col: str = "arrived_at",
-                delay: str = COPY_WATERMARK) -> DataFrame:
+def drop_copies(stream: DataFrame, id_col: str = "seq") -> DataFrame:
     """Keep the first arrival of each record; later copies are dropped.
 
-    A copy is recognized by its id alone, even if it landed at another
-    time, as long as it lands within ``delay`` of the first arrival; the
-    watermark on arrival time bounds the dedup state to that window.
+    A copy is recognized by its id alone, however late it lands, and no
+    record is too late to be kept.  So the ids read so far stay in Spark's
+    checkpointed state store, which keeps them on disk with the settings of
+    :func:`rivulet.session.build_session`.
     """
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
+    return stream.dropDuplicates([id_col])
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -9,7 +9,7 @@ import pytest
 from rivulet.session import build_session
 
 PROJECT_TABLES = ["visit_files", "visit_lines", "number_feed", "kv_writes", "kv_reads",
-                  "record_lines"]
+                  "record_lines", "relay_feed"]
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,9 @@
 and the shape of the physical plans that matter at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rivulet.functions.dates import last_day_start
 from rivulet.plans import feed, generated, keyed, streams, visitors
 from tests.conftest import bag, duck_for
 
@@ -17,7 +19,7 @@ WITH_SQL = [
     (feed, "sentinel_project"), (feed, "map_add_constant"), (feed, "co_flat_map"),
     (feed, "csv_sink"), (feed, "superstep_map"), (feed, "bulk_iterate"),
     (feed, "bulk_iteration_job"), (feed, "superstep_trace"), (feed, "feedback_iterate"),
-    (feed, "feedback_iterate_until"),
+    (feed, "feedback_iterate_until"), (feed, "feed_seq_gaps"), (visitors, "new_visitor_job"),
     (keyed, "kv_upsert"), (keyed, "kv_lookup"), (keyed, "kv_set_get_job"),
     (generated, "synthetic_table"), (generated, "synthetic_csv_job"),
     (generated, "record_csv_ingest_job"),
@@ -146,3 +148,23 @@ def test_visitor_report_never_gathers_lines(spark, data_root):
     plan = _plan(visitors.unique_visitor_report(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan
     assert "partial_hll_sketch_agg" in plan
+
+
+def test_day_filters_reach_the_files(spark, data_root):
+    rows = feed.feed(spark, f"{data_root}/sf0.001").select("seq", "emitted_at")
+    start = last_day_start(rows, "emitted_at")
+    plan = rows.where(F.col("emitted_at") >= start)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(emitted_at" in plan
+
+
+def test_shared_visitors_are_close_to_exact(spark, tables):
+    sets = {}
+    for source, item in duck_for(tables).sql(
+            f"SELECT DISTINCT f.source, {ITEM} FROM visit_lines l JOIN visit_files f USING (file_path) "
+            "WHERE f.source IS NOT NULL").fetchall():
+        sets.setdefault(source, set()).add(item)
+    for r in visitors.visitor_overlap_by_source(spark, tables).collect():
+        a, b = sets.get(r.source_a, set()), sets.get(r.source_b, set())
+        assert r.source_a < r.source_b
+        assert abs(r.estimate_union - len(a | b)) <= 0.02 * len(a | b)
+        assert abs(r.estimate_shared - len(a & b)) <= 0.02 * (len(a) + len(b) + len(a | b))

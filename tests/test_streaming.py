@@ -214,3 +214,18 @@ def test_replayed_batches_change_nothing(spark, scratch):
     await_completion(keyed_streams.kv_upsert_stream(stream, changes, kv_ckpt))
     got = keyed_streams.current_key_table(spark, changes).collect()
     assert sorted(got) == sorted(keyed.kv_upsert(writes).select("key", "value", "write_seq").collect())
+
+
+def test_no_record_is_too_late_and_no_copy_is_forgotten(spark, scratch):
+    day = 86_400_000_000
+    landing = f"{scratch}/landing"
+    # Files land newest first, and the last one repeats the first after 20 days.
+    for i, age in enumerate([0, 20, 10, 5]):
+        rows = [(100 * age + n, 0, n, (60 - age) * day + n) for n in range(50)]
+        _land(spark, rows, f"{landing}/{i}", 1)
+    again = [(n, 0, n, 80 * day + n) for n in range(50)]
+    _land(spark, again, f"{landing}/4", 1)
+    await_completion(feed_streams.ingest_feed(
+        _stream(spark, landing), f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ckpt"))
+    got = [r.seq for r in read_batches(spark, f"{scratch}/clean").collect()]
+    assert sorted(got) == sorted(100 * age + n for age in (0, 5, 10, 20) for n in range(50))
