@@ -6,10 +6,10 @@ often the word before was seen, in buckets of powers of two.  They are learned
 by expectation maximisation on held-out counts: each training token in turn is
 taken out of the counts that predict it.
 
-Counts cover all training tokens.  The ``CONTEXTS`` most frequent words with
-their counts are sent to the workers, which bounds that table.  After a rarer
-word, or at the start of a text, only the word's own share is used.  Tokens
-travel packed, a few megabytes at a time: those of a rare word to one task,
+Counts cover all training tokens.  The most frequent words, at most
+``CONTEXTS`` of them, are sent to the workers with their counts.  After a
+rarer word, or at the start of a text, only the word's own share is used.
+Tokens travel packed, a few megabytes at a time: those of a rare word to one task,
 those of a frequent word spread over many by the word before, so no word is
 too frequent.  Each task sends back sums for the texts of each block.
 
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm import words as W
@@ -53,7 +53,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    for batch in W.blocks(batches, text, 4 << 20):
+    for batch in W.blocks(batches, text):
         for start in range(0, batch.num_rows, _TEXTS):
             yield batch.slice(start, _TEXTS)
 
@@ -120,8 +120,8 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
             spread = np.where(before > 0, before, np.arange(len(tokens))).astype(np.uint64)
             task = (W.mix(np.where(number > 0, W.mix(tokens) + spread, tokens))
                     % np.uint64(tasks * share)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            order = order[:np.searchsorted(task[order], tasks)]
+            wanted = np.flatnonzero(task < tasks)
+            order = wanted[np.argsort(task[wanted], kind="stable")]
             task = task[order]
             packed = (before[order] << 14 | text[order] << 1 | training[text[order]]).astype(np.uint32)
             first = np.flatnonzero(np.diff(task, prepend=-1))
@@ -167,7 +167,12 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     context = texts.sparkSession.sparkContext
     counts = stored(count_words(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).toPandas()  # bounded by CONTEXTS
+    # How many words there are of each count tells from which count on they are few enough.
+    more = Window.orderBy(F.desc("n"))
+    least = (counts.groupBy("n").agg(F.count("*").alias("words"))
+             .select("n", F.sum("words").over(more).alias("words")).where(F.col("words") <= CONTEXTS)
+             .agg(F.min("n")).first()[0])
+    top = counts.where(F.col("n") >= F.lit(least)).toPandas()  # at most CONTEXTS rows
     model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct)
     sent = context.broadcast(model)
     tasks = int(2 * total // TOKENS_PER_TASK) + 1
@@ -206,7 +211,7 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     def name_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for count, part in enumerate(_parts(batches, "text")):
-            sizes = W.find_words(part.column("text")).counts + 1
+            sizes = W.count_words(part.column("text")) + 1
             yield pa.RecordBatch.from_arrays([
                 part.column(key), part.column("training"), pa.array(sizes, pa.int64()),
                 pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes)))],

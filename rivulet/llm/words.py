@@ -134,6 +134,17 @@ def find_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE,
                  span_hashes(sums, start, end), counts, data, offsets, sums)
 
 
+def count_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """How many words each text has."""
+    data, offsets = text_bytes(column)
+    inside = marked(data, word_bytes)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    first[begins] = inside[begins]
+    return per_text(first, offsets)
+
+
 def hash_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running sums from which :func:`span_hashes` gets the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
