@@ -205,8 +205,11 @@ def main_text(html: str | None, odds: dict[str, float]) -> str:
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """``pages`` with the column ``html`` replaced by ``text``, the main text."""
-    sample = (pages.where(F.col(html).isNotNull()).select(html, F.xxhash64(key).alias("_order"))
-              .orderBy("_order").limit(SAMPLE_PAGES).collect())
+    # Choosing by hash leaves tasks nothing to send but the sample itself.
+    filled = pages.where(F.col(html).isNotNull())
+    steps = max(1, filled.count() // SAMPLE_PAGES)
+    sample = (filled.where(F.pmod(F.xxhash64(html), F.lit(steps)) == 0).select(html)
+              .limit(SAMPLE_PAGES).collect())
     odds = fit([row[0] for row in sample])
     kept = [c for c in pages.columns if c not in (html, "text")]
 
