@@ -7,8 +7,9 @@ by expectation maximisation on held-out counts: each training token in turn is
 taken out of the counts that predict it.
 
 Counts cover all training tokens.  The most frequent words, at most
-``CONTEXTS`` of them, are sent to the workers with their counts.  After a
-rarer word, or at the start of a text, only the word's own share is used.
+``CONTEXTS`` of them, are sent to the workers with their counts, and each is a
+context of its own.  Rarer words are contexts too, but those with the same hash
+modulo ``CLASSES`` count as one.  A text starts after an end token.
 Tokens travel packed, a few megabytes at a time: those of a rare word to one task,
 those of a frequent word spread over many by the word before, so no word is
 too frequent.  Each task sends back sums for the texts of each block.
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +37,9 @@ from rivulet.llm import words as W
 from rivulet.llm.storage import stored
 
 CONTEXTS = 1 << 17
+CLASSES = 1 << 16
 BUCKETS = 24
-TOKENS_PER_TASK = 2_000_000
+TOKENS_PER_TASK = 1_000_000
 #: The weights are learned on the tokens of one in so many tasks, which hold all texts' tokens of their word pairs.
 WEIGHT_SHARE = 8
 END = np.uint64(0x5851F42D4C957F2D)
@@ -70,11 +73,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Counts of frequent words, totals, and the mixture weights by context bucket."""
+    """Counts of frequent words and of contexts, totals, and the mixture weights by context bucket.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
+    ``contexts`` counts the classes of rare words first, then every frequent word.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray, total: int,
+                 distinct: int) -> None:
         order = np.argsort(hashes)
         self.hashes, self.counts = hashes[order], counts[order]
+        self.contexts = np.concatenate([classes, self.counts])
         self.total, self.distinct = total, distinct
         self.weights = np.full((BUCKETS, 3), [0.4, 0.5, 0.1])
 
@@ -85,6 +93,11 @@ class Model:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, at + 1, 0)
 
+    def context(self, words: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """The place in ``contexts`` of the context that each word is."""
+        rare = (words % np.uint64(CLASSES)).astype(np.int64)
+        return np.where(number > 0, number + CLASSES - 1, rare)
+
     def shares(self, seen: np.ndarray, before: np.ndarray, alone: np.ndarray, out: int) -> np.ndarray:
         """The three estimates for tokens, with ``out`` occurrences taken from the counts."""
         estimates = np.empty((len(seen), 3))
@@ -94,10 +107,12 @@ class Model:
         return estimates
 
     def learn(self, groups: np.ndarray, rounds: int = 30) -> None:
-        """Expectation maximisation; ``groups`` has bucket, log2 estimates and how many tokens."""
-        for b in np.unique(groups[:, 0]).astype(int):
-            mine = groups[groups[:, 0] == b]
-            shares, n = np.exp2(mine[:, 1:4]), mine[:, 4:]
+        """Expectation maximisation; ``groups`` has keys as made by :func:`_kind` and how many tokens."""
+        kinds, counts = groups[:, 0], groups[:, 1]
+        for b in np.unique(kinds >> 21):
+            mine = kinds >> 21 == b
+            shares = np.exp2(-0.5 * np.stack([kinds[mine] >> k & 127 for k in (14, 7, 0)], 1))
+            n = counts[mine, None]
             for _ in range(rounds):
                 part = shares * self.weights[b]
                 part *= n / part.sum(1, keepdims=True)
@@ -114,11 +129,9 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
             tokens, text, _ = _tokens(part.column("text"))
             training = np.asarray(part.column("training"))
             number = model.number(tokens)
-            before = np.concatenate([[0], number[:-1]])
-            before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
-            # A frequent word after a rare one needs no pair count: any task will do.
-            spread = np.where(before > 0, before, np.arange(len(tokens))).astype(np.uint64)
-            task = (W.mix(np.where(number > 0, W.mix(tokens) + spread, tokens))
+            # Every text ends with an end token, so the token before a text's first is one too.
+            before = np.roll(model.context(tokens, number), 1)
+            task = (W.mix(np.where(number > 0, W.mix(tokens) + before.astype(np.uint64), tokens))
                     % np.uint64(tasks * share)).astype(np.int64)
             wanted = np.flatnonzero(task < tasks)
             order = wanted[np.argsort(task[wanted], kind="stable")]
@@ -143,20 +156,27 @@ def _estimates(group: pa.Table, model: Model) -> tuple:
     training, before = (rest & 1).astype(bool), (rest >> 14).astype(np.int64)
     number = model.number(words)
 
-    def count(keys: np.ndarray) -> np.ndarray:
+    def count(keys: np.ndarray, counted: np.ndarray) -> np.ndarray:
         _, kind = np.unique(keys, return_inverse=True)
-        return np.bincount(kind, training, minlength=1)[kind]
+        return np.bincount(kind, counted, minlength=1)[kind]
 
-    seen = np.where(before > 0, count(W.mix(words) + before.astype(np.uint64)), 0)
-    known = np.concatenate([[0], model.counts])
-    alone = np.where(number > 0, known[number], count(words))
-    return rest, training, seen, known[before], alone
+    seen = count(W.mix(words) + before.astype(np.uint64), training)
+    alone = np.concatenate([[0], model.counts])[number].astype(float)
+    rare = np.flatnonzero(number == 0)
+    alone[rare] = count(words[rare], training[rare])
+    return rest, training, seen, model.contexts[before], alone
 
 
 def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1).astype(int), BUCKETS - 1)
 
 
+def _kind(before: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """One number for the context bucket and the three estimates, these in half powers of two."""
+    halves = np.minimum(np.round(-2 * np.log2(np.maximum(shares, 2.0 ** -63))), 126).astype(np.int64)
+    return _bucket(before) << 21 | halves[:, 0] << 14 | halves[:, 1] << 7 | halves[:, 2]
+
+
 def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Score every row of ``texts`` (``key``, ``text``, boolean ``training``).
 
@@ -173,7 +193,12 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
              .select("n", F.sum("words").over(more).alias("words")).where(F.col("words") <= CONTEXTS)
              .agg(F.min("n")).first()[0])
     top = counts.where(F.col("n") >= F.lit(least)).toPandas()  # at most CONTEXTS rows
-    model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct)
+    rare = counts.where(~F.coalesce(F.col("n") >= F.lit(least), F.lit(False)))
+    sums = rare.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("n")).toPandas()
+    classes = np.zeros(CLASSES, np.int64)
+    classes[sums["class"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), classes,
+                  total, distinct)
     sent = context.broadcast(model)
     tasks = int(2 * total // TOKENS_PER_TASK) + 1
 
@@ -181,32 +206,37 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
         model = sent.value
         _, training, seen, before, alone = _estimates(group, model)
         shares = model.shares(seen, before, alone, 1)[training]
-        logs = np.round(np.log2(np.maximum(shares, 2.0 ** -60)) * 2) / 2
-        groups, n = np.unique(np.column_stack([_bucket(before[training]), logs]), axis=0, return_counts=True)
-        return pa.table({f"c{i}": c for i, c in enumerate([*groups.T.astype(float), n.astype(float)])})
+        kinds, n = np.unique(_kind(before[training], shares), return_counts=True)
+        return pa.table({"kind": kinds, "n": n})
 
     few = -(-tasks // WEIGHT_SHARE)
     spread = (_pack(texts, key, sent, few, WEIGHT_SHARE).groupBy("task")
-              .applyInArrow(sample, "c0 double, c1 double, c2 double, c3 double, c4 double")
-              .groupBy("c0", "c1", "c2", "c3").agg(F.sum("c4").alias("c4")).toPandas())
-    model.learn(spread[["c0", "c1", "c2", "c3", "c4"]].to_numpy(float))
+              .applyInArrow(sample, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
+    model.learn(spread[["kind", "n"]].to_numpy(np.int64))
     ready = context.broadcast(model)
 
     def add_up(group: pa.Table) -> pa.Table:
         model = ready.value
         rest, _, seen, before, alone = _estimates(group, model)
         mixed = (model.shares(seen, before, alone, 0) * model.weights[_bucket(before)]).sum(1)
-        text = (rest >> 1 & (_TEXTS - 1)).astype(np.int64)
-        out = []
-        end = 0
-        for block, size in zip(group["block"].to_pylist(), group["rest"].to_pylist()):
-            part = slice(end, end + len(size) // 4)
-            end = part.stop
-            sums = [np.bincount(text[part], v[part]) for v in
-                    (np.log10(alone + 0.5), np.log10(mixed), (alone > 0).astype(float))]
-            out.append((block, np.stack(sums).tobytes()))
-        return pa.table({"block": pa.array([b for b, _ in out], pa.int64()),
-                         "sums": pa.array([s for _, s in out], pa.binary())})
+        # Tokens are in order of block and text, so those of one text lie together.
+        sizes = pc.binary_length(group["rest"]).to_numpy() // 4
+        place = np.repeat(np.arange(len(sizes)) * _TEXTS, sizes) + (rest >> 1 & (_TEXTS - 1))
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        bounds = np.searchsorted(place[first], np.arange(len(sizes) + 1) * _TEXTS).astype(np.int32)
+        columns = {"place": (place[first] % _TEXTS).astype(np.int32)}
+        for name, values in (("base", np.log10(alone + 0.5)), ("score", np.log10(mixed)),
+                             ("known", (alone > 0).astype(float))):
+            columns[name] = np.add.reduceat(values, first)
+        return pa.table({"block": group["block"]}
+                        | {n: pa.ListArray.from_arrays(bounds, v) for n, v in columns.items()})
+
+    def by_text(group: pa.Table) -> pa.Table:
+        flat = {c: pc.list_flatten(group[c]).to_numpy() for c in ("place", "base", "score", "known")}
+        place = flat.pop("place")
+        sums = {c: np.bincount(place, v) for c, v in flat.items()}
+        n = len(sums["base"])
+        return pa.table({"block": np.full(n, group["block"][0].as_py()), "place": np.arange(n)} | sums)
 
     def name_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -217,17 +247,11 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
                 pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes)))],
                 [key, "training", "n_tokens", "block", "place"])
 
-    def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums").to_pylist()):
-                values = np.frombuffer(sums, float).reshape(3, -1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(values.shape[1], block)), pa.array(np.arange(values.shape[1])),
-                     *map(pa.array, values)], ["block", "place", "base", "score", "known"])
-
-    sums = (_pack(texts, key, ready, tasks, 1).groupBy("task").applyInArrow(add_up, "block long, sums binary")
-            .mapInArrow(by_text, "block long, place long, base double, score double, known double")
-            .groupBy("block", "place").agg(*[F.sum(c).alias(c) for c in ("base", "score", "known")]))
+    sums = (_pack(texts, key, ready, tasks, 1).groupBy("task")
+            .applyInArrow(add_up, "block long, place array<int>, base array<double>, score array<double>, "
+                                  "known array<double>")
+            .groupBy("block")
+            .applyInArrow(by_text, "block long, place long, base double, score double, known double"))
     kind = texts.schema[key].dataType.simpleString()
     named = texts.select(key, "text", "training").mapInArrow(
         name_texts, f"`{key}` {kind}, training boolean, n_tokens long, block long, place long")

@@ -228,7 +228,9 @@ def test_minimum_cut_equals_trying_all_labels():
 
 # --- language model ---------------------------------------------------------------
 
-def test_scores_use_all_counts_and_beat_single_words(texts):
+@pytest.mark.parametrize("frequent", [scoring.CONTEXTS, 10])
+def test_scores_use_all_counts_and_beat_single_words(texts, monkeypatch, frequent):
+    monkeypatch.setattr(scoring, "CONTEXTS", frequent)
     rng = random.Random(8)
     after = {w: rng.sample(WORDS, 3) for w in WORDS}
 
