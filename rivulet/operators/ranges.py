@@ -69,22 +69,37 @@ def bounds_report(df: DataFrame, bounds_col: str = "bounds") -> DataFrame:
                 F.transform(bounds_col, lambda b: b.cast("string")), " ")))
 
 
-def _position(df: DataFrame, col: str) -> Column:
-    """A 64-bit number that never decreases along ``col``."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(col))
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(col)).cast("bigint")
-    return F.col(col).cast("bigint")
+def _chunk_of(pos: Column) -> Column:
+    """Chunk of the record at a place from 0 on: each chunk holds twice the
+    records of the one before it."""
+    return (F.floor(F.log2(pos + 1)) + 1).cast("int")
 
 
-def _chunk_of(pos: Column) -> Column:
-    """Chunk of a position: 1 + floor(log2(pos - first + 1)), so chunk j
-    spans twice the positions of chunk j - 1."""
-    return (F.floor(F.log2(pos - F.col("_pos0") + 1)) + 1).cast("int")
+def _numbered(records: DataFrame, by: Sequence[str], order_cols: Sequence[str],
+              work_dir: str) -> tuple[DataFrame, int, bool]:
+    """Add ``_pos``, the place of each record in its group, from 0 on.
+
+    The records are written once in order, cut into even ranges whatever the
+    order key looks like.  How many records of a group each range holds then
+    gives all places.  Also returns the last chunk of the largest group, and
+    whether the table of ranges is small enough to broadcast.
+    """
+    ordered = materialize(
+        records.repartitionByRange(*by, *order_cols).sortWithinPartitions(*by, *order_cols)
+        .withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/ordered")
+    # The upper bits of such an id are the number of the range, the lower 33 count its records.
+    ordered = ordered.withColumn("_part", F.shiftright("_row", 33))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = materialize(
+        ordered.groupBy(*by, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), f"{work_dir}/ranges")
+    n_ranges, last_chunk = ranges.agg(
+        F.count("*"), F.max(_chunk_of(F.col("_before") + F.col("_n") - 1))).first()
+    small = n_ranges <= BROADCAST_ROW_LIMIT // 64
+    placed = (_join_groups(ordered, ranges, [*by, "_part"], broadcast_right=small)
+              .withColumn("_pos", F.col("_row") - F.col("_first") + F.col("_before"))
+              .drop("_row", "_part", "_first", "_n", "_before"))
+    return placed, last_chunk or 1, small
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -98,12 +113,6 @@ def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(other, cond).drop(*[f"_rk_{c}" for c in keys])
 
 
-def _order_key(order_cols: Sequence[str]) -> Column:
-    if len(order_cols) == 1:
-        return F.col(order_cols[0])
-    return F.struct(*[F.col(c) for c in order_cols])
-
-
 def online_range_assign(rows: DataFrame, k: int = 9,
                         order_cols: Sequence[str] = ("seq",),
                         value_col: str = "value", priority_col: str = "priority",
@@ -124,15 +133,15 @@ def online_range_assign(rows: DataFrame, k: int = 9,
 
     How it avoids a serial pass: the sample changes only when a record
     beats the k-th best priority before it, about ``k * ln(n / k)`` times.
-    Rows are cut into chunks of doubling length along the order; each
+    Records are cut into chunks of doubling size along the order; each
     chunk's top k is found where the data lies (a partial window limit),
     and the top k of all earlier chunks is a threshold that only the few
     rows that may enter the sample pass.  Running samples over those
     candidates give sample versions, each valid until the next candidate;
     records then find their version through an equi-join on group and
     chunk, with the versions broadcast when their count allows.  Only
-    candidates and versions move between executors besides the one shuffle
-    that drops copies.
+    candidates and versions move between executors besides the shuffles
+    that drop copies and put the records in order.
     """
     spark = rows.sparkSession
     order_cols, by = list(order_cols), list(by)
@@ -140,34 +149,23 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     work = work_dir or new_work_dir(spark, "online-ranges")
     offer_col = F.col(value_col).isNotNull() if offer is None else offer
 
-    base = rows.select(*by, *order_cols, value_col, priority_col,
-                       offer_col.alias("_offer"),
-                       _position(rows, order_cols[0]).alias("_pos"))
-
-    # Per group: first and last position, which fix the chunk grid.  With
-    # no groups these are two numbers, inlined into the plans as literals.
-    extent = base.groupBy(*by).agg(F.min("_pos").alias("_pos0"), F.max("_pos").alias("_pos1"))
-    small = True
-    if by:
-        stats = materialize(extent, f"{work}/stats")
-        small = stats.count() <= BROADCAST_ROW_LIMIT // 64
-        chunked = _join_groups(base, stats, by, broadcast_right=small)
-    else:
-        first, last = extent.first()
-        bounds_of = [F.lit(first).cast("bigint").alias("_pos0"),
-                     F.lit(last).cast("bigint").alias("_pos1")]
-        chunked = base.select("*", *bounds_of)
-    chunked = chunked.withColumn("_chunk", _chunk_of(F.col("_pos")))
+    records = rows.select(*by, *order_cols, value_col, priority_col,
+                          offer_col.alias("_offer")).dropDuplicates([*by, id_col])
+    placed, last_chunk, small = _numbered(records, by, order_cols, work)
+    chunked = placed.withColumn("_chunk", _chunk_of(F.col("_pos")))
 
     # Sample entries sort ascending from best: priority descending, then the
     # smaller id, the same rule as the top-k.
     rank_key = F.struct((-F.col(priority_col)).alias("np"), F.col(id_col).alias("id"))
     entry = F.struct(rank_key.alias("key"), F.col(value_col).alias("v"))
-    offered = chunked.where("_offer").select(*by, *order_cols, value_col,
-                                            priority_col, "_chunk")
+    offered = chunked.where("_offer").select(*by, id_col, value_col, priority_col,
+                                            "_pos", "_chunk")
     if prior is not None:
+        latest_first = Window.partitionBy(*by).orderBy(*[F.desc(c) for c in order_cols])
         offered = offered.unionByName(prior.select(
-            *by, *order_cols, value_col, priority_col, F.lit(0).alias("_chunk")))
+            *by, id_col, value_col, priority_col,
+            (-F.row_number().over(latest_first)).cast("bigint").alias("_pos"),
+            F.lit(0).alias("_chunk")))
 
     # Top k of every chunk, then for every chunk the top k of all earlier ones.
     chunk_top = top_k(offered, k, priority_col, id_col, by=[*by, "_chunk"])
@@ -185,38 +183,29 @@ def online_range_assign(rows: DataFrame, k: int = 9,
     candidates = (_join_groups(offered, thresholds, [*by, "_chunk"], broadcast_right=small)
                   .where(F.col("_thr").isNull() | (rank_key < F.col("_thr")))
                   .dropDuplicates([*by, id_col]))
-    within = Window.partitionBy(*by, "_chunk").orderBy(*order_cols).rowsBetween(
+    within = Window.partitionBy(*by, "_chunk").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    following = Window.partitionBy(*by).orderBy(*order_cols)
-    order_key = _order_key(order_cols)
+    following = Window.partitionBy(*by).orderBy("_pos")
     versions = (candidates
                 .withColumn("_sample", F.slice(F.sort_array(F.concat(
                     "_prev", F.collect_list(entry).over(within))), 1, k))
-                .select(*by, order_key.alias("_lo"),
-                        F.lead(order_key).over(following).alias("_hi"),
+                .select(*by, F.col("_pos").alias("_lo"),
+                        F.lead("_pos").over(following).alias("_hi"),
                         F.col("_chunk").alias("_c0"),
                         F.lead("_chunk").over(following).alias("_c1"),
                         F.sort_array(F.transform("_sample", lambda e: e["v"])).alias("_bounds")))
     # A version covers the chunks from its own to the next version's.
-    last_chunk = _chunk_of(F.col("_pos1"))
-    if by:
-        versions = _join_groups(versions, stats, by, broadcast_right=small)
-    else:
-        versions = versions.select("*", *bounds_of)
     versions = versions.select(
         *by, "_lo", "_hi", "_bounds",
-        F.explode(F.sequence("_c0", F.coalesce("_c1", last_chunk))).alias("_chunk"))
+        F.explode(F.sequence("_c0", F.coalesce("_c1", F.lit(last_chunk)))).alias("_chunk"))
     versions = materialize(versions, f"{work}/versions")
     if versions.count() <= BROADCAST_ROW_LIMIT:
         versions = F.broadcast(versions)
 
-    records = (chunked.select(*by, *order_cols, value_col, "_chunk",
-                              order_key.alias("_ord"))
-               .dropDuplicates([*by, id_col]))
-    r, v = records.alias("r"), versions.alias("v")
+    r, v = chunked.alias("r"), versions.alias("v")
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"v.{c}")) for c in by]
-    cond += [F.col("r._chunk") == F.col("v._chunk"), F.col("v._lo") < F.col("r._ord"),
-             F.col("v._hi").isNull() | (F.col("r._ord") <= F.col("v._hi"))]
+    cond += [F.col("r._chunk") == F.col("v._chunk"), F.col("v._lo") < F.col("r._pos"),
+             F.col("v._hi").isNull() | (F.col("r._pos") <= F.col("v._hi"))]
     out = r.join(v, cond, "left").select(
         *[F.col(f"r.{c}") for c in by], *[F.col(f"r.{c}") for c in order_cols],
         F.col(f"r.{value_col}"),

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -104,6 +105,17 @@ def test_online_matches_model(spark, values, k, gap):
         assert got[seq] == (model_index(value, bounds), bounds)
 
 
+@pytest.mark.parametrize("order", [lambda i: i - 10**12 * (i == 0), lambda i: i // 900])
+def test_online_order_key_with_outlier_or_ties(spark, scratch, order):
+    """A record far before all others, or many with the same first key, change nothing."""
+    records = [(order(i), i, i * 37 % 101, model_priority(i)) for i in range(1200)]
+    df = spark.createDataFrame(records, "at bigint, seq bigint, value int, priority bigint")
+    got = {r.seq: list(r.bounds) for r in
+           ranges.online_range_assign(df, k=4, order_cols=("at", "seq"), work_dir=scratch).collect()}
+    expected = model_online([r[1:] for r in records], 4)
+    assert got == {r[1]: bounds for r, (_, bounds) in zip(records, expected)}
+
+
 def test_online_by_group_with_copies_and_prior(spark, scratch):
     records = [(g, s, (s * 7) % 23, model_priority(s)) for g in range(2)
                for s in range(g, 200, 2)]
