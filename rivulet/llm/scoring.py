@@ -44,6 +44,7 @@ TOKENS_PER_TASK = 1_000_000
 WEIGHT_SHARE = 8
 END = np.uint64(0x5851F42D4C957F2D)
 _TEXTS = 1 << 13  # most texts in a block
+_TOKEN_BYTES = 7  # a packed token: whether it trains, its text, the context before it, its number
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,13 +137,17 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
             wanted = np.flatnonzero(task < tasks)
             order = wanted[np.argsort(task[wanted], kind="stable")]
             task = task[order]
-            packed = (before[order] << 14 | text[order] << 1 | training[text[order]]).astype(np.uint32)
+            number, text = number[order], text[order]
+            packed = number << 32 | before[order] << 14 | text << 1 | training[text]
+            packed = packed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES]
             first = np.flatnonzero(np.diff(task, prepend=-1))
             ends = [*first[1:], len(task)]
-            words = tokens[order]
+            # Only rare words travel as hashes; frequent ones are known by their number.
+            words = tokens[order][number == 0]
+            cuts = np.searchsorted(np.flatnonzero(number == 0), [*first, len(task)])
             yield pa.RecordBatch.from_arrays([
                 pa.array(task[first]), pa.array(np.full(len(first), partition << 32 | count)),
-                pa.array([words[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 pa.array([packed[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
             ], ["task", "block", "words", "rest"])
 
@@ -151,10 +156,14 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
 
 def _estimates(group: pa.Table, model: Model) -> tuple:
     """Counts behind every token of a task: of its pair, of the word before, of the word."""
-    words = np.frombuffer(b"".join(group["words"].to_pylist()), np.uint64)
-    rest = np.frombuffer(b"".join(group["rest"].to_pylist()), np.uint32)
-    training, before = (rest & 1).astype(bool), (rest >> 14).astype(np.int64)
-    number = model.number(words)
+    packed = np.frombuffer(b"".join(group["rest"].to_pylist()), np.uint8).reshape(-1, _TOKEN_BYTES)
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :_TOKEN_BYTES] = packed
+    rest = wide.view("<i8").ravel()
+    training, before, number = (rest & 1).astype(bool), rest >> 14 & (1 << 18) - 1, rest >> 32
+    rare = np.flatnonzero(number == 0)
+    words = number.astype(np.uint64)
+    words[rare] = np.frombuffer(b"".join(group["words"].to_pylist()), np.uint64)
 
     def count(keys: np.ndarray, counted: np.ndarray) -> np.ndarray:
         _, kind = np.unique(keys, return_inverse=True)
@@ -162,7 +171,6 @@ def _estimates(group: pa.Table, model: Model) -> tuple:
 
     seen = count(W.mix(words) + before.astype(np.uint64), training)
     alone = np.concatenate([[0], model.counts])[number].astype(float)
-    rare = np.flatnonzero(number == 0)
     alone[rare] = count(words[rare], training[rare])
     return rest, training, seen, model.contexts[before], alone
 
@@ -220,14 +228,14 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
         rest, _, seen, before, alone = _estimates(group, model)
         mixed = (model.shares(seen, before, alone, 0) * model.weights[_bucket(before)]).sum(1)
         # Tokens are in order of block and text, so those of one text lie together.
-        sizes = pc.binary_length(group["rest"]).to_numpy() // 4
+        sizes = pc.binary_length(group["rest"]).to_numpy() // _TOKEN_BYTES
         place = np.repeat(np.arange(len(sizes)) * _TEXTS, sizes) + (rest >> 1 & (_TEXTS - 1))
         first = np.flatnonzero(np.diff(place, prepend=-1))
         bounds = np.searchsorted(place[first], np.arange(len(sizes) + 1) * _TEXTS).astype(np.int32)
-        columns = {"place": (place[first] % _TEXTS).astype(np.int32)}
-        for name, values in (("base", np.log10(alone + 0.5)), ("score", np.log10(mixed)),
-                             ("known", (alone > 0).astype(float))):
-            columns[name] = np.add.reduceat(values, first)
+        columns = {"place": (place[first] % _TEXTS).astype(np.int16)}
+        for name, values, kind in (("base", np.log10(alone + 0.5), np.float64), ("score", np.log10(mixed), np.float32),
+                                   ("known", alone > 0, np.int32)):
+            columns[name] = np.add.reduceat(values, first, dtype=np.float64).astype(kind)
         return pa.table({"block": group["block"]}
                         | {n: pa.ListArray.from_arrays(bounds, v) for n, v in columns.items()})
 
@@ -248,8 +256,8 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
                 [key, "training", "n_tokens", "block", "place"])
 
     sums = (_pack(texts, key, ready, tasks, 1).groupBy("task")
-            .applyInArrow(add_up, "block long, place array<int>, base array<double>, score array<double>, "
-                                  "known array<double>")
+            .applyInArrow(add_up, "block long, place array<smallint>, base array<double>, score array<float>, "
+                                  "known array<int>")
             .groupBy("block")
             .applyInArrow(by_text, "block long, place long, base double, score double, known double"))
     kind = texts.schema[key].dataType.simpleString()
