@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import words as W
 from rivulet.llm.components import connect
-from rivulet.llm.storage import stored
+from rivulet.llm.storage import free_name, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -221,7 +221,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with only the first member of every group of near duplicates."""
-    groups = near_duplicates(documents.select(key, text), key, text)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(copies, key, "left_anti").select(documents.columns)
+    """``documents`` with only the first member of every group of near duplicates.
+
+    Rows are told apart by key and text, so texts that share a key are judged
+    each on its own, and of repeated rows one stays.
+    """
+    row = free_name(documents.columns, "row")
+    named = documents.withColumn(row, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    groups = stored(near_duplicates(named.select(row, text), row, text))
+    first = F.col(row) == F.col("component_id")
+    repeated = stored(groups.where(first).groupBy(row).count().where("count > 1").select(row))
+    dropped = groups.where(~first).select(row)
+    if repeated.isEmpty():
+        return named.join(dropped, row, "left_anti").select(documents.columns)
+    once = named.join(repeated, row, "left_semi").dropDuplicates([row])
+    return (named.join(dropped.union(repeated), row, "left_anti").select(documents.columns)
+            .union(once.select(documents.columns)))
