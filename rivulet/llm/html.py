@@ -66,6 +66,12 @@ class _Reader(HTMLParser):
         HTMLParser.close(self)
         self.flush()
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read ``<![...>`` as a comment, as browsers do; the parser would reject many of them."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
