@@ -95,8 +95,8 @@ def shard_matches(column: pa.Array, items: Items) -> tuple[np.ndarray, list[list
         return w.counts, found
 
     shard = numbers.astype(">u4").tobytes()
-    longest = max(map(len, items.texts))
-    array = sorted((shard[_CELL * i:_CELL * i + longest], i) for i in begins.tolist())
+    # The first ``window`` words order the suffixes well enough to find any match.
+    array = sorted((shard[_CELL * i:_CELL * (i + items.window)], i) for i in begins.tolist())
     suffixes = [s for s, _ in array]
     text_start = np.cumsum(w.counts + 1) - w.counts - 1
     for key in np.unique(keys[begins]).tolist():
@@ -107,21 +107,21 @@ def shard_matches(column: pa.Array, items: Items) -> tuple[np.ndarray, list[list
             low = bisect_left(suffixes, need)
             high = bisect_right(suffixes, need + b"\xff" * _CELL, low)
             before = text[_CELL * (first - 1):_CELL * first] if first else None
-            for s, at in array[low:high]:
+            for _, at in array[low:high]:
                 if before is not None and at and shard[_CELL * (at - 1):_CELL * at] == before:
                     continue  # part of a match that begins earlier
                 row = int(np.searchsorted(text_start, at, "right")) - 1
                 found[row].append((items.ids[item], at - int(text_start[row]), first,
-                                   _shared(s, suffix) // _CELL))
+                                   _shared(shard, _CELL * at, suffix) // _CELL))
     return w.counts, found
 
 
-def _shared(a: bytes, b: bytes) -> int:
-    """Bytes of the longest common prefix in whole cells."""
-    low, high = 0, min(len(a), len(b)) // _CELL
+def _shared(a: bytes, start: int, b: bytes) -> int:
+    """Bytes of the longest common prefix of ``a`` from ``start`` on and ``b``, in whole cells."""
+    low, high = 0, min(len(a) - start, len(b)) // _CELL
     while low < high:
         middle = (low + high + 1) // 2
-        if a[_CELL * low:_CELL * middle] == b[_CELL * low:_CELL * middle]:
+        if a[start + _CELL * low:start + _CELL * middle] == b[_CELL * low:_CELL * middle]:
             low = middle
         else:
             high = middle - 1
