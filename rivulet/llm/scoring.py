@@ -122,7 +122,11 @@ class Model:
 
 
 def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame:
-    """Packed tokens by task, and, unless only a share is wanted, each block's texts."""
+    """Packed tokens by task.
+
+    The key is read only so that Spark cuts the rows into the same batches here
+    as where the texts get their names back.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         partition = TaskContext.get().partitionId()
@@ -151,7 +155,7 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
                 pa.array([packed[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
             ], ["task", "block", "words", "rest"])
 
-    return texts.select("text", "training").mapInArrow(run, "task long, block long, words binary, rest binary")
+    return texts.select(key, "text", "training").mapInArrow(run, "task long, block long, words binary, rest binary")
 
 
 def _estimates(group: pa.Table, model: Model) -> tuple:
@@ -188,6 +192,9 @@ def _kind(before: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     """Score every row of ``texts`` (``key``, ``text``, boolean ``training``).
 
+    ``texts`` is read several times and must give its rows in the same order
+    each time, as a written table does and the output of a shuffle does not.
+
     Returns the key, ``training``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-half word model) and
     ``score``, both log10 probabilities.
