@@ -6,9 +6,13 @@ hashed.  Within a conversation, each quoted line belongs to the latest earlier
 message with an equal own line; a message answers the one that most of its
 once-quoted lines belong to.  All of it is done with Spark's own functions.
 
+A line that is very common in a very long conversation is looked up in stretches
+of ``STRETCH`` turns, so no task has to hold all of its uses.
+
 Defined results: a null text has no lines and stays null; empty quoted lines
 link nothing; a quotation that matches no earlier message is still removed and
-answers nothing; repeated rows are kept and link alike.
+answers nothing; repeated rows are kept and link alike; a message without a turn
+answers nothing; columns with the names of the new ones are replaced.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.storage import free_name
+
 MARKS = r"^(\s*>)+"
+STRETCH = 1024
 
 
 def quote_level(line: F.Column) -> F.Column:
@@ -24,6 +31,30 @@ def quote_level(line: F.Column) -> F.Column:
     return F.char_length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[^>]", ""))
 
 
+def _answers(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
+    """``c``, ``t`` and ``reply_to`` of the messages that answer another one."""
+    lines = (messages.where(F.col(turn).isNotNull())
+             .select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.explode(F.split(text, "\n")).alias("line"))
+             .withColumn("level", quote_level("line")).where("level < 2")
+             .withColumn("said", F.trim(F.lower(F.regexp_replace(
+                 F.regexp_replace("line", MARKS, ""), r"\s+", " "))))
+             .where("said != ''"))
+    own = F.max(F.when(F.col("level") == 0, F.col("t")))
+    uses = (lines.groupBy("c", F.xxhash64("said").alias("passage"), "t")
+            .agg(own.alias("own"), F.max("level").alias("quoted"))
+            .withColumn("stretch", F.floor(F.col("t") / STRETCH)))
+    # Each stretch starts with the last own use of the line before it.
+    before = Window.partitionBy("c", "passage").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (uses.groupBy("c", "passage", "stretch").agg(F.max("own").alias("own"))
+               .withColumn("own", F.max("own").over(before)).where("own is not null")
+               .select("c", "passage", F.col("own").alias("t"), "own", F.lit(0).alias("quoted"), "stretch"))
+    earlier = (Window.partitionBy("c", "passage", "stretch").orderBy("t")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    votes = (uses.union(carried).withColumn("source", F.max("own").over(earlier))
+             .where("quoted = 1 and source is not null").groupBy("c", "t", "source").count())
+    return votes.groupBy("c", "t").agg(F.max(F.struct("count", "source"))["source"].alias("reply_to"))
+
+
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                 text: str = "text") -> DataFrame:
     """One row per message: its own text, ``quote_levels``, ``reply_to`` and ``reply_order``.
@@ -31,22 +62,12 @@ def link_quotes(messages: DataFrame, conversation: str = "conv_id", turn: str =
     Sorting a conversation by ``reply_order`` puts every answer after the
     message that it answers.
     """
-    lines = (messages.select(F.col(conversation).alias("c"), F.col(turn).alias("t"),
-                             F.explode(F.split(text, "\n")).alias("line")).distinct()
-             .withColumn("level", quote_level("line"))
-             .withColumn("said", F.trim(F.lower(F.regexp_replace(
-                 F.regexp_replace("line", MARKS, ""), r"\s+", " "))))
-             .where("said != ''").withColumn("passage", F.xxhash64("said")))
-    earlier = (Window.partitionBy("c", "passage").orderBy("t")
-               .rangeBetween(Window.unboundedPreceding, -1))
-    source = F.max(F.when(F.col("level") == 0, F.col("t"))).over(earlier)
-    votes = (lines.withColumn("source", source).where("level = 1 and source is not null")
-             .groupBy("c", "t", "source").count())
-    answers = votes.groupBy("c", "t").agg(F.max(F.struct("count", "source"))["source"].alias("reply_to"))
+    c, t, reply = (free_name(messages.columns, n) for n in ("c", "t", "reply"))
+    answers = _answers(messages, conversation, turn, text).toDF(c, t, reply)
     split = F.split(text, "\n")
     own = F.array_join(F.filter(split, lambda x: quote_level(x) == 0), "\n")
     levels = F.coalesce(F.array_max(F.transform(split, quote_level)), F.lit(0))
-    others = [c for c in messages.columns if c not in (text, "quote_levels", "reply_to", "reply_order")]
-    return (messages.join(answers, F.col(conversation).eqNullSafe(F.col("c")) & (F.col(turn) == F.col("t")), "left")
-            .select(*others, own.alias(text), levels.alias("quote_levels"), "reply_to",
-                    F.struct(F.coalesce("reply_to", turn).alias("thread"), F.col(turn).alias("turn")).alias("reply_order")))
+    others = [x for x in messages.columns if x not in (text, "quote_levels", "reply_to", "reply_order")]
+    return (messages.join(answers, F.col(conversation).eqNullSafe(F.col(c)) & (F.col(turn) == F.col(t)), "left")
+            .select(*others, own.alias(text), levels.alias("quote_levels"), F.col(reply).alias("reply_to"),
+                    F.struct(F.coalesce(reply, turn).alias("thread"), F.col(turn).alias("turn")).alias("reply_order")))
