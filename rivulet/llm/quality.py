@@ -202,7 +202,7 @@ def proves(rejected: int, total: int, rate: float, doubt: float) -> bool:
 
 def judge(measured: DataFrame, scores: list, cutoffs: DataFrame, stratum: str = "lang",
           ) -> DataFrame:
-    """``measured`` with ``base_failed`` and ``kept`` added.
+    """``measured`` with ``base_failed`` and ``kept`` added last (underscored if taken).
 
     The cutoffs, one row for each stratum, are broadcast up to
     ``BROADCAST_STRATA`` of them; beyond that the join shuffles, and Spark
@@ -210,13 +210,15 @@ def judge(measured: DataFrame, scores: list, cutoffs: DataFrame, stratum: str =
     """
     measures = measured.columns[-1]
     bins = F.array([_bin(F.col(measures)[s]) for s in SHARES])
-    cut = stored(cutoffs.where("_cut is not null"))
+    stratum_name, cut_name = free_name(measured.columns, "_stratum"), free_name(measured.columns, "_cut")
+    cut = stored(cutoffs.where("_cut is not null").select(
+        F.col("_stratum").alias(stratum_name), F.col("_cut").alias(cut_name)))
     if cut.count() <= BROADCAST_STRATA:
         cut = F.broadcast(cut)
-    passed = F.coalesce(_step(_score(bins, scores)) < F.col("_cut"), F.lit(True))
-    return (measured.join(cut, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-            .select(*measured.columns, base_failed(measures).alias("base_failed"),
-                    (~base_failed(measures) & passed).alias("kept")))
+    passed = F.coalesce(_step(_score(bins, scores)) < F.col(cut_name), F.lit(True))
+    return (measured.join(cut, F.col(stratum).eqNullSafe(F.col(stratum_name)), "left")
+            .select(*measured.columns, base_failed(measures).alias(free_name(measured.columns, "base_failed")),
+                    (~base_failed(measures) & passed).alias(free_name(measured.columns, "kept"))))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
@@ -225,7 +227,7 @@ def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang", ke
     scores, cutoffs = learn(stored(measure(documents.select(key, stratum, text), text, keep_text=False)),
                             labels, stratum, key)
     judged = judge(measure(documents, text), scores, cutoffs, stratum)
-    return judged.where("kept").select(documents.columns)
+    return judged.where(F.col(judged.columns[-1])).select(documents.columns)
 
 
 def _bin(share: F.Column) -> F.Column:

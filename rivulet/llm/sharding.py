@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import stored
+from rivulet.llm.storage import free_name, stored
 
 ATOMS = 1 << 17
 
@@ -49,27 +49,30 @@ def cuts(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
 
 
 def assign_shards(rows: DataFrame, shards: int, size: str, group: str) -> DataFrame:
-    """``rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
+    """``rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) added last.
 
+    Both names get underscores if taken.
     ``size`` names a column of positive sizes and ``group`` one of 64-bit group
     hashes.  ``rows`` should be narrow: it is stored once.
     """
     bits = ATOMS.bit_length() - 1
+    shard_name, slot_name = free_name(rows.columns, "shard"), free_name(rows.columns, "slot")
     placed = stored(rows.withColumn("_atom", F.shiftrightunsigned(group, 64 - bits).cast("int"))
                     .withColumn("_part", F.spark_partition_id()))
     sums = placed.groupBy("_atom").agg(F.sum(size).alias("size")).orderBy("_atom").toPandas()
     if not len(sums):
-        return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
+        return rows.withColumns({shard_name: F.lit(0), slot_name: F.lit(0).cast("bigint")})
     sizes = sums["size"].to_numpy(np.int64)
     stops = cuts(np.cumsum(sizes), smallest_capacity(sizes, shards), shards)
     last_atoms = [int(sums["_atom"][s - 1]) for s in stops[:-1]]
     shard = sum((F.when(F.col("_atom") > a, 1).otherwise(0) for a in last_atoms), F.lit(0))
-    placed = placed.withColumn("shard", shard.cast("int"))
+    placed = placed.withColumn("_shard", shard.cast("int"))
     # A slot is the rank inside the row's part of the table, after all earlier parts.
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("shard", "_part").count()
-              .select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    inside = Window.partitionBy("shard", "_part").orderBy("_atom", group)
+    before = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_shard", "_part").count()
+              .select("_shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy("_shard", "_part").orderBy("_atom", group)
     return (placed.withColumn("_rank", F.row_number().over(inside) - 1)
-            .join(starts, ["shard", "_part"])
-            .select(*rows.columns, "shard", (F.col("_start") + F.col("_rank")).alias("slot")))
+            .join(starts, ["_shard", "_part"])
+            .select(*rows.columns, F.col("_shard").alias(shard_name),
+                    (F.col("_start") + F.col("_rank")).alias(slot_name)))
