@@ -127,6 +127,14 @@ def test_groups_equal_all_pairs(texts):
     assert {r.doc_id for r in kept.collect()} == set(group.values()) and "ids" in kept.columns
 
 
+def test_texts_that_share_a_key_are_judged_alone(texts):
+    one, two, three = made_up(31, 40), made_up(32, 40), made_up(33, 40)
+    rows = [(1, one), (5, one + " x"), (5, two), (5, two), (6, two), (None, three), (None, three), (8, three), (9, None)]
+    kept = similarity.keep_one_of_each(texts(rows)).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", one, two, three])
+    assert {r.doc_id for r in kept} == {1, 5, None, 9}
+
+
 def test_no_documents_no_groups(texts):
     assert similarity.near_duplicates(texts([])).collect() == []
 
@@ -211,6 +219,15 @@ def test_main_text_is_the_article(spark):
         i: f"Head & line Number {i} bold text. Second." if i < 40 else "" for i in range(44)} | {43: rows[43].text}
 
 
+def test_any_markup_can_be_read():
+    rng = random.Random(6)
+    parts = ["<", ">", "!", "[", "]", "--", "/", "?", "&", "#", ";", "=", "'", '"', " ", "p", "a", "x1", "<p>", "</p>",
+             "<![x[", "<![if IE]>", "<!DOCTYPE", "<!--", "-->", "<script>", "</script>", "<li>", "<br/>", "<textarea>"]
+    for _ in range(5000):
+        html.read_blocks("".join(rng.choice(parts) for _ in range(rng.randrange(20))))
+    assert [b.text for b in html.read_blocks("a<![x[abc]>b<p>c")] == ["ab", "c"]
+
+
 def test_minimum_cut_equals_trying_all_labels():
     rng = random.Random(4)
     for _ in range(60):
@@ -256,6 +273,26 @@ def test_scores_use_all_counts_and_beat_single_words(texts, monkeypatch, frequen
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
 
 
+# --- all of them --------------------------------------------------------------------
+
+NAMES = ["measures", "base_failed", "kept", "_stratum", "_cut", "n_words", "matches", "ids", "offsets", "decoded", "row",
+         "doc", "set", "size_", "entries", "component_id", "shard", "slot", "count", "hash", "key", "training"]
+
+
+def test_columns_with_names_that_operators_use_stay(spark):
+    rows = spark.createDataFrame([(i, made_up(i, 30), "en") for i in range(12)] + [(12, None, None)],
+                                 "doc_id long, text string, lang string")
+    rows = rows.select("*", *[F.lit(n).alias(n) for n in NAMES])
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, made_up(3, 30))], "item_id long, text string")
+    results = [quality.keep_good(rows, labels), similarity.keep_one_of_each(rows),
+               decontamination.remove_contaminated(rows, items), bpe.encode_texts(rows, RANKS, decode=True),
+               sharding.assign_shards(rows.selectExpr("*", "1L as size", "xxhash64(doc_id) as group"), 3, "size", "group")]
+    for result, n in zip(results, (12, 13, 12, 13, 13)):
+        found = result.collect()
+        assert len(found) == n and all(r[name] == name for r in found for name in NAMES)
+
+
 # --- licences and quotations ------------------------------------------------------
 
 def test_notices_are_named_and_ordinary_text_is_not(texts):
@@ -268,6 +305,16 @@ def test_notices_are_named_and_ordinary_text_is_not(texts):
     assert {r.paragraph: r.family for r in rows if r.family != "unknown"} == notices
 
 
+def test_quotes_reach_back_over_any_number_of_turns(spark):
+    # Made-up messages for the test: every one quotes a line that only some say themselves.
+    said = {0, 7, 1500, 1501, 4000}
+    turns = spark.range(5000).selectExpr("'x' as c", "'y' as reply_to", "id as turn", "cast(null as string) as conv_id",
+                                         f"if(id in {tuple(said)}, '> yes\nYes', '> yes') as text")
+    rows = quotations.link_quotes(turns).collect()
+    assert len(rows) == 5000 and rows[0].c == "x"
+    assert all(r.reply_to == max((s for s in said if s < r.turn), default=None) for r in rows)
+
+
 def test_replies_link_to_what_they_quote(spark):
     # Made-up messages for the test.
     turns = [(1, 0, "Where is it?\nI looked."), (1, 1, "> Where is it?\nAt home."), (1, 2, "Hello all"),
