@@ -28,7 +28,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import words as W
@@ -167,6 +168,8 @@ class BytePairs:
         self.pairs = np.array(sorted(joins), np.int64)
         self.joined = np.array([joins[k] for k in self.pairs.tolist()], np.int64)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        #: What any two bytes join to.
+        self.byte_pairs = self._rank(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
         self.pieces: dict[bytes, bytes] = {}
 
     def learn(self, pieces: list[bytes]) -> None:
@@ -187,10 +190,11 @@ class BytePairs:
     def _merge_short(self, pieces: list[bytes]) -> None:
         """Join the lowest-ranked pair of every piece at once until none is left."""
         none = len(self.lengths)
-        tokens = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        tokens = self.bytes[data]
         owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         ranks = np.full(len(tokens), none)
-        ranks[:-1] = self._rank(tokens[:-1], tokens[1:])
+        ranks[:-1] = self.byte_pairs[data[:-1].astype(np.intp) << 8 | data[1:]]
         while len(tokens):
             ranks[:-1][owner[:-1] != owner[1:]] = none
             ranks[-1] = none
@@ -241,8 +245,8 @@ class BytePairs:
             offer(back[i])
         return [piece[i:e] for i, e in enumerate(end) if e]
 
-    def encode(self, column: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        """Token ids of each text, and the byte of the text where each token starts."""
+    def encode_ids(self, column: pa.Array) -> pa.ListArray:
+        """Token ids of each text."""
         data, offsets = W.text_bytes(column)
         starts = piece_starts(data, offsets) if len(data) else np.empty(0, np.int64)
         stops = np.append(starts[1:], len(data))[:len(starts)]
@@ -256,12 +260,17 @@ class BytePairs:
         merged = [self.pieces[p] for p in pieces]
         sizes = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
         ids = ragged(np.frombuffer(b"".join(merged), np.int32), (np.cumsum(sizes) - sizes)[kind], sizes[kind])
-        ends = np.cumsum(self.lengths[ids])
-        begins = ends - self.lengths[ids]
-        bounds = np.searchsorted(begins, offsets).astype(np.int32)
-        begins -= np.repeat(offsets[:-1], np.diff(bounds))
-        return (pa.ListArray.from_arrays(bounds, ids),
-                pa.ListArray.from_arrays(bounds, begins.astype(np.int32)))
+        ends = np.concatenate([[0], np.cumsum(sizes[kind])])
+        return pa.ListArray.from_arrays(ends[np.searchsorted(starts, offsets)].astype(np.int32), ids)
+
+    def encode(self, column: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """Token ids of each text, and the byte of the text where each token starts."""
+        ids = self.encode_ids(column)
+        bounds = ids.offsets.to_numpy()
+        lengths = self.lengths[ids.values.to_numpy()]
+        begins = np.cumsum(lengths) - lengths
+        begins -= np.repeat(W.text_bytes(column)[1][:-1], np.diff(bounds))
+        return ids, pa.ListArray.from_arrays(bounds, begins.astype(np.int32))
 
     def decode(self, ids: pa.ListArray, begins: pa.ListArray) -> pa.Array:
         """The bytes of each text, from what :meth:`encode` returned."""
@@ -283,7 +292,13 @@ class BytePairs:
 _loaded: dict[int, BytePairs] = {}
 
 
-def _vocabulary(lines: bytes) -> BytePairs:
+def send_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """The lines of a rank file on the driver, for :func:`load_vocabulary` in the workers."""
+    with open(os.path.expanduser(path), "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def load_vocabulary(lines: bytes) -> BytePairs:
     """The vocabulary, made once in each Python worker so that its cache lasts."""
     key = hash(lines)
     if key not in _loaded:
@@ -300,14 +315,13 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", keep
     the workers.  ``decode=True`` adds ``decoded``, the bytes that the ids
     decode to.  The new names get underscores if taken.
     """
-    with open(os.path.expanduser(vocabulary), "rb") as file:
-        sent = documents.sparkSession.sparkContext.broadcast(file.read())
+    sent = send_vocabulary(documents.sparkSession, vocabulary)
     kept = [c for c in documents.columns if keep_text or c != text]
     new = {"ids": "array<int>", "offsets": "array<int>"} | ({"decoded": "binary"} if decode else {})
     names = {free_name(documents.columns, n): kind for n, kind in new.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _vocabulary(sent.value)
+        pairs = load_vocabulary(sent.value)
         for batch in W.blocks(batches, text):
             columns = [*pairs.encode(batch.column(text))]
             if decode:

@@ -3,9 +3,12 @@
 Texts are encoded, and those longer than a row are split into parts that keep
 every token.  Parts are placed largest first, each in the row with the least
 room that still holds it (best fit decreasing); a segment tree over the
-possible amounts of room finds that row.  Each task packs a few megabytes of
-text at a time, so memory is bounded and only the last rows of such a batch
-have much room left.
+possible amounts of room finds that row.  Each task packs about
+``BATCH_TOKENS`` at a time, so memory is bounded and only the last rows of such
+a batch have much room left.
+
+Rows of ids and positions are binary, as training code maps them:
+``np.frombuffer(row.ids, np.int32)``.
 
 Every packed row names the part that each of its segments holds, so the texts
 can be put together again.
@@ -22,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rivulet.llm.bpe import encode_texts
+from rivulet.llm import words as W
+from rivulet.llm.bpe import load_vocabulary, send_vocabulary
 
 ROW_TOKENS = 2048
-BATCH_BYTES = 8 << 20
+BATCH_TOKENS = 2 << 20
 
 
 class Room:
@@ -80,50 +84,59 @@ def pack(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
          length: int = ROW_TOKENS, padding: int = 50256) -> DataFrame:
     """Packed rows: ``ids`` (``length`` of them), ``ends``, ``positions``, ``docs``, ``first_tokens``.
 
-    ``ends`` has 0 and the cumulative segment lengths; ``positions`` start again
-    at 0 with every segment; ``docs`` and ``first_tokens`` tell which text each
-    segment is from and at which of its tokens it starts.
+    ``ids`` and ``positions`` are little-endian 32-bit numbers.  ``ends`` has 0
+    and the cumulative segment lengths; ``positions`` start again at 0 with
+    every segment; ``docs`` and ``first_tokens`` tell which text each segment is
+    from and at which of its tokens it starts.
     """
-    encoded = encode_texts(documents.select(key, text), vocabulary, text, keep_text=False)
-    ids_name = encoded.columns[-2]
+    sent = send_vocabulary(documents.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(ids_name)
-            bounds = ids.offsets.to_numpy()
-            tokens = ids.values.to_numpy()
-            most = BATCH_BYTES // 4
-            start = 0
-            while start < len(ids):
-                stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
-                yield _packed(batch.column(key), tokens, bounds, range(start, stop))
-                start = stop
-
-    def _packed(keys: pa.Array, tokens: np.ndarray, bounds: np.ndarray, texts: range) -> pa.RecordBatch:
-        parts = [(i, first, min(length, bounds[i + 1] - first)) for i in texts
-                 for first in range(bounds[i], max(bounds[i + 1], bounds[i] + 1), length)]
-        rows = best_fit([int(size) for _, _, size in parts], length)
-        matrix = np.full((len(rows), length), padding, np.int32)
-        places = np.zeros((len(rows), length), np.int32)
-        ends, docs, firsts = [], [], []
-        for row, members in enumerate(rows):
-            end = 0
-            ends.append([0])
-            for i, first, size in (parts[m] for m in members):
-                matrix[row, end:end + size] = tokens[first:first + size]
-                places[row, end:end + size] = np.arange(size)
-                end += int(size)
-                ends[-1].append(end)
-            docs.append([parts[m][0] for m in members])
-            firsts.append([int(parts[m][1] - bounds[parts[m][0]]) for m in members])
-        lines = np.arange(len(rows) + 1, dtype=np.int32) * length
-        members = pa.array(docs, pa.list_(pa.int32()))
-        return pa.RecordBatch.from_arrays([
-            pa.ListArray.from_arrays(lines, matrix.ravel()), pa.array(ends, pa.list_(pa.int32())),
-            pa.ListArray.from_arrays(lines, places.ravel()),
-            pa.ListArray.from_arrays(members.offsets, keys.take(members.values)),
-            pa.array(firsts, pa.list_(pa.int32()))], ["ids", "ends", "positions", "docs", "first_tokens"])
+        pairs = load_vocabulary(sent.value)
+        keys, ids, held = [], [], 0
+        for batch in W.blocks(batches, text):
+            keys.append(batch.column(key))
+            ids.append(pairs.encode_ids(batch.column(text)))
+            held += len(ids[-1].values)
+            if held >= BATCH_TOKENS:
+                yield _packed(pa.concat_arrays(keys), pa.concat_arrays(ids), length, padding)
+                keys, ids, held = [], [], 0
+        if keys:
+            yield _packed(pa.concat_arrays(keys), pa.concat_arrays(ids), length, padding)
 
     kind = documents.schema[key].dataType.simpleString()
-    return encoded.mapInArrow(run, "ids array<int>, ends array<int>, positions array<int>, "
-                                   f"docs array<{kind}>, first_tokens array<int>")
+    return documents.select(key, text).mapInArrow(
+        run, f"ids binary, ends array<int>, positions binary, docs array<{kind}>, first_tokens array<int>")
+
+
+def _packed(keys: pa.Array, ids: pa.ListArray, length: int, padding: int) -> pa.RecordBatch:
+    """The packed rows of a batch of encoded texts."""
+    bounds, tokens = ids.offsets.to_numpy().tolist(), ids.values.to_numpy()
+    parts = [(i, first, min(length, stop - first)) for i, (start, stop) in enumerate(zip(bounds, bounds[1:]))
+             for first in range(start, max(stop, start + 1), length)]
+    rows = best_fit([size for _, _, size in parts], length)
+    matrix = np.full((len(rows), length), padding, "<i4")
+    places = np.zeros((len(rows), length), "<i4")
+    count = np.arange(length)
+    ends, docs, firsts = [], [], []
+    for row, members in enumerate(rows):
+        end = 0
+        ends.append([0])
+        for i, first, size in (parts[m] for m in members):
+            matrix[row, end:end + size] = tokens[first:first + size]
+            places[row, end:end + size] = count[:size]
+            end += size
+            ends[-1].append(end)
+        docs.append([parts[m][0] for m in members])
+        firsts.append([parts[m][1] - bounds[parts[m][0]] for m in members])
+    members = pa.array(docs, pa.list_(pa.int32()))
+    return pa.RecordBatch.from_arrays([
+        _binary(matrix), pa.array(ends, pa.list_(pa.int32())), _binary(places),
+        pa.ListArray.from_arrays(members.offsets, keys.take(members.values)),
+        pa.array(firsts, pa.list_(pa.int32()))], ["ids", "ends", "positions", "docs", "first_tokens"])
+
+
+def _binary(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row."""
+    ends = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(ends), pa.py_buffer(matrix)])

@@ -168,10 +168,11 @@ def test_packed_rows_hold_every_token(texts):
     found = {i: [] for i in whole}
     rows = packing.pack(texts(documents), RANKS, length=128).collect()
     for row in rows:
-        assert len(row.ids) == len(row.positions) == 128
+        ids, positions = (np.frombuffer(b, np.int32).tolist() for b in (row.ids, row.positions))
+        assert len(ids) == len(positions) == 128
         for doc, first, a, b in zip(row.docs, row.first_tokens, row.ends, row.ends[1:]):
-            assert row.positions[a:b] == list(range(b - a))
-            found[doc].append((first, row.ids[a:b]))
+            assert positions[a:b] == list(range(b - a))
+            found[doc].append((first, ids[a:b]))
     assert {i: sum((ids for _, ids in sorted(parts)), []) for i, parts in found.items()} == whole
     assert len(rows) <= 1.05 * sum(map(len, whole.values())) / 128 + 2
 
