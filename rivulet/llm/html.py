@@ -33,6 +33,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset("head script style noscript template title svg select textarea button iframe".split())
+#: What a head can hold; anything else ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements, classes and ids of what surrounds an article.
 SIDE = frozenset("nav footer header aside form menu dialog ad ads advert advertisement banner sidebar comments "
                  "comment cookie notice promo sponsor share social related breadcrumb".split())
@@ -79,7 +81,13 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, around[1], around[2], min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        while any(e[0] == "head" for e in self.open):
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.flush() if tag != "br" else self.text.append(" ")
         if tag in VOID:
@@ -107,6 +115,8 @@ class _Reader(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip(" \t\n\r\f"):
+            self.end_head()
         if not self.skipping:
             self.text.append(data)
             self.linked += len(data) if self.links else 0

@@ -220,6 +220,13 @@ def test_main_text_is_the_article(spark):
         i: f"Head & line Number {i} bold text. Second." if i < 40 else "" for i in range(44)} | {43: rows[43].text}
 
 
+def test_a_head_left_open_ends_where_the_page_begins():
+    start = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>No</noscript>"
+    for page in ("<body><p>Text", "<p>Text", "<div>Text</div>", "Text", "<img src=y>Text", "<noscript><body>Text"):
+        assert [b.text for b in html.read_blocks(start + page)] == ["Text"]
+    assert html.read_blocks(start + "<template><p>Text</p></template></head>") == []
+
+
 def test_any_markup_can_be_read():
     rng = random.Random(6)
     parts = ["<", ">", "!", "[", "]", "--", "/", "?", "&", "#", ";", "=", "'", '"', " ", "p", "a", "x1", "<p>", "</p>",
