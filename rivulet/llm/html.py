@@ -8,8 +8,9 @@ labels all blocks of the page at once.
 
 The classifier is a naive Bayes model of a block's ancestors, class names,
 length and share of linked text.  It is fitted on at most ``SAMPLE_PAGES``
-pages, where blocks in ``article`` or ``main`` count as content, except those
-in an element that ``SIDE`` names.
+pages that have an ``article`` or ``main``; blocks in it count as content, except
+those in an element that ``SIDE`` names.  Other pages do not say where their
+content is, so nothing is learned from them.
 
 Defined results: null or empty pages, and pages without content, give an empty
 text; broken markup is read as a browser would read it, as far as it goes.
@@ -35,6 +36,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SKIPPED = frozenset("head script style noscript template title svg select textarea button iframe".split())
 #: What a head can hold; anything else ends a head that was left open.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements that hold articles as well as what surrounds them.
+NEUTRAL = frozenset("html body div section".split())
 #: Elements, classes and ids of what surrounds an article.
 SIDE = frozenset("nav footer header aside form menu dialog ad ads advert advertisement banner sidebar comments "
                  "comment cookie notice promo sponsor share social related breadcrumb".split())
@@ -131,20 +134,24 @@ def read_blocks(html: str | None) -> list[Block]:
 
 
 def _features(block: Block) -> set[str]:
-    return set(block.names) | {f"length {min(8, len(block.text).bit_length())}", f"linked {round(3 * block.linked)}"}
+    return set(block.names - NEUTRAL) | {f"length {min(8, len(block.text).bit_length())}", f"linked {round(3 * block.linked)}"}
 
 
 def fit(pages: list[str]) -> dict[str, float]:
-    """Log odds of content for each feature, from pages that mark their article."""
+    """Log odds of content for each feature, from those pages that mark their article."""
     seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for html in pages:
-        for block in read_blocks(html):
+        blocks = read_blocks(html)
+        if not any(b.names & MAIN for b in blocks):
+            continue
+        for block in blocks:
             seen[bool(block.names & MAIN) and not block.names & SIDE].update(_features(block) | {""})
     content, other = seen[True], seen[False]
     odds = {f: math.log((content[f] + 0.5) / (content[""] + 1) * (other[""] + 1) / (other[f] + 0.5))
             for f in content | other}
     # What is known of markup holds also where the sample lacks it.
-    return {s: -4.0 for s in SIDE} | {m: 4.0 for m in MAIN} | odds
+    known = {"linked 0": 1.0, "linked 1": 0.5, "linked 2": -1.0, "linked 3": -2.0}
+    return known | {s: -4.0 for s in SIDE} | {m: 4.0 for m in MAIN} | odds
 
 
 def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -222,9 +229,9 @@ def main_text(html: str | None, odds: dict[str, float]) -> str:
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """``pages`` with the column ``html`` replaced by ``text``, the main text."""
     # Choosing by hash leaves tasks nothing to send but the sample itself.
-    filled = pages.where(F.col(html).isNotNull())
-    steps = max(1, filled.count() // SAMPLE_PAGES)
-    sample = (filled.where(F.pmod(F.xxhash64(html), F.lit(steps)) == 0).select(html)
+    marked = pages.where(F.col(html).rlike(r"(?i)<(article|main)\b"))
+    steps = max(1, marked.count() // SAMPLE_PAGES)
+    sample = (marked.where(F.pmod(F.xxhash64(html), F.lit(steps)) == 0).select(html)
               .limit(SAMPLE_PAGES).collect())
     odds = fit([row[0] for row in sample])
     kept = [c for c in pages.columns if c not in (html, "text")]

@@ -227,6 +227,18 @@ def test_a_head_left_open_ends_where_the_page_begins():
     assert html.read_blocks(start + "<template><p>Text</p></template></head>") == []
 
 
+@pytest.mark.parametrize("marked", [0, 10])
+def test_articles_in_plain_divs_are_found(spark, marked):
+    plain = [PAGE.replace("<article>", "<div class=story>").replace("</article>", "</div>").replace("First", f"Number {i}")
+             for i in range(40)]
+    bare = "<body><nav><a href=/>Home</a></nav><div>Only a few words in a div.</div><footer>Us</footer>"
+    pages = [*plain, bare, *[PAGE] * marked]
+    rows = html.extract(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    found = {r.page_id: r.text for r in rows}
+    assert all(found[i] == f"Head & line Number {i} bold text. Second." for i in range(40))
+    assert found[40] == "Only a few words in a div."
+
+
 def test_any_markup_can_be_read():
     rng = random.Random(6)
     parts = ["<", ">", "!", "[", "]", "--", "/", "?", "&", "#", ";", "=", "'", '"', " ", "p", "a", "x1", "<p>", "</p>",
