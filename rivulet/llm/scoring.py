@@ -34,14 +34,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm import words as W
-from rivulet.llm.storage import stored
+from rivulet.llm.storage import shuffles_removed, stored
 
 CONTEXTS = 1 << 17
 CLASSES = 1 << 16
 BUCKETS = 24
 TOKENS_PER_TASK = 1_000_000
-#: The weights are learned on the tokens of one in so many tasks, which hold all texts' tokens of their word pairs.
-WEIGHT_SHARE = 8
 END = np.uint64(0x5851F42D4C957F2D)
 _TEXTS = 1 << 13  # most texts in a block
 _TOKEN_BYTES = 7  # a packed token: whether it trains, its text, the context before it, its number
@@ -121,8 +119,8 @@ class Model:
             self.weights[b] /= self.weights[b].sum()
 
 
-def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame:
-    """Packed tokens by task.
+def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataFrame:
+    """Packed tokens by task, only those of training texts for ``learning``.
 
     The key is read only so that Spark cuts the rows into the same batches here
     as where the texts get their names back.
@@ -137,8 +135,8 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, share: int) -> DataFrame
             # Every text ends with an end token, so the token before a text's first is one too.
             before = np.roll(model.context(tokens, number), 1)
             task = (W.mix(np.where(number > 0, W.mix(tokens) + before.astype(np.uint64), tokens))
-                    % np.uint64(tasks * share)).astype(np.int64)
-            wanted = np.flatnonzero(task < tasks)
+                    % np.uint64(tasks)).astype(np.int64)
+            wanted = np.flatnonzero(training[text]) if learning else np.arange(len(text))
             order = wanted[np.argsort(task[wanted], kind="stable")]
             task = task[order]
             number, text = number[order], text[order]
@@ -217,16 +215,16 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     sent = context.broadcast(model)
     tasks = int(2 * total // TOKENS_PER_TASK) + 1
 
-    def sample(group: pa.Table) -> pa.Table:
+    def kinds_of(group: pa.Table) -> pa.Table:
         model = sent.value
         _, training, seen, before, alone = _estimates(group, model)
         shares = model.shares(seen, before, alone, 1)[training]
         kinds, n = np.unique(_kind(before[training], shares), return_counts=True)
         return pa.table({"kind": kinds, "n": n})
 
-    few = -(-tasks // WEIGHT_SHARE)
-    spread = (_pack(texts, key, sent, few, WEIGHT_SHARE).groupBy("task")
-              .applyInArrow(sample, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
+    with shuffles_removed(texts.sparkSession):
+        spread = (_pack(texts, key, sent, tasks, True).groupBy("task")
+                  .applyInArrow(kinds_of, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
     model.learn(spread[["kind", "n"]].to_numpy(np.int64))
     ready = context.broadcast(model)
 
@@ -262,7 +260,7 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
                 pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes)))],
                 [key, "training", "n_tokens", "block", "place"])
 
-    sums = (_pack(texts, key, ready, tasks, 1).groupBy("task")
+    sums = (_pack(texts, key, ready, tasks, False).groupBy("task")
             .applyInArrow(add_up, "block long, place array<smallint>, base array<double>, score array<float>, "
                                   "known array<int>")
             .groupBy("block")

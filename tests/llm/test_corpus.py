@@ -293,6 +293,14 @@ def test_scores_use_all_counts_and_beat_single_words(texts, monkeypatch, frequen
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
 
 
+def test_mixture_weights_are_learned_from_every_training_token(texts, monkeypatch):
+    learned = []
+    monkeypatch.setattr(scoring.Model, "learn", lambda self, groups: learned.append(groups[:, 1].sum()))
+    rows = texts([(i, made_up(i, 50)) for i in range(20)]).withColumn("training", F.col("doc_id") < 15)
+    scoring.score(rows)
+    assert learned == [15 * 51]
+
+
 # --- all of them --------------------------------------------------------------------
 
 NAMES = ["measures", "base_failed", "kept", "_stratum", "_cut", "n_words", "matches", "ids", "offsets", "decoded", "row",
