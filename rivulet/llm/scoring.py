@@ -6,13 +6,14 @@ often the word before was seen, in buckets of powers of two.  They are learned
 by expectation maximisation on held-out counts: each training token in turn is
 taken out of the counts that predict it.
 
-Counts cover all training tokens.  The most frequent words, at most
-``CONTEXTS`` of them, are sent to the workers with their counts, and each is a
-context of its own.  Rarer words are contexts too, but those with the same hash
-modulo ``CLASSES`` count as one.  A text starts after an end token.
-Tokens travel packed, a few megabytes at a time: those of a rare word to one task,
-those of a frequent word spread over many by the word before, so no word is
-too frequent.  Each task sends back sums for the texts of each block.
+Counts cover all training tokens, and every word is a context of its own.  The
+most frequent words, at most ``CONTEXTS`` of them, are sent to the workers with
+their counts.  A text starts after an end token.
+Tokens travel packed, a few megabytes at a time.  If a token or the word before
+it is rare, it goes to the task of that rare word, which so meets all that follows
+the word and can count it; other tokens are spread by word pair, so no word is
+too frequent.  Where both words are rare, their counts are joined to the token.
+Each task sends back sums for the texts of each block.
 
 Words are compared in lower case (A-Z) by 64-bit hashes, and every text ends
 with an end token.
@@ -37,12 +38,11 @@ from rivulet.llm import words as W
 from rivulet.llm.storage import shuffles_removed, stored
 
 CONTEXTS = 1 << 17
-CLASSES = 1 << 16
 BUCKETS = 24
 TOKENS_PER_TASK = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 _TEXTS = 1 << 13  # most texts in a block
-_TOKEN_BYTES = 7  # a packed token: whether it trains, its text, the context before it, its number
+_TOKEN_BYTES = 7  # a packed token: whether it trains, its text, the numbers of the word before and of its own
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,16 +72,11 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Counts of frequent words and of contexts, totals, and the mixture weights by context bucket.
+    """Frequent words and their counts by number, totals, and the mixture weights by context bucket."""
 
-    ``contexts`` counts the classes of rare words first, then every frequent word.
-    """
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray, total: int,
-                 distinct: int) -> None:
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
         order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
-        self.contexts = np.concatenate([classes, self.counts])
+        self.hashes, self.counts = hashes[order], np.concatenate([[0], counts[order]])
         self.total, self.distinct = total, distinct
         self.weights = np.full((BUCKETS, 3), [0.4, 0.5, 0.1])
 
@@ -92,11 +87,6 @@ class Model:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, at + 1, 0)
 
-    def context(self, words: np.ndarray, number: np.ndarray) -> np.ndarray:
-        """The place in ``contexts`` of the context that each word is."""
-        rare = (words % np.uint64(CLASSES)).astype(np.int64)
-        return np.where(number > 0, number + CLASSES - 1, rare)
-
     def shares(self, seen: np.ndarray, before: np.ndarray, alone: np.ndarray, out: int) -> np.ndarray:
         """The three estimates for tokens, with ``out`` occurrences taken from the counts."""
         estimates = np.empty((len(seen), 3))
@@ -133,8 +123,10 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataF
             training = np.asarray(part.column("training"))
             number = model.number(tokens)
             # Every text ends with an end token, so the token before a text's first is one too.
-            before = np.roll(model.context(tokens, number), 1)
-            task = (W.mix(np.where(number > 0, W.mix(tokens) + before.astype(np.uint64), tokens))
+            before = np.roll(number, 1)
+            rare = np.where(before > 0, tokens, np.roll(tokens, 1))
+            alone = (number == 0) | (before == 0)
+            task = (W.mix(np.where(alone, rare, W.mix(tokens) + before.astype(np.uint64)))
                     % np.uint64(tasks)).astype(np.int64)
             wanted = np.flatnonzero(training[text]) if learning else np.arange(len(text))
             order = wanted[np.argsort(task[wanted], kind="stable")]
@@ -145,8 +137,8 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataF
             first = np.flatnonzero(np.diff(task, prepend=-1))
             ends = [*first[1:], len(task)]
             # Only rare words travel as hashes; frequent ones are known by their number.
-            words = tokens[order][number == 0]
-            cuts = np.searchsorted(np.flatnonzero(number == 0), [*first, len(task)])
+            words = rare[order][alone[order]]
+            cuts = np.searchsorted(np.flatnonzero(alone[order]), [*first, len(task)])
             yield pa.RecordBatch.from_arrays([
                 pa.array(task[first]), pa.array(np.full(len(first), partition << 32 | count)),
                 pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
@@ -157,24 +149,55 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataF
 
 
 def _estimates(group: pa.Table, model: Model) -> tuple:
-    """Counts behind every token of a task: of its pair, of the word before, of the word."""
+    """Counts behind every token of a task: of its pair, of the word before, of the word.
+
+    The last value tells which tokens have a frequent word in their pair; the
+    others are here only to be counted.
+    """
     packed = np.frombuffer(b"".join(group["rest"].to_pylist()), np.uint8).reshape(-1, _TOKEN_BYTES)
     wide = np.zeros((len(packed), 8), np.uint8)
     wide[:, :_TOKEN_BYTES] = packed
     rest = wide.view("<i8").ravel()
     training, before, number = (rest & 1).astype(bool), rest >> 14 & (1 << 18) - 1, rest >> 32
-    rare = np.flatnonzero(number == 0)
-    words = number.astype(np.uint64)
+    rare = np.flatnonzero((number == 0) | (before == 0))
+    words = np.zeros(len(rest), np.uint64)
     words[rare] = np.frombuffer(b"".join(group["words"].to_pylist()), np.uint64)
 
     def count(keys: np.ndarray, counted: np.ndarray) -> np.ndarray:
         _, kind = np.unique(keys, return_inverse=True)
         return np.bincount(kind, counted, minlength=1)[kind]
 
-    seen = count(W.mix(words) + before.astype(np.uint64), training)
-    alone = np.concatenate([[0], model.counts])[number].astype(float)
-    alone[rare] = count(words[rare], training[rare])
-    return rest, training, seen, model.contexts[before], alone
+    seen = count(W.mix(words + (before << 32 | number).astype(np.uint64)), training)
+    after, alone = model.counts[before].astype(float), model.counts[number].astype(float)
+    # A word is followed by one token each time it occurs.
+    uses = count(words[rare], (training & (before == 0))[rare])
+    after[rare] = np.where(before[rare] == 0, uses, after[rare])
+    alone[rare] = np.where(number[rare] == 0, uses, alone[rare])
+    return rest, training, seen, after, alone, (number > 0) | (before > 0)
+
+
+def _rare_pairs(texts: DataFrame, key: str, sent, counts: DataFrame) -> DataFrame:
+    """Tokens that are rare and follow a rare word, with the counts behind them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        partition = TaskContext.get().partitionId()
+        for count, part in enumerate(_parts(batches, "text")):
+            tokens, text, _ = _tokens(part.column("text"))
+            rare = model.number(tokens) == 0
+            at = np.flatnonzero(rare & np.roll(rare, 1))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(at), partition << 32 | count)), pa.array(text[at].astype(np.int16)),
+                pa.array(np.asarray(part.column("training"))[text[at]]),
+                pa.array(tokens[at - 1].view(np.int64)), pa.array(tokens[at].view(np.int64)),
+            ], ["block", "place", "training", "before", "word"])
+
+    pairs = texts.select(key, "text", "training").mapInArrow(
+        run, "block long, place smallint, training boolean, before long, word long")
+    return (pairs.join(counts.select("word", F.col("n").alias("alone")), "word", "left")
+            .join(counts.select(F.col("word").alias("before"), F.col("n").alias("after")), "before", "left")
+            .select("block", "place", "training",
+                    F.sum(F.col("training").cast("int")).over(Window.partitionBy("before", "word")).alias("seen"),
+                    F.coalesce("after", F.lit(0)).alias("after"), F.coalesce("alone", F.lit(0)).alias("alone")))
 
 
 def _bucket(before: np.ndarray) -> np.ndarray:
@@ -206,41 +229,58 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
              .select("n", F.sum("words").over(more).alias("words")).where(F.col("words") <= CONTEXTS)
              .agg(F.min("n")).first()[0])
     top = counts.where(F.col("n") >= F.lit(least)).toPandas()  # at most CONTEXTS rows
-    rare = counts.where(~F.coalesce(F.col("n") >= F.lit(least), F.lit(False)))
-    sums = rare.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("n")).toPandas()
-    classes = np.zeros(CLASSES, np.int64)
-    classes[sums["class"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
-    model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), classes,
-                  total, distinct)
+    model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct)
     sent = context.broadcast(model)
     tasks = int(2 * total // TOKENS_PER_TASK) + 1
 
-    def kinds_of(group: pa.Table) -> pa.Table:
-        model = sent.value
-        _, training, seen, before, alone = _estimates(group, model)
-        shares = model.shares(seen, before, alone, 1)[training]
-        kinds, n = np.unique(_kind(before[training], shares), return_counts=True)
-        return pa.table({"kind": kinds, "n": n})
+    def kinds_of(counted: np.ndarray, seen: np.ndarray, before: np.ndarray, alone: np.ndarray) -> dict:
+        shares = sent.value.shares(seen, before, alone, 1)[counted]
+        kinds, n = np.unique(_kind(before[counted], shares), return_counts=True)
+        return {"kind": kinds, "n": n}
+
+    def kinds_of_task(group: pa.Table) -> pa.Table:
+        _, training, seen, before, alone, here = _estimates(group, sent.value)
+        return pa.table(kinds_of(training & here, seen, before, alone))
+
+    def columns_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [batch.column(c).to_numpy(zero_copy_only=False) for c in ("training", "seen", "after", "alone")]
+
+    def kinds_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(kinds_of(*columns_of(batch)))
 
     with shuffles_removed(texts.sparkSession):
+        pairs = stored(_rare_pairs(texts, key, sent, counts))
         spread = (_pack(texts, key, sent, tasks, True).groupBy("task")
-                  .applyInArrow(kinds_of, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
+                  .applyInArrow(kinds_of_task, "kind long, n long")
+                  .union(pairs.mapInArrow(kinds_of_pairs, "kind long, n long")).groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
     model.learn(spread[["kind", "n"]].to_numpy(np.int64))
     ready = context.broadcast(model)
 
-    def add_up(group: pa.Table) -> pa.Table:
+    def logs(seen: np.ndarray, before: np.ndarray, alone: np.ndarray) -> tuple:
         model = ready.value
-        rest, _, seen, before, alone = _estimates(group, model)
         mixed = (model.shares(seen, before, alone, 0) * model.weights[_bucket(before)]).sum(1)
+        return (("base", np.log10(alone + 0.5), np.float64), ("score", np.log10(mixed), np.float32),
+                ("known", alone > 0, np.int32))
+
+    def add_up_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32)
+            columns = {"place": batch.column("place")} | {
+                name: pa.array(values.astype(kind)) for name, values, kind in logs(*columns_of(batch)[1:])}
+            yield pa.RecordBatch.from_pydict({"block": batch.column("block")} | {
+                n: pa.ListArray.from_arrays(ends, v) for n, v in columns.items()})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        rest, _, seen, before, alone, here = _estimates(group, ready.value)
         # Tokens are in order of block and text, so those of one text lie together.
         sizes = pc.binary_length(group["rest"]).to_numpy() // _TOKEN_BYTES
         place = np.repeat(np.arange(len(sizes)) * _TEXTS, sizes) + (rest >> 1 & (_TEXTS - 1))
         first = np.flatnonzero(np.diff(place, prepend=-1))
         bounds = np.searchsorted(place[first], np.arange(len(sizes) + 1) * _TEXTS).astype(np.int32)
         columns = {"place": (place[first] % _TEXTS).astype(np.int16)}
-        for name, values, kind in (("base", np.log10(alone + 0.5), np.float64), ("score", np.log10(mixed), np.float32),
-                                   ("known", alone > 0, np.int32)):
-            columns[name] = np.add.reduceat(values, first, dtype=np.float64).astype(kind)
+        for name, values, kind in logs(seen, before, alone):
+            columns[name] = np.add.reduceat(values * here, first, dtype=np.float64).astype(kind)
         return pa.table({"block": group["block"]}
                         | {n: pa.ListArray.from_arrays(bounds, v) for n, v in columns.items()})
 
@@ -260,9 +300,9 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
                 pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes)))],
                 [key, "training", "n_tokens", "block", "place"])
 
-    sums = (_pack(texts, key, ready, tasks, False).groupBy("task")
-            .applyInArrow(add_up, "block long, place array<smallint>, base array<double>, score array<float>, "
-                                  "known array<int>")
+    lists = "block long, place array<smallint>, base array<double>, score array<float>, known array<int>"
+    sums = (_pack(texts, key, ready, tasks, False).groupBy("task").applyInArrow(add_up, lists)
+            .union(pairs.mapInArrow(add_up_pairs, lists))
             .groupBy("block")
             .applyInArrow(by_text, "block long, place long, base double, score double, known double"))
     kind = texts.schema[key].dataType.simpleString()

@@ -293,6 +293,18 @@ def test_scores_use_all_counts_and_beat_single_words(texts, monkeypatch, frequen
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
 
 
+def test_every_word_is_a_context_of_its_own(texts, monkeypatch):
+    documents = [(i, made_up(i, 50)) for i in range(60)] + [(60, "never seen before w1"), (61, None)]
+    scores = []
+    for frequent in (scoring.CONTEXTS, 150, 10, 0):
+        monkeypatch.setattr(scoring, "CONTEXTS", frequent)
+        monkeypatch.setattr(scoring, "TOKENS_PER_TASK", 1000)
+        rows = scoring.score(texts(documents).withColumn("training", F.col("doc_id") < 45)).collect()
+        scores.append([(r.n_known, r.base_score, r.score) for r in sorted(rows, key=lambda r: r.doc_id)])
+    for other in scores[1:]:
+        assert np.array(other) == pytest.approx(np.array(scores[0]), rel=1e-5)
+
+
 def test_mixture_weights_are_learned_from_every_training_token(texts, monkeypatch):
     learned = []
     monkeypatch.setattr(scoring.Model, "learn", lambda self, groups: learned.append(groups[:, 1].sum()))
