@@ -3,8 +3,9 @@
 A line that starts with one or more ``>`` quotes an earlier message, at that
 many levels.  Quoted and own lines are normalised (case, white space) and
 hashed.  Within a conversation, each quoted line belongs to the latest earlier
-message with an equal own line; a message answers the one that most of its
-once-quoted lines belong to.  All of it is done with Spark's own functions.
+message with an equal own line, at whatever level it is quoted.  A message
+answers the one that most lines of its shallowest linked level belong to.  All
+of it is done with Spark's own functions.
 
 A line that is very common in a very long conversation is looked up in stretches
 of ``STRETCH`` turns, so no task has to hold all of its uses.
@@ -32,42 +33,47 @@ def quote_level(line: F.Column) -> F.Column:
 
 
 def _answers(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
-    """``c``, ``t`` and ``reply_to`` of the messages that answer another one."""
+    """``c``, ``t``, ``reply_to`` and ``quotes`` of the messages that quote another one."""
     lines = (messages.where(F.col(turn).isNotNull())
              .select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.explode(F.split(text, "\n")).alias("line"))
-             .withColumn("level", quote_level("line")).where("level < 2")
+             .withColumn("level", quote_level("line"))
              .withColumn("said", F.trim(F.lower(F.regexp_replace(
                  F.regexp_replace("line", MARKS, ""), r"\s+", " "))))
              .where("said != ''"))
-    own = F.max(F.when(F.col("level") == 0, F.col("t")))
-    uses = (lines.groupBy("c", F.xxhash64("said").alias("passage"), "t")
-            .agg(own.alias("own"), F.max("level").alias("quoted"))
-            .withColumn("stretch", F.floor(F.col("t") / STRETCH)))
+    uses = (lines.select("c", F.xxhash64("said").alias("passage"), "t", "level").distinct()
+            .select("*", F.when(F.col("level") == 0, F.col("t")).alias("own"),
+                    F.floor(F.col("t") / STRETCH).alias("stretch")))
     # Each stretch starts with the last own use of the line before it.
     before = Window.partitionBy("c", "passage").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (uses.groupBy("c", "passage", "stretch").agg(F.max("own").alias("own"))
                .withColumn("own", F.max("own").over(before)).where("own is not null")
-               .select("c", "passage", F.col("own").alias("t"), "own", F.lit(0).alias("quoted"), "stretch"))
+               .select("c", "passage", F.col("own").alias("t"), F.lit(0).alias("level"), "own", "stretch"))
     earlier = (Window.partitionBy("c", "passage", "stretch").orderBy("t")
-               .rowsBetween(Window.unboundedPreceding, -1))
+               .rangeBetween(Window.unboundedPreceding, -1))
     votes = (uses.union(carried).withColumn("source", F.max("own").over(earlier))
-             .where("quoted = 1 and source is not null").groupBy("c", "t", "source").count())
-    return votes.groupBy("c", "t").agg(F.max(F.struct("count", "source"))["source"].alias("reply_to"))
+             .where("level > 0 and source is not null").groupBy("c", "t", "level", "source")
+             .agg(F.count("*").alias("lines")))
+    return votes.groupBy("c", "t").agg(
+        F.max(F.struct(-F.col("level"), "lines", "source"))["source"].alias("reply_to"),
+        F.array_sort(F.collect_list(F.struct("level", "source", "lines"))).alias("quotes"))
 
 
 def link_quotes(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                 text: str = "text") -> DataFrame:
-    """One row per message: its own text, ``quote_levels``, ``reply_to`` and ``reply_order``.
+    """One row per message: its own text, ``quote_levels``, ``reply_to``, ``reply_order`` and ``quotes``.
 
+    ``quotes`` has the level, the source's turn and the number of distinct lines
+    for every message quoted at every level; it is null if there is none.
     Sorting a conversation by ``reply_order`` puts every answer after the
     message that it answers.
     """
-    c, t, reply = (free_name(messages.columns, n) for n in ("c", "t", "reply"))
-    answers = _answers(messages, conversation, turn, text).toDF(c, t, reply)
+    c, t, reply, quotes = (free_name(messages.columns, n) for n in ("c", "t", "reply", "quotes"))
+    answers = _answers(messages, conversation, turn, text).toDF(c, t, reply, quotes)
     split = F.split(text, "\n")
     own = F.array_join(F.filter(split, lambda x: quote_level(x) == 0), "\n")
     levels = F.coalesce(F.array_max(F.transform(split, quote_level)), F.lit(0))
-    others = [x for x in messages.columns if x not in (text, "quote_levels", "reply_to", "reply_order")]
+    others = [x for x in messages.columns if x not in (text, "quote_levels", "reply_to", "reply_order", "quotes")]
     return (messages.join(answers, F.col(conversation).eqNullSafe(F.col(c)) & (F.col(turn) == F.col(t)), "left")
             .select(*others, own.alias(text), levels.alias("quote_levels"), F.col(reply).alias("reply_to"),
-                    F.struct(F.coalesce(reply, turn).alias("thread"), F.col(turn).alias("turn")).alias("reply_order")))
+                    F.struct(F.coalesce(reply, turn).alias("thread"), F.col(turn).alias("turn")).alias("reply_order"),
+                    F.col(quotes).alias("quotes")))

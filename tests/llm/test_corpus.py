@@ -365,3 +365,13 @@ def test_replies_link_to_what_they_quote(spark):
     assert found[1, 1] == ("At home.", 1, 0) and found[1, 3] == ("Thanks!", 2, 1)
     assert found[1, 4] == ("Odd.", 1, None) and found[2, 0] == ("x", 1, None)
     assert found[2, 1] == (None, 0, None) and len(rows) == len(turns)
+
+
+def test_nested_quotes_link_to_their_source(spark):
+    # Made-up messages for the test.
+    turns = [(0, "Where is it?\nI looked."), (1, "> Where is it?\nAt home."), (2, "> > Where is it?\n> > I looked.\n> At home.\nOk"),
+             (3, "> > > I looked.\nSo?"), (4, "> never said\n> > At home.\n> > > I looked.\nHm")]
+    rows = quotations.link_quotes(spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, text string"))
+    found = {r.turn: (r.reply_to, [tuple(q) for q in r.quotes or []]) for r in rows.collect()}
+    assert found == {0: (None, []), 1: (0, [(1, 0, 1)]), 2: (1, [(1, 1, 1), (2, 0, 2)]), 3: (0, [(3, 0, 1)]),
+                     4: (1, [(2, 1, 1), (3, 0, 1)])}
