@@ -22,32 +22,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.licence_texts import NOTICES, ORDINARY
+
 ANCHORS = ["license", "licence", "licensed", "copyright", "reserved", "permission", "warranty",
            "redistribution", "domain", "copyleft"]
-#: Short public notices of each family.
-NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0.",
-               "You may not use this file except in compliance with the Apache License."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT license.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "bsd": ["Licensed under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.",
-            "This program is free software under the terms of the GNU General Public License."],
-    "mpl": ["This file is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "creative commons": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
-                         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "proprietary": ["All rights reserved.", "Copyright. All rights reserved."],
-    "public domain": ["This work is released into the public domain."],
-}
-#: Ordinary sentences with the same words.
-ORDINARY = [
-    "She renewed her driving license last week.", "He reserved a table under the name of his friend.",
-    "They asked for permission to enter.", "The warranty of the car had expired.",
-    "The domain of the function is the real line.", "The redistribution of land took years.",
-    "A copyright case went to court.", "The licence fee was raised again.",
-    "The licensed guide showed us the work.", "All seats are reserved for this version of the play.",
-]
 CONFIRMED_SHARE = 0.5
 _WORD = "[a-z0-9]+"
 
