@@ -6,8 +6,8 @@ ordinary text that uses some of the same words.  A paragraph scoring below the
 calibrated probability for its best family is ``unknown``.  A family is
 confirmed only if enough of the paragraph's words are in that family's notice.
 
-Every n-gram of the model holds one of ``ANCHORS``, so a paragraph without any
-of them has no weight at all and is skipped before scoring.  Training is on
+Paragraphs without any n-gram whose weight speaks for a licence can only be
+ordinary, and are skipped before scoring.  Training is on
 the driver and on fixed text; scoring uses Spark's own functions only.
 
 Defined results: null and empty texts have no notices; a repeated notice
@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.licence_texts import NOTICES, ORDINARY
 
-ANCHORS = ["license", "licence", "licensed", "copyright", "reserved", "permission", "warranty",
-           "redistribution", "domain", "copyleft"]
+#: Weights that speak for a licence by less than this are left out.
+LEAST_LIFT = 0.2
+#: Log odds by which a paragraph is ordinary before any word is read.
+ORDINARY_LEAD = 0.5
 CONFIRMED_SHARE = 0.5
 _WORD = "[a-z0-9]+"
 
 
 def _grams(text: str) -> set[str]:
     words = re.findall(_WORD, text.lower())
-    grams = [" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
-    return {g for g in grams if any(a in g.split() for a in ANCHORS)}
+    return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
 def train(rounds: int = 400, rate: float = 0.5, decay: float = 1e-3) -> tuple[dict, np.ndarray, np.ndarray]:
@@ -47,8 +48,8 @@ def train(rounds: int = 400, rate: float = 0.5, decay: float = 1e-3) -> tuple[di
     for family, notices in enumerate(NOTICES.values(), 1):
         for notice in notices:
             words = notice.split()
-            samples += [(family, notice)] + [(family, " ".join(words[k:])) for k in range(1, len(words) // 2)]
-            samples += [(family, " ".join(words[:-k])) for k in range(1, len(words) // 3)]
+            # Long notices are often broken into lines.
+            samples += [(family, notice)] + [(family, " ".join(words[k:k + 12])) for k in range(0, len(words) - 12, 6)]
     grams = [_grams(text) for _, text in samples]
     vocabulary = {g: i for i, g in enumerate(sorted(set().union(*grams)))}
     x = np.zeros((len(samples), len(vocabulary)))
@@ -58,6 +59,8 @@ def train(rounds: int = 400, rate: float = 0.5, decay: float = 1e-3) -> tuple[di
     used = x.any(1)
     whole = np.array([k == 0 or text in NOTICES[list(NOTICES)[k - 1]] for k, text in samples])
     fitted = used & (whole | (np.arange(len(samples)) % 2 == 0))
+    # Ordinary text counts as much as all notices.
+    importance = np.where(kind == 0, (kind > 0).sum() / (kind == 0).sum(), 1.0)[fitted, None] / 2
     target = np.eye(len(NOTICES) + 1)[kind]
     weights, bias = np.zeros((len(vocabulary), len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1)
 
@@ -66,14 +69,28 @@ def train(rounds: int = 400, rate: float = 0.5, decay: float = 1e-3) -> tuple[di
         return p / p.sum(1, keepdims=True)
 
     for _ in range(rounds):
-        error = odds(fitted) - target[fitted]
+        error = importance * (odds(fitted) - target[fitted])
         weights -= rate * (x[fitted].T @ error / fitted.sum() * 10 + decay * weights)
         bias -= rate * error.mean(0)
+    lift = (weights[:, 1:] - weights[:, :1]).max(1)
+    # Neither do n-grams that several ordinary sentences hold.
+    weak = (lift < LEAST_LIFT) | (x[kind == 0].sum(0) > 2)
+    weights[(lift > 0) & weak] = 0
+    bias[0] = bias.max() + ORDINARY_LEAD
     held = odds(used & ~fitted)
     held_kind = kind[used & ~fitted]
     right = held.argmax(1) == held_kind
     least = np.array([0.5 * held[right & (held_kind == k), k].min(initial=1.0) for k in range(len(NOTICES) + 1)])
-    return {g: weights[i] for g, i in vocabulary.items()}, bias, least
+    return {g: weights[i] for g, i in vocabulary.items() if weights[i].any()}, bias, least
+
+
+def _any_of(grams: set[str]) -> str:
+    """Pattern for lower-case text that holds any of the n-grams."""
+    short = sorted(g for g in grams if not any(part in grams for part in _grams(g) - {g}))
+    by_start = {}
+    for gram in short:
+        by_start.setdefault(gram[0], []).append(gram[1:].replace(" ", "[^a-z0-9]+"))
+    return "(?<![a-z0-9])(?:" + "|".join(f"{a}(?:{'|'.join(b)})" for a, b in by_start.items()) + ")(?![a-z0-9])"
 
 
 def _runs(words: str, n: int) -> F.Column:
@@ -91,10 +108,10 @@ def find_notices(documents: DataFrame, key: str = "doc_id", text: str = "text")
     table = F.broadcast(spark.createDataFrame(
         [(g, w.tolist()) for g, w in weights.items()], "gram string, weights array<double>"))
     notices = [sorted(set(re.findall(_WORD, " ".join(n).lower()))) for n in NOTICES.values()]
-    anchor = r"(?i)\b(" + "|".join(ANCHORS) + r")\b"
-    paragraphs = (documents.where(F.col(text).rlike(anchor))
+    telling = _any_of({g for g, w in weights.items() if (w[1:] > w[0]).any()})
+    paragraphs = (documents.where(F.lower(text).rlike(telling))
                   .select(F.col(key).alias("doc"), F.explode(F.split(text, "\n")).alias("paragraph"))
-                  .where(F.col("paragraph").rlike(anchor)).distinct())
+                  .where(F.lower("paragraph").rlike(telling)).distinct())
     # Equal paragraphs are scored once, however many documents hold them.
     distinct = paragraphs.select("paragraph").distinct().withColumn(
         "words", F.regexp_extract_all(F.lower("paragraph"), F.lit(f"({_WORD})"), F.lit(1)))

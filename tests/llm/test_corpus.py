@@ -345,6 +345,17 @@ def test_notices_are_named_and_ordinary_text_is_not(texts):
     assert {r.paragraph: r.family for r in rows if r.family != "unknown"} == notices
 
 
+def test_notices_in_other_words_and_whole_paragraphs_are_named(texts):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this library and its "
+             "documentation, to use, copy, modify, merge, publish and sell copies of the Software without restriction.")
+    notices = {"You can share this code under GPLv3+": "gpl", "Text available under CC BY-SA 3.0": "creative commons",
+               "The code is covered by the Apache-2.0 terms.": "apache", "Source is offered under the GNU GPL": "gpl",
+               grant: "mit"}
+    others = ["Wir gingen mit den Kindern in den Wald.", "The gnu ran to the river with all the others."]
+    rows = licences.find_notices(texts(list(enumerate([*notices, *others])))).collect()
+    assert {r.paragraph: r.family for r in rows} == notices
+
+
 def test_quotes_reach_back_over_any_number_of_turns(spark):
     # Made-up messages for the test: every one quotes a line that only some say themselves.
     said = {0, 7, 1500, 1501, 4000}
