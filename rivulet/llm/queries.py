@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontamination, html, licences, packing, quality, scoring, sharding, similarity
+from rivulet.llm import (bpe, decontamination, divergence, html, licences, packing, quality, scoring, sharding,
+                         similarity, token_counts)
 from rivulet.llm.storage import stored
 
 
@@ -92,3 +93,17 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token ids of all documents in rows of equal length."""
     return packing.pack(_table(spark, tables_dir, "documents").select("doc_id", "text"),
                         os.path.join(os.environ["TOKENIZER_DIR"], bpe.MULTILINGUAL))
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Tokens of every document under the piece vocabulary, and whether they exceed a context of ``limit``."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return token_counts.count_tokens(
+        documents, os.path.join(os.environ["TOKENIZER_DIR"], token_counts.PIECES), keep_text=False).withColumn(
+        "over_limit", F.col("n_tokens") > limit)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from the others of its language, and by which words."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
