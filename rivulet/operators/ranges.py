@@ -69,13 +69,13 @@ def bounds_report(df: DataFrame, bounds_col: str = "bounds") -> DataFrame:
                 F.transform(bounds_col, lambda b: b.cast("string")), " ")))
 
 
-def _chunk_of(pos: Column) -> Column:
+def chunk_of(pos: Column) -> Column:
     """Chunk of the record at a place from 0 on: each chunk holds twice the
     records of the one before it."""
     return (F.floor(F.log2(pos + 1)) + 1).cast("int")
 
 
-def _numbered(records: DataFrame, by: Sequence[str], order_cols: Sequence[str],
+def number_records(records: DataFrame, by: Sequence[str], order_cols: Sequence[str],
               work_dir: str) -> tuple[DataFrame, int, bool]:
     """Add ``_pos``, the place of each record in its group, from 0 on.
 
@@ -94,7 +94,7 @@ def _numbered(records: DataFrame, by: Sequence[str], order_cols: Sequence[str],
         ordered.groupBy(*by, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), f"{work_dir}/ranges")
     n_ranges, last_chunk = ranges.agg(
-        F.count("*"), F.max(_chunk_of(F.col("_before") + F.col("_n") - 1))).first()
+        F.count("*"), F.max(chunk_of(F.col("_before") + F.col("_n") - 1))).first()
     small = n_ranges <= BROADCAST_ROW_LIMIT // 64
     placed = (_join_groups(ordered, ranges, [*by, "_part"], broadcast_right=small)
               .withColumn("_pos", F.col("_row") - F.col("_first") + F.col("_before"))
@@ -113,6 +113,39 @@ def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(other, cond).drop(*[f"_rk_{c}" for c in keys])
 
 
+def entry_key(priority_col: str, id_col: str) -> Column:
+    """Sorts sample entries ascending from best: priority descending, then the
+    smaller id, the same rule as the top-k."""
+    return F.struct((-F.col(priority_col)).alias("np"), F.col(id_col).alias("id"))
+
+
+def sample_candidates(offered: DataFrame, k: int, by: Sequence[str], id_col: str, value_col: str,
+                priority_col: str, small: bool) -> DataFrame:
+    """The few records that may enter the running sample.
+
+    ``offered`` has the place (``_pos``) and chunk (``_chunk``) of each record.
+    A candidate beats the top ``k`` of all earlier chunks (``_prev``, if full).
+    """
+    rank_key = entry_key(priority_col, id_col)
+    entry = F.struct(rank_key.alias("key"), F.col(value_col).alias("v"))
+    # Top k of every chunk, then for every chunk the top k of all earlier ones.
+    chunk_top = top_k(offered, k, priority_col, id_col, by=[*by, "_chunk"])
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rangeBetween(
+        Window.unboundedPreceding, -1)
+    thresholds = (chunk_top.groupBy(*by, "_chunk").agg(F.collect_list(entry).alias("_top"))
+                  .withColumn("_prev", F.slice(F.sort_array(F.flatten(
+                      F.collect_list("_top").over(earlier))), 1, k))
+                  .withColumn("_thr", F.when(F.size("_prev") >= k,
+                                             F.element_at("_prev", k)["key"]))
+                  .select(*by, "_chunk", "_prev", "_thr"))
+
+    # Rows that may enter the sample: above their chunk's threshold.
+    # At most 64 chunks per group: broadcast only when the group count is small.
+    return (_join_groups(offered, thresholds, [*by, "_chunk"], broadcast_right=small)
+            .where(F.col("_thr").isNull() | (rank_key < F.col("_thr")))
+            .dropDuplicates([*by, id_col]))
+
+
 def online_range_assign(rows: DataFrame, k: int = 9,
                         order_cols: Sequence[str] = ("seq",),
                         value_col: str = "value", priority_col: str = "priority",
@@ -151,13 +184,10 @@ def online_range_assign(rows: DataFrame, k: int = 9,
 
     records = rows.select(*by, *order_cols, value_col, priority_col,
                           offer_col.alias("_offer")).dropDuplicates([*by, id_col])
-    placed, last_chunk, small = _numbered(records, by, order_cols, work)
-    chunked = placed.withColumn("_chunk", _chunk_of(F.col("_pos")))
+    placed, last_chunk, small = number_records(records, by, order_cols, work)
+    chunked = placed.withColumn("_chunk", chunk_of(F.col("_pos")))
 
-    # Sample entries sort ascending from best: priority descending, then the
-    # smaller id, the same rule as the top-k.
-    rank_key = F.struct((-F.col(priority_col)).alias("np"), F.col(id_col).alias("id"))
-    entry = F.struct(rank_key.alias("key"), F.col(value_col).alias("v"))
+    entry = F.struct(entry_key(priority_col, id_col).alias("key"), F.col(value_col).alias("v"))
     offered = chunked.where("_offer").select(*by, id_col, value_col, priority_col,
                                             "_pos", "_chunk")
     if prior is not None:
@@ -166,23 +196,7 @@ def online_range_assign(rows: DataFrame, k: int = 9,
             *by, id_col, value_col, priority_col,
             (-F.row_number().over(latest_first)).cast("bigint").alias("_pos"),
             F.lit(0).alias("_chunk")))
-
-    # Top k of every chunk, then for every chunk the top k of all earlier ones.
-    chunk_top = top_k(offered, k, priority_col, id_col, by=[*by, "_chunk"])
-    earlier = Window.partitionBy(*by).orderBy("_chunk").rangeBetween(
-        Window.unboundedPreceding, -1)
-    thresholds = (chunk_top.groupBy(*by, "_chunk").agg(F.collect_list(entry).alias("_top"))
-                  .withColumn("_prev", F.slice(F.sort_array(F.flatten(
-                      F.collect_list("_top").over(earlier))), 1, k))
-                  .withColumn("_thr", F.when(F.size("_prev") >= k,
-                                             F.element_at("_prev", k)["key"]))
-                  .select(*by, "_chunk", "_prev", "_thr"))
-
-    # Rows that may enter the sample: above their chunk's threshold.
-    # At most 64 chunks per group: broadcast only when the group count is small.
-    candidates = (_join_groups(offered, thresholds, [*by, "_chunk"], broadcast_right=small)
-                  .where(F.col("_thr").isNull() | (rank_key < F.col("_thr")))
-                  .dropDuplicates([*by, id_col]))
+    candidates = sample_candidates(offered, k, by, id_col, value_col, priority_col, small)
     within = Window.partitionBy(*by, "_chunk").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     following = Window.partitionBy(*by).orderBy("_pos")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import last_day_start, utc_date
 from rivulet.functions.hashing import priority
-from rivulet.operators import iteration, ranges, sampling, transforms
+from rivulet.operators import iteration, ranges, sampling, timeline, transforms
 from rivulet.operators.cardinality import feed_distinct_values as _feed_distinct_values
 from rivulet.operators.records import distinct_records
-from rivulet.session import new_work_dir
+from rivulet.session import materialize, new_work_dir
 from rivulet.sources.csv import csv_round_trip
 from rivulet.sources.tables import read_table
 
@@ -248,24 +248,25 @@ FROM (SELECT source_id, seq, value,
 
 
 def online_range_assign_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify the last emission day, resuming from a saved history sample.
+    """Classify the last emission day, resuming from what is saved of the history.
 
-    The history (all earlier days) is reduced to its 9-record sample, which
-    is saved; the new day's records are then classified against that saved
-    sample plus the new records before them, never rescanning history rows.
+    Of all earlier days only the records that entered their running sample are
+    saved, a few hundred at most.  They tell the sample at every place of the
+    order, so the new day's records are classified without reading the history
+    again, also where they have smaller numbers than some of it.
     """
     work = new_work_dir(spark, "online-resume")
     rows = feed(spark, tables_dir).select("seq", "value", "emitted_at").withColumn(
         "priority", priority("seq"))
     last_day = last_day_start(rows, "emitted_at")
-    history = rows.where(F.col("emitted_at") < last_day)
-    sampling.top_k(history.where(F.col("value").isNotNull()), SAMPLE_SIZE).select(
-        "seq", "value", "priority").write.mode("overwrite").parquet(f"{work}/history_sample")
-    saved = spark.read.parquet(f"{work}/history_sample")
-    new = rows.where(F.col("emitted_at") >= last_day).select("seq", "value", "priority")
-    out = ranges.online_range_assign(new, SAMPLE_SIZE, ("seq",), prior=saved,
-                                     work_dir=f"{work}/online")
-    return out.select("seq", "value", "range_idx")
+    valued = F.col("value").isNotNull()
+    saved = materialize(timeline.sample_entrants(
+        rows.where(valued & (F.col("emitted_at") < last_day)), SAMPLE_SIZE, ["seq"], f"{work}/history"),
+        f"{work}/history_sample")
+    new = rows.where(F.col("emitted_at") >= last_day).select("seq", "value", "priority").dropDuplicates(["seq"])
+    versions = materialize(timeline.sample_versions(timeline.sample_entrants(
+        new.where(valued), SAMPLE_SIZE, ["seq"], f"{work}/new", saved), SAMPLE_SIZE, ["seq"]), f"{work}/versions")
+    return timeline.assign_by_version(new, versions, ["seq"]).select("seq", "value", "range_idx")
 
 
 ONLINE_RANGE_ASSIGN_RESUME_SQL = f"""

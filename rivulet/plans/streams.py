@@ -96,7 +96,7 @@ def range_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     final = latest(spark, f"{root}/sample")
     if final is not None:
         spark.read.parquet(final).write.mode("overwrite").parquet(f"{root}/final_sample")
-    return read_batches(spark, f"{root}/out").select(
+    return feed_streams.classified_rows(spark, root).select(
         "seq", "value", "arrived_at", "sample_size", "bounds_text", "range_idx")
 
 
@@ -185,7 +185,7 @@ def random_stream_range_classify(spark: SparkSession, tables_dir: str) -> DataFr
     query = generator.classify_until(stream, n, root, f"{root}/checkpoint", signal,
                                      feed_plans.SAMPLE_SIZE)
     run_until(query, signal)
-    return read_batches(spark, f"{root}/out").where(F.col("seq") < n).select(
+    return feed_streams.classified_rows(spark, root).where(F.col("seq") < n).select(
         "seq", "value", "range_idx")
 
 

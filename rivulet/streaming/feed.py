@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.hashing import priority
 from rivulet.functions.ranges import range_index
-from rivulet.operators import iteration, ranges, sampling, transforms
+from rivulet.operators import iteration, ranges, sampling, timeline, transforms
 from rivulet.operators.validation import STATUS_OK, feed_status
-from rivulet.streaming.batches import batch_dir, latest_before, write_batch
+from rivulet.session import materialize
+from rivulet.streaming.batches import (batch_dir, committed_batches, latest_before, read_batches,
+                                       write_batch)
 
 
 def drop_copies(stream: DataFrame, id_col: str = "seq") -> DataFrame:
@@ -104,36 +106,53 @@ def stream_reservoir(stream: DataFrame, state_root: str, checkpoint: str, k: int
 
 def classify_batch(batch: DataFrame, batch_id: int, root: str, k: int,
                    order_cols: Sequence[str], offer: Column, empty_first: bool) -> None:
-    """Classify one batch online against the saved sample, then save both.
-
-    The batch is first written to the job's folder, so the several passes
-    of the classification read a stored table rather than the source.
-    Classified rows go to ``root/out``, the new sample to ``root/sample``;
-    an empty batch carries the saved sample forward.
+    """Classify one batch online and correct what its late records change.
+
+    ``root/entrants`` keeps the records that ever entered the sample, from which
+    the sample at any place in the order follows.  Classified rows go to
+    ``root/out``.  A record that enters among earlier ones changes what the
+    rows after it saw; those whose split points differ are written again, to
+    ``root/corrections``.  ``root/sample`` gets the current sample.  A batch
+    writes only under its own id, so running it again changes nothing.
     """
     spark = batch.sparkSession
-    cols = [*order_cols, "value", "priority"]
-    staged = batch_dir(f"{root}/input", batch_id)
-    batch.withColumn("priority", priority("seq")).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged).select(*cols)
-    previous = latest_before(spark, f"{root}/sample", batch_id)
-    prior = spark.read.parquet(previous).select(*cols) if previous is not None else None
-    if rows.isEmpty():
-        nothing = rows.select(*order_cols, "value",
-                              F.array().cast("array<int>").alias("bounds"),
-                              F.lit(None).cast("int").alias("range_idx"))
-        write_batch(ranges.bounds_report(nothing), f"{root}/out", batch_id)
-        if prior is not None:
-            write_batch(prior, f"{root}/sample", batch_id)
-        return
-    assigned = ranges.online_range_assign(rows, k, order_cols, offer=offer, prior=prior,
-                                          empty_first=empty_first,
-                                          work_dir=batch_dir(f"{root}/work", batch_id))
-    write_batch(ranges.bounds_report(assigned), f"{root}/out", batch_id)
-    candidates = rows.where(offer)
-    if prior is not None:
-        candidates = candidates.unionByName(prior)
-    write_batch(sampling.top_k(candidates, k), f"{root}/sample", batch_id)
+    # Two folders take turns, so scratch tables don't pile up.
+    work = f"{root}/work/{batch_id % 2}"
+    rows = materialize(batch.select(*order_cols, "value", priority("seq").alias("priority")), f"{work}/input")
+    previous = latest_before(spark, f"{root}/entrants", batch_id)
+    known = spark.read.parquet(previous) if previous is not None else None
+    write_batch(timeline.sample_entrants(rows.where(offer), k, order_cols, work, known), f"{root}/entrants", batch_id)
+    entrants = spark.read.schema(rows.schema).parquet(batch_dir(f"{root}/entrants", batch_id))
+    versions = materialize(timeline.sample_versions(entrants, k, order_cols), f"{work}/versions")
+
+    def assigned(records: DataFrame) -> DataFrame:
+        return ranges.bounds_report(timeline.assign_by_version(records, versions, order_cols, empty_first))
+
+    write_batch(assigned(rows.drop("priority")), f"{root}/out", batch_id)
+    if known is not None:
+        changed = entrants.join(known, order_cols[-1], "left_anti").agg(F.min(order_cols[0])).first()[0]
+        if changed is not None:
+            written = classified_rows(spark, root, batch_id).where(F.col(order_cols[0]) >= F.lit(changed))
+            again = assigned(written.select(*order_cols, "value", F.col("bounds").alias("seen")))
+            write_batch(again.where("bounds != seen").drop("seen").withColumn("revision", F.lit(batch_id)),
+                        f"{root}/corrections", batch_id)
+    write_batch(sampling.top_k(entrants, k), f"{root}/sample", batch_id)
+
+
+def classified_rows(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """What :func:`classify_batch` wrote under ``root``, each row as last corrected.
+
+    ``before`` leaves out this batch and later ones.
+    """
+    rows = read_batches(spark, f"{root}/out", before)
+    if not committed_batches(spark, f"{root}/corrections", before):
+        return rows
+    new = ["bounds", "range_idx", "sample_size", "bounds_text"]
+    last = read_batches(spark, f"{root}/corrections", before).groupBy("seq").agg(
+        F.max_by(F.struct(*new), "revision").alias("last"))
+    return rows.join(last, "seq", "left").select(*[
+        F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c) if c in new
+        else F.col(c) for c in rows.columns])
 
 
 def range_classifier_stream(stream: DataFrame, root: str, checkpoint: str, k: int = 9,
@@ -142,7 +161,8 @@ def range_classifier_stream(stream: DataFrame, root: str, checkpoint: str, k: in
 
     Records are taken by arrival time, then seq; only the first arrival of a
     record counts.  Values that are null or the sentinel -1 never enter the
-    sample.
+    sample.  The rows, read with :func:`classified_rows`, don't depend on which
+    batch a record lands in.
     """
     records = drop_copies(stream).select("seq", "value", "arrived_at")
     offer = F.col("value").isNotNull() & (F.col("value") != transforms.SENTINEL)

@@ -168,3 +168,15 @@ def test_shared_visitors_are_close_to_exact(spark, tables):
         assert r.source_a < r.source_b
         assert abs(r.estimate_union - len(a | b)) <= 0.02 * len(a | b)
         assert abs(r.estimate_shared - len(a & b)) <= 0.02 * (len(a) + len(b) + len(a | b))
+
+
+def test_resumed_classification_with_larger_numbers_on_earlier_days(spark, scratch):
+    day = 86_400_000_000
+    # Every third record is of the last day, so most of the others come after it by number.
+    rows = [(n, 0, None if n % 11 == 0 else n * 7919 % 10000, (2 if n % 3 == 0 else n % 2) * day + n) for n in range(300)]
+    times = [F.timestamp_micros("t").alias(c) for c in ("emitted_at", "arrived_at")]
+    table = spark.createDataFrame(rows + rows[:9], "seq long, source_id int, value int, t long")
+    table.select("seq", "source_id", "value", *times).repartition(3).write.parquet(f"{scratch}/number_feed.parquet")
+    all_days = {r.seq: r.range_idx for r in feed.online_range_assign(spark, scratch).collect()}
+    resumed = {r.seq: r.range_idx for r in feed.online_range_assign_resume(spark, scratch).collect()}
+    assert resumed == {n: all_days[n] for n in range(0, 300, 3)}

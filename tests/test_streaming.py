@@ -1,17 +1,19 @@
 """Streams: many batches, restarts and replays give the batch results."""
 
+import hashlib
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.hashing import priority
-from rivulet.operators import keyed, ranges, sampling
+from rivulet.operators import keyed, sampling
 from rivulet.sources.tables import NUMBER_FEED_SCHEMA
 from rivulet.streaming import feed as feed_streams
 from rivulet.streaming import generator
 from rivulet.streaming import keyed as keyed_streams
 from rivulet.streaming import visitors as visitor_streams
-from rivulet.streaming.batches import (StopSignal, await_completion, latest, read_batches,
+from rivulet.streaming.batches import (StopSignal, await_completion, committed_batches, latest, read_batches,
                                        run_until)
 
 
@@ -63,24 +65,43 @@ def test_stream_reservoir_batches_and_restart(spark, scratch):
         sorted((r.seq, r.value, r.priority) for r in expected)
 
 
-def test_classifier_stream_equals_batch(spark, scratch):
-    rows = _feed_rows(500, copies=[10, 11, 499])
-    landing = f"{scratch}/landing"
-    df = _land(spark, rows, landing, 4)
-    root = f"{scratch}/job"
-    for _ in range(2):
-        q = feed_streams.range_classifier_stream(_stream(spark, landing), root,
-                                                 f"{scratch}/ckpt", 9)
-        await_completion(q)
-    got = {r.seq: (r.range_idx, r.sample_size, r.bounds_text)
-           for r in read_batches(spark, f"{root}/out").collect()}
-    records = df.dropDuplicates(["seq"]).withColumn("priority", priority("seq"))
-    offer = F.col("value").isNotNull() & (F.col("value") != -1)
-    batch = ranges.bounds_report(ranges.online_range_assign(
-        records.select("arrived_at", "seq", "value", "priority"), 9, ("arrived_at", "seq"),
-        offer=offer, empty_first=True, work_dir=f"{scratch}/batch"))
-    expected = {r.seq: (r.range_idx, r.sample_size, r.bounds_text) for r in batch.collect()}
-    assert got == expected and len(got) == 500
+def _seen(rows, k=9):
+    """Split points that each record sees, one record after the other."""
+    sample, seen = [], {}
+    for s, _, value, arrived in sorted(set(rows), key=lambda r: (r[3], r[0])):
+        bounds = sorted(v for _, _, v in sample)
+        index = -1 if not bounds else None if value is None else sum(b <= value for b in bounds)
+        seen[s] = (index, len(bounds), " ".join(map(str, bounds)))
+        if value is not None and value != -1:
+            draw = int(hashlib.md5(f"42:{s}".encode()).hexdigest()[:15], 16)
+            sample = sorted([*sample, (-draw, s, value)])[:k]
+    return seen
+
+
+@pytest.mark.parametrize("landing_order", ["arrival", "shuffled", "reversed"])
+def test_classified_rows_do_not_depend_on_batches(spark, scratch, landing_order):
+    rows = _feed_rows(600)
+    ordered = sorted(rows, key=lambda r: (r[3], r[0]))
+    if landing_order == "shuffled":
+        random.Random(5).shuffle(ordered)
+    elif landing_order == "reversed":
+        ordered.reverse()
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    for part, size in enumerate((0, 150, 300, 450)):
+        _land(spark, ordered[size:size + 150] + ordered[:2], f"{landing}/{part}", 1)
+        if part in (1, 3):  # stops after two batches and goes on
+            await_completion(feed_streams.range_classifier_stream(_stream(spark, landing), root, f"{scratch}/ckpt"))
+    got = feed_streams.classified_rows(spark, root).collect()
+    assert {r.seq: (r.range_idx, r.sample_size, r.bounds_text) for r in got} == _seen(rows) and len(got) == 600
+    if landing_order == "arrival":
+        assert not committed_batches(spark, f"{root}/corrections") or not read_batches(
+            spark, f"{root}/corrections").count()
+    _forget_last_commit(f"{scratch}/ckpt")
+    await_completion(feed_streams.range_classifier_stream(_stream(spark, landing), root, f"{scratch}/ckpt"))
+    assert sorted(feed_streams.classified_rows(spark, root).collect()) == sorted(got)
+    sample = spark.read.parquet(latest(spark, f"{root}/sample"))
+    offered = spark.createDataFrame(rows, "seq long, s int, value int, t long").where("value != -1")
+    assert {r.seq for r in sample.collect()} == {r.seq for r in sampling.reservoir_sample(offered, 9).collect()}
 
 
 def test_kv_upsert_stream_out_of_order_and_replay(spark, scratch):
