@@ -85,3 +85,34 @@ def kv_as_of_lookup(writes: DataFrame, reads: DataFrame, key: str = "key",
     return answered.select(F.col("_read").alias(read_seq), F.col("_k").alias(key),
                            F.col("_hit.v").alias(value),
                            F.col("_hit").isNotNull().alias("found"))
+
+
+def kv_history(writes: DataFrame, key: str = "key", value: str = "value",
+               seq: str = "write_seq", bucket_span: int = AS_OF_BUCKET_SPAN) -> DataFrame:
+    """One row per key and period in which it held one value: ``key, value, from_seq, to_seq``.
+
+    ``from_seq`` is the write that began the period and ``to_seq`` the one that
+    ended it by setting another value, null if the value still holds.  Writes
+    with a null value are ignored, and so are those that repeat the value their
+    key holds.
+
+    As in :func:`kv_as_of_lookup`, writes are ordered per key inside buckets of
+    ``bucket_span`` command numbers.  A run of equal values may go on over many
+    buckets: what a key held at the end of the bucket before decides whether a
+    bucket's first write begins a period, and a period that outlasts its bucket
+    ends with the first one that begins in a later bucket.
+    """
+    w = (writes.where(F.col(value).isNotNull()).dropDuplicates([seq])
+         .select(F.col(key).alias("_k"), F.floor(F.col(seq) / bucket_span).alias("_bucket"),
+                 F.col(seq).alias("_seq"), F.col(value).alias("_v")))
+    inside = Window.partitionBy("_k", "_bucket").orderBy("_seq")
+    buckets = Window.partitionBy("_k").orderBy("_bucket")
+    held = (w.groupBy("_k", "_bucket").agg(F.max_by("_v", "_seq").alias("_end"))
+            .select("_k", "_bucket", F.lag("_end").over(buckets).alias("_held")))
+    begun = (w.withColumn("_before", F.lag("_v").over(inside)).join(held, ["_k", "_bucket"])
+             .where(~F.coalesce("_before", "_held").eqNullSafe(F.col("_v"))))
+    later = (begun.groupBy("_k", "_bucket").agg(F.min("_seq").alias("_first"))
+             .select("_k", "_bucket", F.lead("_first").over(buckets).alias("_later")))
+    return begun.withColumn("_next", F.lead("_seq").over(inside)).join(later, ["_k", "_bucket"]).select(
+        F.col("_k").alias(key), F.col("_v").alias(value), F.col("_seq").alias("from_seq"),
+        F.coalesce("_next", "_later").alias("to_seq"))

@@ -45,6 +45,24 @@ def range_assign(records: DataFrame, bounds: DataFrame, value_col: str = "value"
             .drop("_bounds"))
 
 
+def export_sorted_ranges(records: DataFrame, bounds: DataFrame, path: str, value_col: str = "value",
+                         id_col: str = "seq", work_dir: str | None = None) -> DataFrame:
+    """Write the records of each range, in order, to a folder of its own.
+
+    ``records`` are distinct and have a value.  The folder of range ``i`` is
+    ``path/range_idx=i``; its files, taken by name, hold the range's records by
+    value, then id.  ``position`` counts all records from 1 on without a gap, so
+    the folders read in turn give the whole table in order.  Records are cut into
+    even parts along this order, whatever the ranges or repeated values look like.
+    """
+    work = work_dir or new_work_dir(records.sparkSession, "sorted-ranges")
+    placed, _, _ = number_records(records.select(id_col, value_col), [], [value_col, id_col], work)
+    ranged = range_assign(placed, bounds, value_col).withColumn("position", F.col("_pos") + 1).drop("_pos")
+    (ranged.repartitionByRange("position").sortWithinPartitions("range_idx", "position")
+     .write.mode("overwrite").partitionBy("range_idx").parquet(path))
+    return records.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def range_counts(assigned: DataFrame, bounds: DataFrame, value_col: str = "value",
                  idx_col: str = "range_idx") -> DataFrame:
     """Records per range, listing every range ``0..n_bounds`` even if empty.

@@ -149,6 +149,21 @@ FROM (SELECT DISTINCT seq, value FROM number_feed), b
 """
 
 
+def range_sorted_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each range's records, sorted, in an output of its own; in turn they give the feed by value."""
+    work = new_work_dir(spark, "range-export")
+    records = feed_records(spark, tables_dir).select("seq", "value").where(F.col("value").isNotNull())
+    exported = ranges.export_sorted_ranges(records, range_boundaries(spark, tables_dir), f"{work}/ranges",
+                                           work_dir=f"{work}/order")
+    return exported.select("seq", "value", "range_idx", "position")
+
+
+RANGE_SORTED_EXPORT_JOB_SQL = f"""
+SELECT seq, value, range_idx, row_number() OVER (ORDER BY value, seq) AS position
+FROM ({RANGE_ASSIGN_SQL}) WHERE value IS NOT NULL
+"""
+
+
 def range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per range of the final split points, empty ranges included."""
     bounds = range_boundaries(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import last_day_start
 from rivulet.operators import keyed
-from rivulet.session import new_work_dir
+from rivulet.session import materialize, new_work_dir
 from rivulet.sources.tables import read_table
 
 
@@ -88,3 +88,22 @@ FROM kv_reads r
 ASOF LEFT JOIN (SELECT DISTINCT write_seq, key, value FROM kv_writes WHERE value IS NOT NULL) w
   ON r.key = w.key AND r.read_seq > w.write_seq
 """
+
+
+def kv_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which value every key held from which command to which, written as a table.
+
+    It answers what a setting was at any time, and how often it changed.
+    """
+    return materialize(keyed.kv_history(writes(spark, tables_dir)),
+                       f"{new_work_dir(spark, 'kv-history')}/history")
+
+
+KV_HISTORY_JOB_SQL = """
+WITH w AS (SELECT DISTINCT write_seq, key, value FROM kv_writes WHERE value IS NOT NULL),
+b AS (SELECT * FROM w
+      QUALIFY lag(value) OVER (PARTITION BY key ORDER BY write_seq) IS DISTINCT FROM value)
+SELECT key, value, write_seq AS from_seq,
+       lead(write_seq) OVER (PARTITION BY key ORDER BY write_seq) AS to_seq
+FROM b
+"""

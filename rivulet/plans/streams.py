@@ -2,8 +2,7 @@
 
 Each function reads a table folder as a file stream (every landed Parquet
 file of the table is a micro-batch source), runs the stream with an
-``availableNow`` trigger (or until the generated stream reaches its
-length), and returns what the stream stored.  Checkpoints, state and
+``availableNow`` trigger, and returns what the stream stored.  Checkpoints, state and
 output live in a fresh folder under the session's work folder, so the same
 function restarted against that folder would resume.
 """
@@ -20,12 +19,7 @@ from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.streaming import feed as feed_streams
 from rivulet.streaming import generator, keyed, visitors
-from rivulet.streaming.batches import (StopSignal, await_completion, latest, read_batches,
-                                       run_until)
-
-# Batches the generated stream is cut into when standing in for the feed.
-GENERATED_BATCHES = 2
-
+from rivulet.streaming.batches import await_completion, latest, read_batches
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, name)
@@ -158,15 +152,11 @@ def _feed_length(spark: SparkSession, tables_dir: str) -> int:
 
 
 def random_int_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The generated integer stream, run until it has as many rows as the
-    feed has records, then stopped."""
+    """The generated integer stream, with as many rows as the feed has records."""
     root = new_work_dir(spark, "random-int-stream")
-    n = _feed_length(spark, tables_dir)
-    stream = generator.random_int_stream(spark, max(1, -(-n // GENERATED_BATCHES)))
-    signal = StopSignal()
-    query = generator.emit_until(stream, n, f"{root}/out", f"{root}/checkpoint", signal)
-    run_until(query, signal)
-    return read_batches(spark, f"{root}/out").where(F.col("seq") < n).select("seq", "value")
+    stream = generator.random_int_stream(spark, f"{root}/numbers", _feed_length(spark, tables_dir))
+    await_completion(feed_streams.file_sink(stream, f"{root}/out", f"{root}/checkpoint", {"availableNow": True}))
+    return spark.read.parquet(f"{root}/out").select("seq", "value")
 
 
 RANDOM_INT_STREAM_SQL = """
@@ -179,14 +169,9 @@ FROM range(0, (SELECT count(DISTINCT seq) FROM number_feed)) AS t(i)
 def random_stream_range_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Online range classification of the generated stream, end to end."""
     root = new_work_dir(spark, "random-classify")
-    n = _feed_length(spark, tables_dir)
-    stream = generator.random_int_stream(spark, max(1, -(-n // GENERATED_BATCHES)))
-    signal = StopSignal()
-    query = generator.classify_until(stream, n, root, f"{root}/checkpoint", signal,
-                                     feed_plans.SAMPLE_SIZE)
-    run_until(query, signal)
-    return feed_streams.classified_rows(spark, root).where(F.col("seq") < n).select(
-        "seq", "value", "range_idx")
+    stream = generator.random_int_stream(spark, f"{root}/numbers", _feed_length(spark, tables_dir))
+    await_completion(generator.classify_stream(stream, root, f"{root}/checkpoint", feed_plans.SAMPLE_SIZE))
+    return feed_streams.classified_rows(spark, root).select("seq", "value", "range_idx")
 
 
 RANDOM_STREAM_RANGE_CLASSIFY_SQL = f"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.addresses import canonical_address, strip_line
 from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
@@ -338,3 +339,19 @@ def visitor_overlap_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
         cardinality.estimate("b").alias("estimate_b"),
         cardinality.estimate(F.hll_union("a", "b")).alias("estimate_union"))
     return sizes.withColumn("estimate_shared", F.expr("estimate_a + estimate_b - estimate_union"))
+
+
+def visit_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor address of every log line in one spelling, so that a visitor counts once.
+
+    Lines are parsed in one pass that writes two tables: ``valid=true`` has the
+    visitors, ``valid=false`` is the quarantine and has the other lines unchanged,
+    both with file and line number.
+    """
+    path = f"{new_work_dir(spark, 'visit-ingest')}/lines"
+    parsed = (read_table(spark, tables_dir, "visit_lines")
+              .withColumn("visitor", canonical_address(strip_line("line")))
+              .withColumn("valid", F.col("visitor").isNotNull())
+              .withColumn("line", F.when(~F.col("valid"), F.col("line"))))
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path).select("file_path", "line_no", "visitor", "valid")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,36 +65,3 @@ def await_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-# Text of the error a batch raises when it starts after a stop was asked for.
-STOP_REQUESTED = "stop requested before this batch"
-
-
-class StopSignal:
-    """Set from inside a batch to ask the driver to stop an endless stream."""
-
-    def __init__(self) -> None:
-        self._event = threading.Event()
-
-    def set(self) -> None:
-        self._event.set()
-
-    def is_set(self) -> bool:
-        return self._event.is_set()
-
-    def refuse_late_batch(self) -> None:
-        """Raise if a stop was asked for, so the batch is neither done nor
-        committed; a later run from the checkpoint does it instead."""
-        if self.is_set():
-            raise RuntimeError(STOP_REQUESTED)
-
-
-def run_until(query: StreamingQuery, signal: StopSignal, poll_s: float = 0.1) -> None:
-    """Let ``query`` run until ``signal`` is set, however long, then stop it cleanly."""
-    while query.isActive and not signal.is_set():
-        time.sleep(poll_s)
-    query.stop()
-    error = query.exception()
-    if error is not None and STOP_REQUESTED not in str(error):
-        raise error

@@ -28,7 +28,8 @@ def drop_copies(stream: DataFrame, id_col: str = "seq") -> DataFrame:
     return stream.dropDuplicates([id_col])
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def file_sink(df: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Append the rows of a stream to a Parquet table, each exactly once."""
     return (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(**trigger).start(out))
 
@@ -37,7 +38,7 @@ def co_flat_map_stream(left: DataFrame, right: DataFrame, out: str, checkpoint:
                        trigger: dict | None = None) -> StreamingQuery:
     """Left rows pass through, right rows become -1; one merged output stream."""
     merged = transforms.co_flat_map(left, right, lambda d: d, transforms.sentinel_project)
-    return _file_sink(merged, out, checkpoint, trigger or {"availableNow": True})
+    return file_sink(merged, out, checkpoint, trigger or {"availableNow": True})
 
 
 def feedback_stream(stream: DataFrame, max_passes: int, out: str, checkpoint: str,
@@ -45,7 +46,7 @@ def feedback_stream(stream: DataFrame, max_passes: int, out: str, checkpoint: st
     """Every feedback pass (``+2`` each) of every distinct non-null record."""
     records = drop_copies(stream).where(F.col("value").isNotNull()).select("seq", "value")
     passes = iteration.feedback_iterate(records, max_passes)
-    return _file_sink(passes, out, checkpoint, trigger or {"availableNow": True})
+    return file_sink(passes, out, checkpoint, trigger or {"availableNow": True})
 
 
 def range_assign_stream(stream: DataFrame, bounds: Sequence[int], out: str,
@@ -58,7 +59,7 @@ def range_assign_stream(stream: DataFrame, bounds: Sequence[int], out: str,
     split_points = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<int>")
     records = drop_copies(stream).select("seq", "value")
     assigned = records.withColumn("range_idx", range_index("value", split_points, True))
-    return _file_sink(assigned, out, checkpoint, trigger or {"availableNow": True})
+    return file_sink(assigned, out, checkpoint, trigger or {"availableNow": True})
 
 
 def ingest_feed(stream: DataFrame, clean_root: str, quarantine_root: str,

@@ -1,7 +1,11 @@
 """Column expressions: hashes, items and range indexes."""
 
+import ipaddress
+import random
+
 from pyspark.sql import functions as F
 
+from rivulet.functions.addresses import canonical_address
 from rivulet.functions.hashing import priority, stable_hash
 from rivulet.functions.items import sketch_item, strip_one_cr
 from rivulet.functions.ranges import range_index
@@ -76,3 +80,36 @@ def test_range_index_empty_and_null(spark):
     row = df.select(range_index("value", "bounds", empty_first=True).alias("a"),
                     range_index("value", "bounds", empty_first=False).alias("b")).first()
     assert (row.a, row.b) == (-1, None)
+
+
+def test_addresses_have_one_spelling(spark):
+    rng = random.Random(3)
+
+    def written():
+        groups = [rng.choice(["0", "0", "0000", "1", "0db8", "FFFF", "a", "12345", "g", ""]) if rng.random() < 0.1 else
+                  rng.choice(["0", "00", "1", "db8", "FfFf"]) for _ in range(rng.choice((1, 3, 6, 7, 8, 8, 9)))]
+        if rng.random() < 0.3:
+            groups[-1] = rng.choice(["1.2.3.4", "255.0.10.1", "1.2.3", "01.2.3.4", "256.1.1.1", "1.2.3.4.5"])
+        text = ":".join(groups)
+        if rng.random() < 0.6:
+            at = rng.randrange(len(groups) + 1)
+            text = ":".join(groups[:at]) + "::" + ":".join(groups[at:])
+        return text
+
+    texts = ["::", "::1", "1::", ":", ":::", "1:::2", "1::2::3", "", " ", "1.2.3.4", "1.2.3.4\n", "::1\n", "\uff11.2.3.4", "fe80::1%0",
+             "[::1]", "::/0", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:8::", None, "::\u212a", "1.2.3.4::"]
+    texts += [written() for _ in range(3000)]
+
+    def expected(text):
+        try:
+            address = ipaddress.ip_address(text or "")
+        except ValueError:
+            return None
+        if address.version == 4:
+            return text
+        return None if "%" in text else ":".join(
+            f"{int(address) >> 16 * i & 0xFFFF:x}" for i in range(7, -1, -1))
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", canonical_address("t").alias("a")).collect()
+    assert [(r.t, r.a) for r in rows] == [(t, expected(t)) for t in texts]
+    assert sum(r.a is not None for r in rows) > 500

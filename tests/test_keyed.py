@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from rivulet.operators import keyed
 
 
@@ -72,3 +74,22 @@ def test_file_copies_by_fingerprint(spark):
     got = {r.file_path: r.original_path for r in
            copies_of_earlier(prints, ["t", "file_path"]).collect()}
     assert got == {"a": "d", "b": "d"}
+
+
+@pytest.mark.parametrize("span", [1, 7, 1 << 20])
+def test_history_joins_periods_across_buckets(spark, span):
+    rng = random.Random(2)
+    # One key has half of all writes and keeps its values over many buckets.
+    writes = [(s, "hot" if s % 2 else rng.choice(["a", "A", "a ", "b"]),
+               rng.choice([None, "", " ", "x"]) if s % 2 == 0 else "xy"[s // 90 % 2]) for s in range(600)]
+    writes += writes[40:60]
+    expected, current = [], {}
+    for s, key, value in sorted(set(writes), key=lambda w: w[0]):
+        if value is not None and current.get(key, [None, None])[1] != value:
+            if key in current:
+                current[key][3] = s
+            current[key] = [key, value, s, None]
+            expected.append(current[key])
+    got = keyed.kv_history(spark.createDataFrame(writes, "write_seq long, key string, value string"), bucket_span=span)
+    assert got.columns == ["key", "value", "from_seq", "to_seq"]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected), key=repr)

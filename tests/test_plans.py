@@ -1,10 +1,14 @@
 """Every job against its reference SQL, estimates against exact counts,
 and the shape of the physical plans that matter at scale."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import last_day_start
+from rivulet.operators import ranges
 from rivulet.plans import feed, generated, keyed, streams, visitors
 from tests.conftest import bag, duck_for
 
@@ -21,6 +25,7 @@ WITH_SQL = [
     (feed, "bulk_iteration_job"), (feed, "superstep_trace"), (feed, "feedback_iterate"),
     (feed, "feedback_iterate_until"), (feed, "feed_seq_gaps"), (visitors, "new_visitor_job"),
     (keyed, "kv_upsert"), (keyed, "kv_lookup"), (keyed, "kv_set_get_job"),
+    (keyed, "kv_history_job"), (feed, "range_sorted_export_job"),
     (generated, "synthetic_table"), (generated, "synthetic_csv_job"),
     (generated, "record_csv_ingest_job"),
     (streams, "stream_reservoir"), (streams, "range_assign_stream"),
@@ -180,3 +185,28 @@ def test_resumed_classification_with_larger_numbers_on_earlier_days(spark, scrat
     all_days = {r.seq: r.range_idx for r in feed.online_range_assign(spark, scratch).collect()}
     resumed = {r.seq: r.range_idx for r in feed.online_range_assign_resume(spark, scratch).collect()}
     assert resumed == {n: all_days[n] for n in range(0, 300, 3)}
+
+
+def test_exported_ranges_read_in_turn_are_the_feed_in_order(spark, scratch):
+    # Half of all records hold one value; two split points are equal.
+    rows = [(n, 500 if n % 2 else n * 7919 % 10000 - 1) for n in range(2000)]
+    bounds = spark.createDataFrame([([200, 500, 500, 9000], 4)], "bounds array<int>, n_bounds int")
+    ranges.export_sorted_ranges(spark.createDataFrame(rows, "seq long, value int").repartition(7), bounds,
+                                f"{scratch}/out", work_dir=f"{scratch}/work")
+    read = []
+    for index in range(5):
+        for file in sorted(glob.glob(f"{scratch}/out/range_idx={index}/*.parquet".replace("file:", ""))):
+            read += [(index, r["position"], r["value"], r["seq"]) for r in pq.ParquetFile(file).read().to_pylist()]
+    expected = sorted((v, n) for n, v in rows)
+    assert [(v, n) for _, _, v, n in read] == expected and [p for _, p, _, _ in read] == list(range(1, 2001))
+    assert [i for i, *_ in read] == [sum(b <= v for b in (200, 500, 500, 9000)) for v, _ in expected]
+
+
+def test_visit_lines_are_parsed_or_quarantined(spark, scratch):
+    lines = ["\ufeff 10.0.0.1\r", "2001:DB8::1 ", "2001:db8:0:0:0:0:0:1", "", "unknown", "10.0.0.1 10.0.0.2", "010.0.0.1"]
+    (spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_path string, line_no long, line string")
+     .write.parquet(f"{scratch}/visit_lines.parquet"))
+    rows = visitors.visit_line_ingest_job(spark, scratch).collect()
+    assert {r.line_no: r.visitor for r in rows if r.valid} == {
+        0: "10.0.0.1", 1: "2001:db8:0:0:0:0:0:1", 2: "2001:db8:0:0:0:0:0:1"}
+    assert sorted(r.line_no for r in rows if not r.valid) == [3, 4, 5, 6]

@@ -1,12 +1,16 @@
 """CSV round trips, record-line validation and feed status."""
 
+import gzip
 import os
+import random
+import re
 
 from pyspark.sql import functions as F
 
 from rivulet.operators.validation import feed_status, parse_record_lines
 from rivulet.sources.csv import csv_round_trip, read_csv, write_csv
 from rivulet.sources.generators import random_int_rows
+from rivulet.sources.text import text_line_scan
 
 
 def test_csv_round_trip_with_nulls_and_overwrite(spark, scratch):
@@ -79,3 +83,33 @@ def test_ingest_record_files(spark, scratch):
                    ("b", 1, 7, "p", True), ("b", 2, None, None, False)]
     quarantine = spark.read.parquet(f"{scratch}/work/quarantine").collect()
     assert sorted(r.line for r in quarantine) == ["", "7;p;0;1", "c1,c2,c3,c4"]
+
+
+def test_large_files_are_read_in_splits(spark, scratch):
+    root = scratch.replace("file:", "")
+    rng = random.Random(4)
+    os.makedirs(f"{root}/day=1")
+    # Made-up lines with every kind of line end, blank ones and marks.
+    for name in range(12):
+        lines = ["".join(rng.choice(["a", "é", " ", "\t", "\ufeff"]) for _ in range(rng.randrange(12))) for _ in range(300)]
+        text = "".join(line + rng.choice(["\n", "\n", "\n", "\r\n", "\r", "\n\n", "\r\r\n"]) for line in lines)
+        text = "\ufeff" * (name % 3) + text + ["", "end", "\r"][name % 3 if name > 2 else 0]
+        with open(f"{root}/day=1/{name}.txt", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    with gzip.open(f"{root}/day=1/x.txt.gz", "wb") as file:
+        file.write("\ufeffa\nb".encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        split = text_line_scan(spark, scratch, True, whole_bytes=0)
+        assert split.rdd.getNumPartitions() > 1
+        split = split.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    whole = text_line_scan(spark, scratch, True)
+    assert split and sorted(split) == sorted(whole.collect()) and split[0].day == 1
+    for name in range(12):
+        with open(f"{root}/day=1/{name}.txt", encoding="utf-8", newline="") as file:
+            expected = re.split("\r\n|\n|\r", re.sub("(\r\n|\n|\r)\\Z", "", file.read()))
+        got = sorted((r.line_no, r.value) for r in split if r.file_path.endswith(f"/{name}.txt"))
+        assert got == list(enumerate(expected, 1))

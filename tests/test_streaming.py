@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from rivulet.streaming import feed as feed_streams
 from rivulet.streaming import generator
 from rivulet.streaming import keyed as keyed_streams
 from rivulet.streaming import visitors as visitor_streams
-from rivulet.streaming.batches import (StopSignal, await_completion, committed_batches, latest, read_batches,
-                                       run_until)
+from rivulet.streaming.batches import await_completion, committed_batches, latest, read_batches
 
 
 def _feed_rows(n, copies=()):
@@ -120,15 +120,23 @@ def test_kv_upsert_stream_out_of_order_and_replay(spark, scratch):
     assert sorted(got) == sorted(keyed.kv_upsert(df).select("key", "value", "write_seq").collect())
 
 
-def test_generated_stream_stops_and_resumes(spark, scratch):
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for n in (250, 600):
-        signal = StopSignal()
-        q = generator.emit_until(generator.random_int_stream(spark, 100), n, out, ckpt, signal)
-        run_until(q, signal)
-    rows = read_batches(spark, out).where("seq < 600").collect()
-    seqs = sorted(r.seq for r in rows)
-    assert seqs == list(range(600))
+def test_generated_stream_ends_stops_and_resumes(spark, scratch):
+    out, ckpt, numbers = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/numbers"
+    for n in (250, 250, 600):
+        stream = generator.random_int_stream(spark, numbers, n, rows_per_file=40, files_per_batch=2)
+        await_completion(feed_streams.file_sink(stream, out, ckpt, {"availableNow": True}))
+        assert sorted(r.seq for r in spark.read.parquet(out).collect()) == list(range(n))
+    # Asked to stop while it waits or works, it goes on later.
+    stream = generator.random_int_stream(spark, numbers, 2000, rows_per_file=40, files_per_batch=2)
+    query = feed_streams.file_sink(stream, out, ckpt, {"processingTime": "0 seconds"})
+    while not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
+    assert query.exception() is None
+    await_completion(feed_streams.file_sink(stream, out, ckpt, {"availableNow": True}))
+    rows = {r.seq: r.value for r in spark.read.parquet(out).collect()}
+    assert sorted(rows) == list(range(2000)) and spark.read.parquet(out).count() == 2000
+    assert [rows[n] for n in range(5)] == [4080, 1934, 5264, 8732, 5319]
 
 
 def test_running_visitors(spark, scratch):
