@@ -4,7 +4,12 @@ The probability of a word is a mixture of its share after the word before it,
 its share of all words, and a small uniform part.  The weights depend on how
 often the word before was seen, in buckets of powers of two.  They are learned
 by expectation maximisation on held-out counts: each training token in turn is
-taken out of the counts that predict it.
+taken out of the counts that predict it, so the word before counts as seen once
+less.  After a word that was never seen, only the other two parts are mixed.  The
+probabilities of all known words and of one unknown word add up to 1 after any word.
+
+For learning, tokens with about the same estimates (quarter powers of two) form a group
+and count with its mean ones.
 
 Counts cover all training tokens, and every word is a context of its own.  The
 most frequent words, at most ``CONTEXTS`` of them, are sent to the workers with
@@ -78,7 +83,13 @@ class Model:
         order = np.argsort(hashes)
         self.hashes, self.counts = hashes[order], np.concatenate([[0], counts[order]])
         self.total, self.distinct = total, distinct
-        self.weights = np.full((BUCKETS, 3), [0.4, 0.5, 0.1])
+        self.weights = np.full((BUCKETS, 3), [0.4, 0.5, 0.1] if total else [0.0, 0.0, 1.0])
+        self._close()
+
+    def _close(self) -> None:
+        """Make the weights of each bucket add up to 1, without the first for unseen contexts."""
+        self.weights[0, 0] = 0
+        self.weights /= self.weights.sum(1, keepdims=True)
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Place of each word among the frequent ones, from 1; 0 if it is rare."""
@@ -96,17 +107,18 @@ class Model:
         return estimates
 
     def learn(self, groups: np.ndarray, rounds: int = 30) -> None:
-        """Expectation maximisation; ``groups`` has keys as made by :func:`_kind` and how many tokens."""
-        kinds, counts = groups[:, 0], groups[:, 1]
-        for b in np.unique(kinds >> 21):
-            mine = kinds >> 21 == b
-            shares = np.exp2(-0.5 * np.stack([kinds[mine] >> k & 127 for k in (14, 7, 0)], 1))
+        """Expectation maximisation; ``groups`` has the columns of :func:`_grouped`."""
+        kinds, counts = groups[:, 0].astype(np.int64), groups[:, 1]
+        for b in np.unique(kinds >> 16):
+            mine = kinds >> 16 == b
+            shares = np.column_stack([groups[mine, 2:] / counts[mine, None],
+                                      np.full(mine.sum(), 1 / (self.distinct + 1))])
             n = counts[mine, None]
             for _ in range(rounds):
                 part = shares * self.weights[b]
                 part *= n / part.sum(1, keepdims=True)
                 self.weights[b] = np.maximum(part.sum(0) / n.sum(), 1e-6)
-            self.weights[b] /= self.weights[b].sum()
+        self._close()
 
 
 def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataFrame:
@@ -204,10 +216,13 @@ def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1).astype(int), BUCKETS - 1)
 
 
-def _kind(before: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """One number for the context bucket and the three estimates, these in half powers of two."""
-    halves = np.minimum(np.round(-2 * np.log2(np.maximum(shares, 2.0 ** -63))), 126).astype(np.int64)
-    return _bucket(before) << 21 | halves[:, 0] << 14 | halves[:, 1] << 7 | halves[:, 2]
+def _grouped(before: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
+    """Tokens grouped by context bucket and about the same estimates: how many, and the sums of the first two."""
+    parts = np.minimum(np.round(-4 * np.log2(np.maximum(shares[:, :2], 2.0 ** -63))), 252).astype(np.int64)
+    kinds, group, n = np.unique(_bucket(before) << 16 | parts[:, 0] << 8 | parts[:, 1],
+                                return_inverse=True, return_counts=True)
+    return {"kind": kinds, "n": n} | {name: np.bincount(group, shares[:, i], minlength=len(kinds)).astype(float)
+                                      for i, name in enumerate(("pair", "alone"))}
 
 
 def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -235,8 +250,7 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def kinds_of(counted: np.ndarray, seen: np.ndarray, before: np.ndarray, alone: np.ndarray) -> dict:
         shares = sent.value.shares(seen, before, alone, 1)[counted]
-        kinds, n = np.unique(_kind(before[counted], shares), return_counts=True)
-        return {"kind": kinds, "n": n}
+        return _grouped(before[counted] - 1, shares)
 
     def kinds_of_task(group: pa.Table) -> pa.Table:
         _, training, seen, before, alone, here = _estimates(group, sent.value)
@@ -251,10 +265,11 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
 
     with shuffles_removed(texts.sparkSession):
         pairs = stored(_rare_pairs(texts, key, sent, counts))
-        spread = (_pack(texts, key, sent, tasks, True).groupBy("task")
-                  .applyInArrow(kinds_of_task, "kind long, n long")
-                  .union(pairs.mapInArrow(kinds_of_pairs, "kind long, n long")).groupBy("kind").agg(F.sum("n").alias("n")).toPandas())
-    model.learn(spread[["kind", "n"]].to_numpy(np.int64))
+        groups = "kind long, n long, pair double, alone double"
+        spread = (_pack(texts, key, sent, tasks, True).groupBy("task").applyInArrow(kinds_of_task, groups)
+                  .union(pairs.mapInArrow(kinds_of_pairs, groups)).groupBy("kind")
+                  .agg(*[F.sum(c).alias(c) for c in ("n", "pair", "alone")]).toPandas())
+    model.learn(spread.to_numpy(float))
     ready = context.broadcast(model)
 
     def logs(seen: np.ndarray, before: np.ndarray, alone: np.ndarray) -> tuple:

@@ -1,6 +1,7 @@
 """Corpus operations against brute force, exact round trips and held-out accuracy."""
 
 import base64
+import collections
 import math
 import os
 import random
@@ -305,6 +306,55 @@ def test_every_word_is_a_context_of_its_own(texts, monkeypatch):
         assert np.array(other) == pytest.approx(np.array(scores[0]), rel=1e-5)
 
 
+def mixture(documents, held):
+    """The model in plain loops, with exact estimates: a function of a word and the one before it."""
+    lines = [[None, *words((t or "").lower()), None] for i, t in documents if not held(i)]
+    pairs = [(a, b) for line in lines for a, b in zip(line, line[1:])]
+    pair, word, before = collections.Counter(pairs), collections.Counter(b for _, b in pairs), collections.Counter(a for a, _ in pairs)
+    kinds = len(word) + 1
+    groups = collections.defaultdict(list)
+    for a, b in pairs:
+        left = before[a] - 1
+        groups[int(math.log2(left + 1))].append(
+            ((pair[a, b] - 1) / max(left, 1), (word[b] - 1) / (len(pairs) - 1), 1 / kinds))
+    weights = {}
+    for bucket, shares in groups.items():
+        w = np.array([0.4, 0.5, 0.1])
+        for _ in range(30):
+            part = np.array(shares) * w
+            w = (part / part.sum(1, keepdims=True)).mean(0)
+        weights[bucket] = w / w.sum()
+
+    def probability(b, a):
+        w = weights[int(math.log2(before[a] + 1))]
+        return w @ [pair[a, b] / max(before[a], 1), word[b] / len(pairs), 1 / kinds]
+
+    return probability, [*word, "never seen"]
+
+
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(texts):
+    rng = random.Random(9)
+    documents = [(i, " ".join(rng.choices(WORDS, [1 / (k + 1) for k in range(400)], k=80))) for i in range(300)]
+    documents += [(300, "w1 new w2 new new w3"), (301, None), (302, "the " * 50)]
+    probability, known = mixture(documents, lambda i: i >= 200)
+    for a in (None, "w0", "w399", "never seen"):
+        assert sum(probability(b, a) for b in known) == pytest.approx(1)
+    rows = scoring.score(texts(documents).withColumn("training", F.col("doc_id") < 200)).collect()
+    text = dict(documents)
+    for r in rows:
+        line = [None, *words((text[r.doc_id] or "").lower()), None]
+        expected = sum(math.log10(probability(b, a)) for a, b in zip(line, line[1:]))
+        assert r.score == pytest.approx(expected, rel=3e-3)
+
+
+def test_model_gives_all_probability_away():
+    model = scoring.Model(np.arange(5, dtype=np.uint64), np.array([4, 3, 2, 1, 1]), 11, 5)
+    model.learn(np.column_stack(list(scoring._grouped(np.array([0, 1, 5]), np.full((3, 3), [0.5, 0.1, 0.2])).values())))
+    for before, pairs in ((0, [0] * 6), (4, [2, 1, 1, 0, 0, 0])):
+        shares = model.shares(np.array(pairs), np.full(6, before), np.array([4, 3, 2, 1, 1, 0]), 0)
+        assert (shares @ model.weights[scoring._bucket(np.array([before]))[0]]).sum() == pytest.approx(1)
+
+
 def test_mixture_weights_are_learned_from_every_training_token(texts, monkeypatch):
     learned = []
     monkeypatch.setattr(scoring.Model, "learn", lambda self, groups: learned.append(groups[:, 1].sum()))
