@@ -131,10 +131,12 @@ def kv_lookup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = "kv_keys_" + root.rsplit("-", 1)[-1]
     table = keyed.bucketed_key_table(upsert_writes(read_table(spark, tables_dir, "kv_writes")),
                                      f"{root}/key_table", name)
-    query = keyed.kv_lookup_stream(_stream(spark, tables_dir, "kv_reads"), table,
-                                   f"{root}/out", f"{root}/checkpoint")
-    await_completion(query)
-    return spark.read.parquet(f"{root}/out").select("read_seq", "key", "value")
+    try:
+        await_completion(keyed.kv_lookup_stream(_stream(spark, tables_dir, "kv_reads"), table,
+                                                root, f"{root}/checkpoint"))
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # the entry in the catalog; its files stay
+    return read_batches(spark, f"{root}/out").select("read_seq", "key", "value")
 
 
 def streaming_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,6 +120,35 @@ def test_kv_upsert_stream_out_of_order_and_replay(spark, scratch):
     assert sorted(got) == sorted(keyed.kv_upsert(df).select("key", "value", "write_seq").collect())
 
 
+def test_number_of_stored_changes_stays_level(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_streams, "FAN_IN", 2)
+    writes = spark.createDataFrame([(s, f"k{s % 7}", f"v{s}") for s in range(90)], "write_seq long, key string, value string")
+    for i in range(9):
+        writes.where(F.col("write_seq") % 9 == i).coalesce(1).write.parquet(f"{scratch}/w/p{i}")
+    stream = (spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(f"{scratch}/w"))
+    for _ in range(2):
+        await_completion(keyed_streams.kv_upsert_stream(stream, f"{scratch}/changes", f"{scratch}/ckpt"))
+        got = keyed_streams.current_key_table(spark, f"{scratch}/changes").collect()
+        assert sorted(got) == sorted(keyed.kv_upsert(writes).select("key", "value", "write_seq").collect())
+        _forget_last_commit(f"{scratch}/ckpt")
+    assert len(keyed_streams.stored_changes(spark, f"{scratch}/changes")) == 2 + 2 + 2 + 1
+
+
+def test_reads_of_a_hot_key_stay_where_they_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_streams, "HOT_KEYS", 2)
+    reads = [(n, "hot" if n % 2 else None if n % 10 == 0 else f"k{n % 30}") for n in range(600)]
+    df = spark.createDataFrame(reads, "read_seq long, key string")
+    for i in range(2):
+        df.where(F.col("read_seq") % 2 == i).repartition(4).write.parquet(f"{scratch}/r/p{i}")
+    stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", True).parquet(f"{scratch}/r")
+    values = {"hot": "h", **{f"k{n}": f"v{n}" for n in range(15)}}
+    table = spark.createDataFrame(list(values.items()), "key string, value string")
+    await_completion(keyed_streams.kv_lookup_stream(stream, table, scratch, f"{scratch}/ckpt"))
+    rows = read_batches(spark, f"{scratch}/out").collect()
+    assert sorted((r.read_seq, r.key, r.value) for r in rows) == [(n, k, values.get(k)) for n, k in reads]
+
+
 def test_generated_stream_ends_stops_and_resumes(spark, scratch):
     out, ckpt, numbers = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/numbers"
     for n in (250, 250, 600):
