@@ -59,7 +59,9 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, frozenset]] = [("", 0, frozenset())]
+        # Open elements: name, number, names of it and all around it, and the last two of its block.
+        self.open: list[tuple[str, int, frozenset, tuple]] = [("", 0, frozenset(), (0, frozenset()))]
+        self.names: Counter[str] = Counter()
         self.count = 0
         self.text: list[str] = []
         self.linked = 0
@@ -80,12 +82,11 @@ class _Reader(HTMLParser):
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            around = next(e for e in reversed(self.open) if e[0] not in INLINE)
-            self.blocks.append(Block(text, around[1], around[2], min(1.0, self.linked / len(text))))
+            self.blocks.append(Block(text, *self.open[-1][3], min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
     def end_head(self) -> None:
-        while any(e[0] == "head" for e in self.open):
+        while self.names["head"]:
             self.leave("head")
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -99,7 +100,9 @@ class _Reader(HTMLParser):
             self.leave(tag)
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         self.count += 1
-        self.open.append((tag, self.count, self.open[-1][2] | {tag, *re.findall(r"[a-z]+", words)}))
+        names = self.open[-1][2] | {tag, *re.findall(r"[a-z]+", words)}
+        self.open.append((tag, self.count, names, self.open[-1][3] if tag in INLINE else (self.count, names)))
+        self.names[tag] += 1
         self.links += tag == "a"
         self.skipping += tag in SKIPPED
 
@@ -109,9 +112,10 @@ class _Reader(HTMLParser):
         self.leave(tag)
 
     def leave(self, tag: str) -> None:
-        if any(e[0] == tag for e in self.open):
+        if self.names[tag]:
             while True:
                 name = self.open.pop()[0]
+                self.names[name] -= 1
                 self.links -= name == "a"
                 self.skipping -= name in SKIPPED
                 if name == tag:

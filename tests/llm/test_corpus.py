@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -249,6 +250,14 @@ def test_any_markup_can_be_read():
     assert [b.text for b in html.read_blocks("a<![x[abc]>b<p>c")] == ["ab", "c"]
 
 
+def test_time_to_read_markup_grows_with_its_length():
+    # Made-up markup: many elements left open, and closing tags that match none.
+    started = time.process_time()
+    blocks = html.read_blocks("<div>" * 20_000 + "<b>" * 20_000 + "</p>" * 20_000 + "Text" + "</i>x" * 20_000)
+    assert "".join(b.text for b in blocks) == "Text" + "x" * 20_000
+    assert time.process_time() - started < 5
+
+
 def test_minimum_cut_equals_trying_all_labels():
     rng = random.Random(4)
     for _ in range(60):
