@@ -197,6 +197,19 @@ def test_capacity_is_the_smallest_possible():
         assert sharding.smallest_capacity(sizes, shards) == best[-1]
 
 
+def test_cuts_keep_the_capacity_and_leave_no_small_rest():
+    rng = random.Random(3)
+    for _ in range(500):
+        sizes = np.array([rng.choice((1, 5, 30, 200)) for _ in range(rng.randrange(1, 60))])
+        shards = rng.randrange(1, 9)
+        capacity = sharding.smallest_capacity(sizes, shards)
+        stops = sharding.even_cuts(np.cumsum(sizes), capacity, shards)
+        parts = [sizes[a:b].sum() for a, b in zip([0, *stops], stops)]
+        assert len(stops) == shards and stops == sorted(stops) and stops[-1] == len(sizes) and max(parts) <= capacity
+    stops = sharding.even_cuts(np.arange(1, 1001) * 7, 7 * 300, 8)  # far more capacity than needed
+    assert np.diff([0, *stops]).tolist() == [125] * 8
+
+
 def test_shards_keep_groups_and_number_rows(spark):
     rows = spark.range(3000).selectExpr("id", "id % 7 + 1 as size", "xxhash64(id div 3) as group").repartition(5)
     placed = sharding.assign_shards(rows, 8, "size", "group").collect()
@@ -375,7 +388,7 @@ def test_mixture_weights_are_learned_from_every_training_token(texts, monkeypatc
 # --- all of them --------------------------------------------------------------------
 
 NAMES = ["measures", "base_failed", "kept", "_stratum", "_cut", "n_words", "matches", "ids", "offsets", "decoded", "row",
-         "doc", "set", "size_", "entries", "component_id", "shard", "slot", "count", "hash", "key", "training"]
+         "doc", "set", "size_", "entries", "component_id", "shard", "slot", "_atom", "_part", "_start", "_rank", "count", "hash", "key", "training"]
 
 
 def test_columns_with_names_that_operators_use_stay(spark):
