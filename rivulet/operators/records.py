@@ -18,7 +18,7 @@ def distinct_records(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFra
     return df.dropDuplicates(cols)
 
 
-def content_fingerprints(lines: DataFrame, file_col: str = "file_path",
+def content_fingerprints(lines: DataFrame, file_col: Sequence[str] | str = "file_path",
                          pos_col: str = "line_no", text_col: str = "line") -> DataFrame:
     """Per file: ``n_rows`` and a 128-bit fingerprint of its lines in order.
 
@@ -26,9 +26,10 @@ def content_fingerprints(lines: DataFrame, file_col: str = "file_path",
     combined per file with XOR.  XOR is a partial aggregate, so a file's
     lines are never gathered in one place, and two files get the same
     fingerprint exactly when they hold the same lines at the same positions
-    (up to a 2^-128 chance).
+    (up to a 2^-128 chance).  Given several columns, the parts of a file can be
+    combined with XOR again.
     """
-    return lines.groupBy(file_col).agg(
+    return lines.groupBy(*([file_col] if isinstance(file_col, str) else file_col)).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.bit_xor(F.xxhash64(pos_col, text_col)).alias("fp1"),
         F.bit_xor(F.xxhash64(text_col, pos_col)).alias("fp2"))

@@ -516,3 +516,49 @@ FROM (SELECT source_id, seq, lead(seq) OVER (PARTITION BY source_id ORDER BY seq
       FROM (SELECT DISTINCT source_id, seq FROM relay_feed))
 WHERE next > seq + 1
 """
+
+
+# --- spread of the emitted values -----------------------------------------------------
+
+# The source emits integers from 0 up to this number, which is left out.
+VALUE_COUNT = 10_000
+
+
+def feed_uniformity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and UTC day, how far the values are from an even spread over 0..9999.
+
+    The deviation at x compares the share of values up to x with (x + 1) / 10000.
+    Between two values that occur it is largest at one of the ends, so only those
+    are tried.  Values are counted first: no task orders more than 10,000 rows of a
+    source and day.  Deviations are compared as whole numbers.
+    """
+    keys = ["source_id", "day"]
+    counts = (feed_records(spark, tables_dir).where(F.col("value").between(0, VALUE_COUNT - 1))
+              .groupBy("source_id", utc_date("emitted_at").alias("day"), "value").agg(F.count("*").alias("n")))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("n").over(group.orderBy("value"))
+    ranked = counts.withColumn("upto", upto).withColumn("all", F.sum("n").over(group))
+
+    def deviation(x: F.Column, below: F.Column) -> F.Column:
+        return F.struct(F.abs(below * VALUE_COUNT - (x + 1) * F.col("all")).alias("size"), (-x).alias("minus_x"))
+
+    here = deviation(F.col("value"), F.col("upto"))
+    before = F.when(F.col("value") > 0, deviation(F.col("value") - 1, F.col("upto") - F.col("n")))
+    worst = ranked.groupBy(*keys).agg(F.sum("n").alias("n_values"), F.max(F.greatest(here, before)).alias("worst"))
+    return worst.select(*keys, "n_values",
+                        (F.col("worst.size") / (F.col("n_values") * VALUE_COUNT)).alias("max_deviation"),
+                        (-F.col("worst.minus_x")).cast("int").alias("at_value"))
+
+
+FEED_UNIFORMITY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT seq, source_id, value, CAST(emitted_at AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM number_feed WHERE value BETWEEN 0 AND 9999),
+g AS (SELECT source_id, day, count(*) AS n_values FROM r GROUP BY ALL),
+c AS (SELECT source_id, day, value, count(*) AS n FROM r GROUP BY ALL),
+d AS (SELECT g.source_id, g.day, n_values, x,
+             abs(10000 * sum(coalesce(n, 0)) OVER (PARTITION BY g.source_id, g.day ORDER BY x) - (x + 1) * n_values) AS size
+      FROM g CROSS JOIN range(10000) t(x)
+      LEFT JOIN c ON c.source_id = g.source_id AND c.day = g.day AND c.value = x)
+SELECT source_id, day, n_values, size::DOUBLE / (10000 * n_values) AS max_deviation, x::INTEGER AS at_value
+FROM d QUALIFY row_number() OVER (PARTITION BY source_id, day ORDER BY size DESC, x) = 1
+"""

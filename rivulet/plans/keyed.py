@@ -7,6 +7,8 @@ null value are ignored; keys compare byte for byte.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,3 +109,44 @@ SELECT key, value, write_seq AS from_seq,
        lead(write_seq) OVER (PARTITION BY key ORDER BY write_seq) AS to_seq
 FROM b
 """
+
+
+def _spelling(key: str) -> F.Column:
+    """The key without spaces at both ends, with A-Z in lower case."""
+    return F.translate(F.trim(key), ascii_uppercase, ascii_lowercase)
+
+
+def kv_miss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each GET without a value found none.
+
+    ``reason`` is ``null_key``, ``misspelled`` (an earlier write has the key in another
+    spelling, given as ``similar_key``), ``too_early`` (the key is written later) or
+    ``never_written``.  A key's first write tells which GETs miss; only those
+    look for other spellings.
+    """
+    sets = writes(spark, tables_dir).where("value is not null")
+    first = sets.groupBy("key").agg(F.min("write_seq").alias("first_seq"))
+    missed = materialize(reads(spark, tables_dir).select("read_seq", "key").join(first, "key", "left")
+                         .where("first_seq is null or first_seq >= read_seq"),
+                         f"{new_work_dir(spark, 'kv-misses')}/missed")
+    similar = keyed.kv_as_of_lookup(
+        sets.select("write_seq", _spelling("key").alias("spelling"), F.col("key").alias("similar_key")),
+        missed.where("key is not null").select("read_seq", _spelling("key").alias("spelling")),
+        key="spelling", value="similar_key").where("found").select("read_seq", "similar_key")
+    reason = (F.when(F.col("key").isNull(), "null_key").when(F.col("similar_key").isNotNull(), "misspelled")
+              .when(F.col("first_seq").isNotNull(), "too_early").otherwise("never_written"))
+    return missed.join(similar, "read_seq", "left").select("read_seq", "key", reason.alias("reason"), "similar_key")
+
+
+KV_MISS_JOB_SQL = f"""
+WITH w AS (SELECT DISTINCT write_seq, key, translate(trim(key), '{ascii_uppercase}', '{ascii_lowercase}') AS spelling
+           FROM kv_writes WHERE value IS NOT NULL),
+firsts AS (SELECT key, min(write_seq) AS first_seq FROM w GROUP BY key),
+missed AS (SELECT read_seq, r.key, first_seq, translate(trim(r.key), '{ascii_uppercase}', '{ascii_lowercase}') AS spelling
+           FROM kv_reads r LEFT JOIN firsts f ON r.key = f.key WHERE first_seq IS NULL OR first_seq >= read_seq)
+SELECT m.read_seq, m.key,
+       CASE WHEN m.key IS NULL THEN 'null_key' WHEN w.key IS NOT NULL THEN 'misspelled'
+            WHEN first_seq IS NOT NULL THEN 'too_early' ELSE 'never_written' END AS reason,
+       w.key AS similar_key
+FROM missed m ASOF LEFT JOIN w ON m.spelling = w.spelling AND m.read_seq > w.write_seq
+"""

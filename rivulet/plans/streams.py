@@ -18,7 +18,7 @@ from rivulet.plans import keyed as keyed_plans
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.streaming import feed as feed_streams
-from rivulet.streaming import generator, keyed, visitors
+from rivulet.streaming import generator, keyed, outages, visitors
 from rivulet.streaming.batches import await_completion, latest, read_batches
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -190,6 +190,30 @@ SELECT seq, value,
 FROM w
 """
 
+
+def relay_outage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When how many sources of the relayed feed were losing records at once.
+
+    Many sources at once point to the relay, one alone to the source.
+    """
+    root = new_work_dir(spark, "relay-outages")
+    await_completion(outages.outage_stream(_stream(spark, tables_dir, "relay_feed"), root, f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/periods")
+
+
+RELAY_OUTAGE_JOB_SQL = """
+WITH r AS (
+  SELECT source_id, seq, emitted_at, lead(seq) OVER w AS next_seq, lead(emitted_at) OVER w AS next_at
+  FROM (SELECT DISTINCT source_id, seq, emitted_at FROM relay_feed) WINDOW w AS (PARTITION BY source_id ORDER BY seq)),
+g AS (SELECT source_id, least(emitted_at, next_at) AS a, greatest(emitted_at, next_at) AS b
+      FROM r WHERE next_seq > seq + 1 AND emitted_at <> next_at),
+t AS (SELECT moment, lead(moment) OVER (ORDER BY moment) AS until FROM (SELECT a AS moment FROM g UNION SELECT b FROM g)),
+n AS (SELECT moment, until, count(DISTINCT source_id) AS n FROM t LEFT JOIN g ON a <= moment AND b > moment GROUP BY ALL),
+c AS (SELECT * FROM n QUALIFY lag(n) OVER (ORDER BY moment) IS DISTINCT FROM n)
+SELECT moment AT TIME ZONE 'UTC' AS from_at, until AT TIME ZONE 'UTC' AS to_at, n AS n_sources
+FROM (SELECT moment, lead(moment) OVER (ORDER BY moment) AS until, n FROM c) WHERE n > 0
+"""
+
 STREAM_RESERVOIR_SQL = feed_plans.RESERVOIR_SAMPLE_SQL
 RANGE_ASSIGN_STREAM_SQL = feed_plans.RANGE_ASSIGN_SQL
 CO_FLAT_MAP_STREAM_SQL = feed_plans.CO_FLAT_MAP_SQL

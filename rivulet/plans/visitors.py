@@ -9,6 +9,8 @@ sketches, so lines are scanned once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -355,3 +357,97 @@ def visit_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("line", F.when(~F.col("valid"), F.col("line"))))
     parsed.write.mode("overwrite").partitionBy("valid").parquet(path)
     return spark.read.schema(parsed.schema).parquet(path).select("file_path", "line_no", "visitor", "valid")
+
+
+# --- trusted traffic, retention and networks ------------------------------------------
+
+def visitor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on each log day, how many came on it and on every later one.
+
+    A visitor's log days fit in one small array, so neither its first day nor its
+    returns need a join on visitors.
+    """
+    listed = files(spark, tables_dir).select("file_path", "log_date")
+    days = (_distinct_pairs(spark, tables_dir).join(listed, "file_path")
+            .groupBy("item").agg(F.collect_set("log_date").alias("days")))
+    counts = (days.select(F.array_min("days").alias("first_date"), F.explode("days").alias("log_date"))
+              .groupBy("first_date", "log_date").agg(F.count("*").alias("n")))
+    pairs = (listed.agg(F.collect_set("log_date").alias("days"))
+             .select("days", F.explode("days").alias("first_date"))
+             .select("first_date", F.explode(F.filter("days", lambda d: d >= F.col("first_date"))).alias("log_date")))
+    return pairs.join(counts, ["first_date", "log_date"], "left").select(
+        "first_date", "log_date", F.coalesce("n", F.lit(0)).alias("n_visitors"))
+
+
+VISITOR_RETENTION_JOB_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT f.log_date, {_ITEM_SQL} AS item
+  FROM visit_lines l JOIN visit_files f USING (file_path)),
+firsts AS (SELECT item, min(log_date) AS first_date FROM seen GROUP BY item),
+days AS (SELECT DISTINCT log_date FROM visit_files)
+SELECT a.log_date AS first_date, b.log_date, count(s.item) AS n_visitors
+FROM days a JOIN days b ON a.log_date <= b.log_date
+LEFT JOIN (SELECT * FROM seen JOIN firsts USING (item)) s
+  ON s.first_date = a.log_date AND s.log_date = b.log_date
+GROUP BY a.log_date, b.log_date
+"""
+
+
+def visit_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct visitors of every log day, with every dropped line accounted for.
+
+    Of the files of a day with the same cleaned lines one counts; the lines of the
+    others are ``n_resent``.  Lines without an address are ``n_invalid``.  Lines are
+    parsed once, into counts and fingerprints by file and visitor.  A resent file
+    has no visitors of its own, so distinct visitors need not know which file counts.
+    """
+    listed = files(spark, tables_dir).select("file_path", "log_date")
+    cleaned = lines(spark, tables_dir).withColumn("line", strip_line("line"))
+    by_visitor = materialize(
+        content_fingerprints(cleaned.withColumn("visitor", canonical_address("line")), ["file_path", "visitor"])
+        .join(listed, "file_path"), f"{new_work_dir(spark, 'visit-traffic')}/visitors")
+    visitors = (by_visitor.where("visitor is not null").select("log_date", "visitor").distinct()
+                .groupBy("log_date").agg(F.count("*").alias("n_visitors")))
+    valid = F.col("visitor").isNotNull()
+    by_file = by_visitor.groupBy("log_date", "file_path").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum(F.when(valid, F.col("n_rows")).otherwise(0)).alias("n_valid"),
+        F.bit_xor("fp1").alias("fp1"), F.bit_xor("fp2").alias("fp2"))
+    by_day = (by_file.groupBy("log_date", "n_rows", "n_valid", "fp1", "fp2").agg(F.count("*").alias("n_files"))
+              .groupBy("log_date").agg(
+                  F.sum("n_valid").alias("n_visits"), F.sum(F.expr("n_rows - n_valid")).alias("n_invalid"),
+                  F.sum(F.expr("n_rows * (n_files - 1)")).alias("n_resent")))
+    return (listed.select("log_date").distinct().join(by_day, "log_date", "left").join(visitors, "log_date", "left")
+            .select("log_date", *[F.coalesce(n, F.lit(0)).alias(n)
+                                  for n in ("n_visits", "n_visitors", "n_invalid", "n_resent")]))
+
+
+# Parts of an address that name its network, from single addresses to large blocks.
+IPV4_PARTS = (4, 3, 2, 1)
+IPV6_PARTS = (8, 4, 3, 2)
+# A network is heavy from this share of all visits on: one in a hundred.
+HEAVY_ONE_IN = 100
+
+
+def heavy_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks that send at least 1% of all visits, counting no visit for two of them.
+
+    Visits are counted by address, then rolled up from each prefix length to the
+    next shorter one, leaving behind those of networks already found heavy.
+    """
+    addresses = (lines(spark, tables_dir).select(canonical_address(strip_line("line")).alias("prefix"))
+                 .where("prefix is not null").groupBy("prefix").agg(F.count("*").alias("n_visits")))
+    level = materialize(addresses.withColumn("n_own", F.col("n_visits")),
+                        f"{new_work_dir(spark, 'heavy-networks')}/addresses")
+    total = level.agg(F.sum("n_visits")).first()[0] or 0
+    is_heavy = F.col("n_own") * HEAVY_ONE_IN >= total
+    ipv6 = F.col("prefix").contains(":")
+    found = []
+    for four, six in zip(IPV4_PARTS, IPV6_PARTS):
+        if found:
+            shorter = F.when(ipv6, F.substring_index("prefix", ":", six)).otherwise(
+                F.substring_index("prefix", ".", four))
+            level = level.groupBy(shorter.alias("prefix")).agg(
+                F.sum("n_visits").alias("n_visits"), F.sum(F.when(is_heavy, 0).otherwise(F.col("n_own"))).alias("n_own"))
+        rest = F.when(ipv6, F.lit(":0" * (8 - six) + f"/{16 * six}")).otherwise(F.lit(".0" * (4 - four) + f"/{8 * four}"))
+        found.append(level.where(is_heavy).select(F.concat("prefix", rest).alias("network"), "n_own", "n_visits"))
+    return reduce(DataFrame.union, found)

@@ -1,7 +1,9 @@
 """Every job against its reference SQL, estimates against exact counts,
 and the shape of the physical plans that matter at scale."""
 
+import collections
 import glob
+import ipaddress
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,6 +28,8 @@ WITH_SQL = [
     (feed, "feedback_iterate_until"), (feed, "feed_seq_gaps"), (visitors, "new_visitor_job"),
     (keyed, "kv_upsert"), (keyed, "kv_lookup"), (keyed, "kv_set_get_job"),
     (keyed, "kv_history_job"), (feed, "range_sorted_export_job"),
+    (keyed, "kv_miss_job"), (visitors, "visitor_retention_job"), (feed, "feed_uniformity_report"),
+    (streams, "relay_outage_job"),
     (generated, "synthetic_table"), (generated, "synthetic_csv_job"),
     (generated, "record_csv_ingest_job"),
     (streams, "stream_reservoir"), (streams, "range_assign_stream"),
@@ -210,3 +214,63 @@ def test_visit_lines_are_parsed_or_quarantined(spark, scratch):
     assert {r.line_no: r.visitor for r in rows if r.valid} == {
         0: "10.0.0.1", 1: "2001:db8:0:0:0:0:0:1", 2: "2001:db8:0:0:0:0:0:1"}
     assert sorted(r.line_no for r in rows if not r.valid) == [3, 4, 5, 6]
+
+
+def address(line):
+    """The address of a cleaned log line and how many bits it has, or None."""
+    try:
+        found = ipaddress.ip_address(line) if "%" not in line else None
+    except ValueError:
+        return None
+    return found and (int(found), found.max_prefixlen)
+
+
+def cleaned(line):
+    return line.removeprefix("\ufeff").strip(" \t\r")
+
+
+def test_traffic_accounts_for_every_line(spark, tables):
+    days = dict(duck_for(tables).sql("SELECT file_path, log_date FROM visit_files").fetchall())
+    contents = collections.defaultdict(list)
+    for path, number, line in duck_for(tables).sql("SELECT file_path, line_no, line FROM visit_lines ORDER BY ALL").fetchall():
+        contents[path].append((number, cleaned(line)))
+    expected = {day: [0, set(), 0, 0] for day in days.values()}
+    seen = set()
+    for path, body in contents.items():
+        if path not in days:
+            continue
+        day = expected[days[path]]
+        if (days[path], tuple(body)) in seen:
+            day[3] += len(body)
+            continue
+        seen.add((days[path], tuple(body)))
+        found = [address(line) for _, line in body]
+        day[0] += sum(a is not None for a in found)
+        day[1] |= set(found) - {None}
+        day[2] += found.count(None)
+    got = visitors.visit_traffic_job(spark, tables).collect()
+    assert {tuple(r) for r in got} == {(d, a, len(v), i, r) for d, (a, v, i, r) in expected.items()}
+    assert len(got) == len(expected)
+
+
+def test_heavy_networks_equal_a_plain_count(spark, tables):
+    lines = [cleaned(line) for line, in duck_for(tables).sql("SELECT line FROM visit_lines").fetchall()]
+    visits = collections.Counter(a for a in map(address, lines) if a)
+    left, expected = dict(visits), set()
+    for lengths in ({32: 32, 128: 128}, {32: 24, 128: 64}, {32: 16, 128: 48}, {32: 8, 128: 32}):
+        own, every = collections.Counter(), collections.Counter()
+        for (number, bits), n in visits.items():
+            network = (number >> bits - lengths[bits], bits)
+            own[network] += left[number, bits]
+            every[network] += n
+        heavy = {network for network, n in own.items() if 100 * n >= sum(visits.values())}
+        for number, bits in visits:
+            if (number >> bits - lengths[bits], bits) in heavy:
+                left[number, bits] = 0
+        for number, bits in heavy:
+            low = number << bits - lengths[bits]
+            name = (str(ipaddress.IPv4Address(low)) if bits == 32
+                    else ":".join(f"{low >> s & 0xFFFF:x}" for s in range(112, -1, -16)))
+            expected.add((f"{name}/{lengths[bits]}", own[number, bits], every[number, bits]))
+    got = visitors.heavy_network_report(spark, tables).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
