@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import itertools
 import math
 import os
 import random
@@ -458,3 +459,49 @@ def test_nested_quotes_link_to_their_source(spark):
     found = {r.turn: (r.reply_to, [tuple(q) for q in r.quotes or []]) for r in rows.collect()}
     assert found == {0: (None, []), 1: (0, [(1, 0, 1)]), 2: (1, [(1, 1, 1), (2, 0, 2)]), 3: (0, [(3, 0, 1)]),
                      4: (1, [(2, 1, 1), (3, 0, 1)])}
+
+
+def quoted_sources(turns):
+    """Which message every line of every passage quotes, in plain loops: counts by turn, level and source."""
+    own = {t: [x for x in text.split("\n") if x[0] != ">"] for t, text in turns}
+    votes = collections.Counter()
+    for t, text in turns:
+        for level, passage in itertools.groupby(text.split("\n"), lambda x: x.count(">")):
+            lines = [x.lstrip("> ") for x in passage]
+            blocks = [(0, len(lines))] + [(i, n) for n in (8, 4, 2, 1) for i in range(0, len(lines) - n + 1, n)]
+            for place in range(len(lines)) if level else ():
+                for i, n in sorted((b for b in blocks if b[0] <= place < b[0] + b[1]), key=lambda b: -b[1]):
+                    sources = [s for s in own if s < t and any(own[s][j:j + n] == lines[i:i + n] for j in range(len(own[s])))]
+                    if sources:
+                        votes[t, level, max(sources)] += 1
+                        break
+    return votes
+
+
+def test_passages_link_as_a_whole(spark):
+    # Made-up messages for the test.
+    turns = [(1, "Yes\nPlan A is ready"), (2, "Yes"), (3, "> Yes\n> Plan A is ready\nGood"), (4, "ready\nYes")]
+    rows = quotations.link_quotes(spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, text string"))
+    assert {r.turn: r.reply_to for r in rows.collect()} == {1: None, 2: None, 3: 1, 4: None}
+
+
+def test_quotes_equal_a_plain_search_in_random_conversations(spark):
+    # Made-up messages of few different lines, which quote runs of earlier ones, some with a changed line.
+    rng = random.Random(6)
+    talks = {}
+    for c in range(12):
+        turns = talks[c] = []
+        for t in range(12):
+            lines = []
+            for level in rng.sample([1, 2, 3], rng.randrange(3)) if t else ():
+                source = [x.lstrip("> ") for x in rng.choice(turns)[1].split("\n")]
+                start = rng.randrange(len(source))
+                part = source[start:start + rng.randrange(1, 9)]
+                if rng.random() < 0.3:
+                    part[rng.randrange(len(part))] = "changed"
+                lines += [">" * level + " " + x for x in part]
+            turns.append((t, "\n".join(lines + [rng.choice("abcd") for _ in range(rng.randrange(1, 9))])))
+    rows = quotations.link_quotes(spark.createDataFrame(
+        [(c, *t) for c, turns in talks.items() for t in turns], "conv_id long, turn long, text string")).collect()
+    found = {c: {(r.turn, q.level, q.source): q.lines for r in rows if r.conv_id == c for q in r.quotes or []} for c in talks}
+    assert found == {c: dict(quoted_sources(turns)) for c, turns in talks.items()}
