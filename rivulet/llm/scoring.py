@@ -17,7 +17,8 @@ their counts.  A text starts after an end token.
 Tokens travel packed, a few megabytes at a time.  If a token or the word before
 it is rare, it goes to the task of that rare word, which so meets all that follows
 the word and can count it; other tokens are spread by word pair, so no word is
-too frequent.  Where both words are rare, their counts are joined to the token.
+too frequent.  Nor is a pair: those that make up at least one in ``COMMON_PAIRS`` training
+tokens are counted beforehand and sent to the workers, and their tokens stay where they are.  Where both words are rare, their counts are joined to the token.
 Each task sends back sums for the texts of each block.
 
 Words are compared in lower case (A-Z) by 64-bit hashes, and every text ends
@@ -43,6 +44,7 @@ from rivulet.llm import words as W
 from rivulet.llm.storage import shuffles_removed, stored
 
 CONTEXTS = 1 << 17
+COMMON_PAIRS = 1 << 14
 BUCKETS = 24
 TOKENS_PER_TASK = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
@@ -84,8 +86,17 @@ class Model:
         self.hashes, self.counts = hashes[order], np.concatenate([[0], counts[order]])
         self.total, self.distinct = total, distinct
         self.weights = np.full((BUCKETS, 3), [0.4, 0.5, 0.1] if total else [0.0, 0.0, 1.0])
+        self.pairs = self.uses = np.zeros(0, np.int64)  # common pairs in order, and their counts
         self._close()
 
+    def common(self, before: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Count of each pair of numbered words that is a common one, 0 for the others."""
+        if not len(self.pairs):
+            return np.zeros(len(number), np.int64)
+        pair = before << 32 | number
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.uses[at], 0)
+
     def _close(self) -> None:
         """Make the weights of each bucket add up to 1, without the first for unseen contexts."""
         self.weights[0, 0] = 0
@@ -121,6 +132,26 @@ class Model:
         self._close()
 
 
+def _count_common_pairs(texts: DataFrame, sent, least: int) -> DataFrame:
+    """``pair`` (numbers of two words) and ``n`` of the pairs seen at least ``least`` times in training.
+
+    Both words of such a pair are as frequent, so only pairs of such words are counted.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        frequent = model.counts >= least
+        for part in _parts(batches, "text"):
+            tokens, text, _ = _tokens(part.column("text"))
+            number = model.number(tokens)
+            before = np.roll(number, 1)
+            wanted = frequent[number] & frequent[before] & np.asarray(part.column("training"))[text]
+            pairs, n = np.unique((before << 32 | number)[wanted], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    return (texts.select("text", "training").mapInArrow(run, "pair long, n long")
+            .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("pair"))
+
+
 def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataFrame:
     """Packed tokens by task, only those of training texts for ``learning``.
 
@@ -140,7 +171,7 @@ def _pack(texts: DataFrame, key: str, sent, tasks: int, learning: bool) -> DataF
             alone = (number == 0) | (before == 0)
             task = (W.mix(np.where(alone, rare, W.mix(tokens) + before.astype(np.uint64)))
                     % np.uint64(tasks)).astype(np.int64)
-            wanted = np.flatnonzero(training[text]) if learning else np.arange(len(text))
+            wanted = np.flatnonzero((model.common(before, number) == 0) & (training[text] | (not learning)))
             order = wanted[np.argsort(task[wanted], kind="stable")]
             task = task[order]
             number, text = number[order], text[order]
@@ -216,13 +247,20 @@ def _bucket(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(before + 1).astype(int), BUCKETS - 1)
 
 
-def _grouped(before: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
-    """Tokens grouped by context bucket and about the same estimates: how many, and the sums of the first two."""
+def _grouped(before: np.ndarray, shares: np.ndarray, times: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Tokens grouped by context bucket and about the same estimates: how many, and the sums of the first two.
+
+    Each counts as often as ``times`` says, once if it is not given.
+    """
+    times = np.ones(len(shares)) if times is None else times
     parts = np.minimum(np.round(-4 * np.log2(np.maximum(shares[:, :2], 2.0 ** -63))), 252).astype(np.int64)
-    kinds, group, n = np.unique(_bucket(before) << 16 | parts[:, 0] << 8 | parts[:, 1],
-                                return_inverse=True, return_counts=True)
-    return {"kind": kinds, "n": n} | {name: np.bincount(group, shares[:, i], minlength=len(kinds)).astype(float)
-                                      for i, name in enumerate(("pair", "alone"))}
+    kinds, group = np.unique(_bucket(before) << 16 | parts[:, 0] << 8 | parts[:, 1], return_inverse=True)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(group, values * times, minlength=len(kinds)).astype(float)
+
+    return {"kind": kinds, "n": total(np.ones(len(shares))).astype(np.int64),
+            "pair": total(shares[:, 0]), "alone": total(shares[:, 1])}
 
 
 def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -245,6 +283,8 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
              .agg(F.min("n")).first()[0])
     top = counts.where(F.col("n") >= F.lit(least)).toPandas()  # at most CONTEXTS rows
     model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct)
+    common = _count_common_pairs(texts, context.broadcast(model), total // COMMON_PAIRS + 1).toPandas()  # at most COMMON_PAIRS rows
+    model.pairs, model.uses = common["pair"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     sent = context.broadcast(model)
     tasks = int(2 * total // TOKENS_PER_TASK) + 1
 
@@ -269,7 +309,9 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
         spread = (_pack(texts, key, sent, tasks, True).groupBy("task").applyInArrow(kinds_of_task, groups)
                   .union(pairs.mapInArrow(kinds_of_pairs, groups)).groupBy("kind")
                   .agg(*[F.sum(c).alias(c) for c in ("n", "pair", "alone")]).toPandas())
-    model.learn(spread.to_numpy(float))
+    after, alone = model.counts[model.pairs >> 32], model.counts[model.pairs & (1 << 32) - 1]
+    known = _grouped(after - 1, model.shares(model.uses, after, alone, 1), model.uses)
+    model.learn(np.concatenate([spread.to_numpy(float), np.column_stack(list(known.values()))]))
     ready = context.broadcast(model)
 
     def logs(seen: np.ndarray, before: np.ndarray, alone: np.ndarray) -> tuple:
@@ -307,13 +349,21 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
         return pa.table({"block": np.full(n, group["block"][0].as_py()), "place": np.arange(n)} | sums)
 
     def name_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ready.value
         partition = TaskContext.get().partitionId()
         for count, part in enumerate(_parts(batches, "text")):
-            sizes = W.count_words(part.column("text")) + 1
+            tokens, text, sizes = _tokens(part.column("text"))
+            number = model.number(tokens)
+            before = np.roll(number, 1)
+            seen = model.common(before, number)
+            here = np.flatnonzero(seen)
+            sums = [np.bincount(text[here], values, minlength=len(sizes)).astype(float) for _, values, _ in
+                    logs(seen[here], model.counts[before[here]], model.counts[number[here]])]
             yield pa.RecordBatch.from_arrays([
                 part.column(key), part.column("training"), pa.array(sizes, pa.int64()),
-                pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes)))],
-                [key, "training", "n_tokens", "block", "place"])
+                pa.array(np.full(len(sizes), partition << 32 | count)), pa.array(np.arange(len(sizes))),
+                *map(pa.array, sums)],
+                [key, "training", "n_tokens", "block", "place", "common_base", "common_score", "common_known"])
 
     lists = "block long, place array<smallint>, base array<double>, score array<float>, known array<int>"
     sums = (_pack(texts, key, ready, tasks, False).groupBy("task").applyInArrow(add_up, lists)
@@ -322,9 +372,15 @@ def score(texts: DataFrame, key: str = "doc_id") -> DataFrame:
             .applyInArrow(by_text, "block long, place long, base double, score double, known double"))
     kind = texts.schema[key].dataType.simpleString()
     named = texts.select(key, "text", "training").mapInArrow(
-        name_texts, f"`{key}` {kind}, training boolean, n_tokens long, block long, place long")
+        name_texts, f"`{key}` {kind}, training boolean, n_tokens long, block long, place long, "
+                    "common_base double, common_score double, common_known double")
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
-    return named.join(sums, ["block", "place"]).select(
-        key, "training", "n_tokens", F.col("known").cast("bigint").alias("n_known"),
+
+    def both(name: str) -> F.Column:
+        return F.coalesce(name, F.lit(0.0)) + F.col(f"common_{name}")
+
+    # A text of common pairs alone has no other sums.
+    return named.join(sums, ["block", "place"], "left").select(
+        key, "training", "n_tokens", both("known").cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (both("base") - F.col("n_tokens") * scale).alias("base_score"), both("score").alias("score"))

@@ -320,8 +320,9 @@ def test_scores_use_all_counts_and_beat_single_words(texts, monkeypatch, frequen
 def test_every_word_is_a_context_of_its_own(texts, monkeypatch):
     documents = [(i, made_up(i, 50)) for i in range(60)] + [(60, "never seen before w1"), (61, None)]
     scores = []
-    for frequent in (scoring.CONTEXTS, 150, 10, 0):
+    for frequent, common in ((scoring.CONTEXTS, scoring.COMMON_PAIRS), (scoring.CONTEXTS, 1), (150, 1000), (10, 1), (0, 1000)):
         monkeypatch.setattr(scoring, "CONTEXTS", frequent)
+        monkeypatch.setattr(scoring, "COMMON_PAIRS", common)
         monkeypatch.setattr(scoring, "TOKENS_PER_TASK", 1000)
         rows = scoring.score(texts(documents).withColumn("training", F.col("doc_id") < 45)).collect()
         scores.append([(r.n_known, r.base_score, r.score) for r in sorted(rows, key=lambda r: r.doc_id)])
@@ -355,7 +356,9 @@ def mixture(documents, held):
     return probability, [*word, "never seen"]
 
 
-def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(texts):
+@pytest.mark.parametrize("common", [scoring.COMMON_PAIRS, 200])
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(texts, monkeypatch, common):
+    monkeypatch.setattr(scoring, "COMMON_PAIRS", common)
     rng = random.Random(9)
     documents = [(i, " ".join(rng.choices(WORDS, [1 / (k + 1) for k in range(400)], k=80))) for i in range(300)]
     documents += [(300, "w1 new w2 new new w3"), (301, None), (302, "the " * 50)]
