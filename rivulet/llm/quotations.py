@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.storage import free_name
+from rivulet.llm.storage import free_name, stored
 
 MARKS = r"^(\s*>)+"
 STRETCH = 1024
@@ -67,7 +67,8 @@ def _passages(messages: DataFrame, conversation: str, turn: str, text: str) -> D
 
 def _answers(messages: DataFrame, conversation: str, turn: str, text: str) -> DataFrame:
     """``c``, ``t``, ``reply_to`` and ``quotes`` of the messages that quote another one."""
-    passages = _passages(messages, conversation, turn, text).withColumn("runs", F.expr(_RUNS))
+    # Written once: several steps read the passages, and finding them costs the most.
+    passages = stored(_passages(messages, conversation, turn, text)).withColumn("runs", F.expr(_RUNS))
     quoted = passages.where("level > 0").withColumn("lengths", F.expr(_LENGTHS))
     blocks = quoted.select("c", "t", F.struct("message", "level", "passage").alias("passage"), F.explode(F.expr(
         f"flatten(transform(lengths, n -> transform(sequence(0, size(lines) - n, n), i -> struct(n, i, {_RUN} as run))))"
