@@ -19,7 +19,7 @@ from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
 from rivulet.operators.records import content_fingerprints, copies_of_earlier
-from rivulet.session import materialize, new_work_dir
+from rivulet.session import materialize, new_work_dir, unsorted_partitions
 from rivulet.sources.tables import read_table
 
 # Label of lines whose file is unlisted or has no known source.
@@ -355,7 +355,8 @@ def visit_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("visitor", canonical_address(strip_line("line")))
               .withColumn("valid", F.col("visitor").isNotNull())
               .withColumn("line", F.when(~F.col("valid"), F.col("line"))))
-    parsed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    with unsorted_partitions(spark, 2):
+        parsed.write.mode("overwrite").partitionBy("valid").parquet(path)
     return spark.read.schema(parsed.schema).parquet(path).select("file_path", "line_no", "visitor", "valid")
 
 

@@ -216,6 +216,22 @@ def test_visit_lines_are_parsed_or_quarantined(spark, scratch):
     assert sorted(r.line_no for r in rows if not r.valid) == [3, 4, 5, 6]
 
 
+def test_parsed_visit_lines_are_written_without_a_sort(spark, scratch):
+    rows = [("f", n, "10.0.0.1" if n % 3 else "-") for n in range(1000)]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").write.parquet(f"{scratch}/visit_lines.parquet")
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    bus, runs = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    bus.waitUntilEmpty()
+    before = runs.executionsCount()
+    assert visitors.visit_line_ingest_job(spark, scratch).where("valid").count() == 666
+    bus.waitUntilEmpty()
+    runs = runs.executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(before, runs.size())]
+    assert any("InsertIntoHadoopFsRelationCommand" in plan for plan in plans)
+    assert not any("Sort" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+
+
 def address(line):
     """The address of a cleaned log line and how many bits it has, or None."""
     try:
