@@ -4,9 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task groups, so that its memory does not grow with the table.
+ROWS_PER_TASK = 500_000
+
+
+def deal_out(df: DataFrame, n_rows: int, by: Sequence[str]) -> DataFrame:
+    """``df``, of about ``n_rows`` rows, dealt out by ``by`` to as many tasks as it needs.
+
+    For groups that are almost as many as the rows.  Grouped where they were read,
+    each task would keep nearly all its rows in memory; grouped by ``by`` after
+    this, it keeps about ``ROWS_PER_TASK``, and the rows move only once.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+    return df.repartition(tasks, *by)
+
+
+def block_of(pos_col: str = "line_no") -> Column:
+    """Number of the stretch of a long file that a line is in.
+
+    Grouping by it too keeps a line that fills a long file out of a single task.
+    """
+    return F.floor(F.col(pos_col) / ROWS_PER_TASK)
+
 
 def distinct_records(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFrame:
     """One row per key; rows sharing a key are exact copies of one record.

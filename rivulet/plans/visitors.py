@@ -18,7 +18,7 @@ from rivulet.functions.addresses import canonical_address, strip_line
 from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
-from rivulet.operators.records import content_fingerprints, copies_of_earlier
+from rivulet.operators.records import block_of, content_fingerprints, copies_of_earlier, deal_out
 from rivulet.session import materialize, new_work_dir, unsorted_partitions
 from rivulet.sources.tables import read_table
 
@@ -84,9 +84,19 @@ ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM visit_lines"
 
 
 def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``file_path, item, c``: each distinct item of a file with its line count."""
-    return items(spark, tables_dir).groupBy("file_path", "item").agg(
-        F.count(F.lit(1)).alias("c"))
+    """``file_path, item, c``: each distinct item of a file with its line count.
+
+    In files longer than one task groups, items are first counted by stretches
+    of the file, so that a frequent one is not left to a single task.
+    """
+    pair = ["file_path", "item"]
+    rows = lines(spark, tables_dir).select(
+        "file_path", strip_one_cr("line").alias("item"), block_of("line_no").alias("block"))
+    n_rows, last_block = rows.agg(F.count(F.lit(1)), F.max("block")).first()
+    counts = rows.select(*pair, "block", F.lit(1).alias("c"))
+    if last_block:
+        counts = deal_out(counts, n_rows, [*pair, "block"]).groupBy(*pair, "block").agg(F.sum("c").alias("c"))
+    return deal_out(counts.select(*pair, "c"), n_rows, pair).groupBy(*pair).agg(F.sum("c").alias("c"))
 
 
 def exact_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +104,7 @@ def exact_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines collapse to distinct ``(file, item)`` pairs with their counts
     first; per-file counts and the overall distinct count both read those
-    pairs, and the hot item is collapsed map-side before any shuffle.
+    pairs, so the hot item has one row per file by then.
     """
     pairs = _distinct_pairs(spark, tables_dir)
     per_file = pairs.groupBy("file_path").agg(

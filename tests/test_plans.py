@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import last_day_start
-from rivulet.operators import ranges
+from rivulet.operators import ranges, records
 from rivulet.plans import feed, generated, keyed, streams, visitors
 from tests.conftest import bag, duck_for
 
@@ -232,6 +232,23 @@ def test_parsed_visit_lines_are_written_without_a_sort(spark, scratch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
 
 
+def largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_visitors_of_a_file_are_counted_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(records, "ROWS_PER_TASK", 100)
+    rows = [(f"f{n % 2}", n // 2, "10.0.0.1" if n % 5 == 0 else f"10.0.{n // 200}.{n % 200}") for n in range(6000)]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").write.parquet(f"{scratch}/visit_lines.parquet")
+    pairs = visitors._distinct_pairs(spark, scratch)
+    counts = collections.Counter((path, line) for path, _, line in rows)
+    assert {(r.file_path, r.item): r.c for r in pairs.collect()} == counts and pairs.count() == len(counts)
+    assert largest_task(pairs) <= 200
+    found = {r.file_path: (r.n_rows, r.n_distinct) for r in visitors.exact_unique_visitors(spark, scratch).collect()}
+    assert found == {**{f: (3000, sum(path == f for path, _ in counts)) for f in ("f0", "f1")},
+                     None: (6000, len({line for _, line in counts}))}
+
+
 def address(line):
     """The address of a cleaned log line and how many bits it has, or None."""
     try:
