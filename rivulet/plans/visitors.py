@@ -409,14 +409,17 @@ def visit_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Of the files of a day with the same cleaned lines one counts; the lines of the
     others are ``n_resent``.  Lines without an address are ``n_invalid``.  Lines are
-    parsed once, into counts and fingerprints by file and visitor.  A resent file
+    parsed once, into counts and fingerprints by file and visitor (and by stretch of
+    a very long file), which add up to those of the file.  A resent file
     has no visitors of its own, so distinct visitors need not know which file counts.
     """
     listed = files(spark, tables_dir).select("file_path", "log_date")
     cleaned = lines(spark, tables_dir).withColumn("line", strip_line("line"))
+    part = ["file_path", "visitor", "block"]
+    parsed = cleaned.withColumn("visitor", canonical_address("line")).withColumn("block", block_of("line_no"))
     by_visitor = materialize(
-        content_fingerprints(cleaned.withColumn("visitor", canonical_address("line")), ["file_path", "visitor"])
-        .join(listed, "file_path"), f"{new_work_dir(spark, 'visit-traffic')}/visitors")
+        content_fingerprints(deal_out(parsed, cleaned.count(), part), part).join(listed, "file_path"),
+        f"{new_work_dir(spark, 'visit-traffic')}/visitors")
     visitors = (by_visitor.where("visitor is not null").select("log_date", "visitor").distinct()
                 .groupBy("log_date").agg(F.count("*").alias("n_visitors")))
     valid = F.col("visitor").isNotNull()

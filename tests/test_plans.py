@@ -2,6 +2,7 @@
 and the shape of the physical plans that matter at scale."""
 
 import collections
+import datetime
 import glob
 import ipaddress
 
@@ -286,6 +287,25 @@ def test_traffic_accounts_for_every_line(spark, tables):
     assert len(got) == len(expected)
 
 
+def test_traffic_is_counted_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(records, "ROWS_PER_TASK", 100)
+    sizes, fingerprints = [], visitors.content_fingerprints
+    monkeypatch.setattr(visitors, "content_fingerprints",
+                        lambda rows, by: sizes.append(largest_task(rows)) or fingerprints(rows, by))
+    body = ["10.0.0.1" if n % 5 == 0 else "-" if n % 5 == 1 else f"10.0.{n // 200}.{n % 200}" for n in range(2000)]
+    # The second file is the first one sent again; the third lacks its last line.
+    rows = [(f, n, line) for f, end in (("f0", 2000), ("f1", 2000), ("f2", 1999)) for n, line in enumerate(body[:end])]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").write.parquet(f"{scratch}/visit_lines.parquet")
+    day = datetime.date(2026, 11, 1)
+    at = datetime.datetime(2026, 11, 2)
+    (spark.createDataFrame([(f"f{n}", "edge", day, at) for n in range(3)],
+                           "file_path string, source string, log_date date, delivered_at timestamp")
+     .write.parquet(f"{scratch}/visit_files.parquet"))
+    got = visitors.visit_traffic_job(spark, scratch).collect()
+    assert [tuple(r) for r in got] == [(day, 3199, len(set(body) - {"-"}), 800, 2000)]
+    assert len(sizes) == 1 and sizes[0] <= 200
+
+
 def test_heavy_networks_equal_a_plain_count(spark, tables):
     lines = [cleaned(line) for line, in duck_for(tables).sql("SELECT line FROM visit_lines").fetchall()]
     visits = collections.Counter(a for a in map(address, lines) if a)
