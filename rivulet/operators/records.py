new_visitor_job: move each visitor line once instead of three times

Symptom: new_visitor_job shuffled lines by file and visitor, again by day and visitor, and again by visitor, and read the first of these shuffles twice.
Evidence: over 7.2 million lines it wrote 288 MB and read 405 MB of shuffle data; two stages that group the same lines took 15 s of CPU time each.
Fix: lines get their log day first and go straight to the task of their visitor, where its days and its first day are found together. Frequent visitors are found in the pass that counts the lines, and counted by file where they are read, so they don't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 473 s, shuffle 3.27 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 254 -> 126 MB; at 6 GB of input CPU 3797 -> 1753 s, shuffle 21.23 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 8.45 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 520 MB; with hot keys, at 1 GB of input CPU 792 -> 413 s, shuffle 3.27 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 254 -> 126 MB.

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 # Rows that one task groups, so that its memory does not grow with the table.
 ROWS_PER_TASK = 500_000
+# Values are counted in this many groups to find the frequent ones.
+VALUE_GROUPS = 4096
+# A group with more than this many times an even share of the rows has a frequent value.
+FREQUENT_TIMES = 16
 
 
 def deal_out(df: DataFrame, n_rows: int, by: Sequence[str]) -> DataFrame:
@@ -30,6 +34,20 @@ def block_of(pos_col: str = "line_no") -> Column:
     return F.floor(F.col(pos_col) / ROWS_PER_TASK)
 
 
+def frequent_values(df: DataFrame, col: str) -> tuple[int, Column | None]:
+    """How many rows ``df`` has, and which hold a value of ``col`` too frequent to deal out by it.
+
+    Rows are counted by a fixed number of groups of values, cut by hash, so the counts
+    stay few at any size.  Other values in the group of a frequent one are taken as
+    frequent too; they are at most one in ``FREQUENT_TIMES``.  None if no value is frequent.
+    """
+    group = F.pmod(F.xxhash64(col), F.lit(VALUE_GROUPS))
+    counts = dict(df.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n")).collect())
+    n_rows = sum(counts.values())
+    large = [g for g, n in counts.items() if n * VALUE_GROUPS > n_rows * FREQUENT_TIMES]
+    return n_rows, group.isin(large) if large else None
+
+
 def distinct_records(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFrame:
     """One row per key; rows sharing a key are exact copies of one record.
 

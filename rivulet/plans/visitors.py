@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.addresses import canonical_address, strip_line
 from rivulet.functions.dates import utc_date
 from rivulet.functions.items import strip_one_cr
 from rivulet.operators import cardinality
-from rivulet.operators.records import block_of, content_fingerprints, copies_of_earlier, deal_out
+from rivulet.operators.records import (block_of, content_fingerprints, copies_of_earlier, deal_out,
+                                       frequent_values)
 from rivulet.session import materialize, new_work_dir, unsorted_partitions
 from rivulet.sources.tables import read_table
 
@@ -83,15 +84,20 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM visit_lines"
 
 
-def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _distinct_pairs(spark: SparkSession, tables_dir: str, listed: DataFrame | None = None) -> DataFrame:
     """``file_path, item, c``: each distinct item of a file with its line count.
 
     In files longer than one task groups, items are first counted by stretches
     of the file, so that a frequent one is not left to a single task.
+
+    Given ``listed`` (``file_path, log_date``), each distinct item of a log day
+    instead: ``log_date, item, c``.  All days of an item are then in one task.
     """
     pair = ["file_path", "item"]
     rows = lines(spark, tables_dir).select(
         "file_path", strip_one_cr("line").alias("item"), block_of("line_no").alias("block"))
+    if listed is not None:
+        return _distinct_by_day(rows.select(*pair), listed)
     n_rows, last_block = rows.agg(F.count(F.lit(1)), F.max("block")).first()
     counts = rows.select(*pair, "block", F.lit(1).alias("c"))
     if last_block:
@@ -99,6 +105,21 @@ def _distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_out(counts.select(*pair, "c"), n_rows, pair).groupBy(*pair).agg(F.sum("c").alias("c"))
 
 
+def _distinct_by_day(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``log_date, item, c`` from ``file_path, item``, moving each line only once.
+
+    Lines go to the task of their item.  The few frequent items are counted by file
+    where they are read, so that their lines don't all meet in one task.
+    """
+    n_rows, frequent = frequent_values(rows, "item")
+    counts = rows.withColumn("c", F.lit(1).cast("bigint"))
+    if frequent is not None:
+        counts = counts.where(~frequent).unionByName(
+            rows.where(frequent).groupBy("file_path", "item").agg(F.count(F.lit(1)).alias("c")))
+    dated = counts.join(listed, "file_path").select("log_date", "item", "c")
+    return deal_out(dated, n_rows, ["item"]).groupBy("log_date", "item").agg(F.sum("c").alias("c"))
+
+
 def exact_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct items per file and overall (file_path null).
 
@@ -302,21 +323,24 @@ SELECT file_path, original_path, n_rows::BIGINT AS n_rows FROM o WHERE file_path
 
 # --- new and shared visitors -------------------------------------------------------
 
+def _visitors_by_first_day(spark: SparkSession, tables_dir: str, listed: DataFrame) -> DataFrame:
+    """``first_date, log_date, n``: visitors of each log day by the first day that has them."""
+    first = F.min("log_date").over(Window.partitionBy("item"))
+    return (_distinct_pairs(spark, tables_dir, listed).select("log_date", first.alias("first_date"))
+            .groupBy("first_date", "log_date").agg(F.count("*").alias("n")))
+
+
 def new_visitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors of every log day, split into new and returning ones.
 
-    A visitor is new on the first log day that has it.  Counting visitors by
-    day, and first days by day, gives both numbers without a join on visitors.
+    A visitor is new on the first log day that has it.
     """
     listed = files(spark, tables_dir).select("file_path", "log_date")
-    seen = (_distinct_pairs(spark, tables_dir).join(listed, "file_path")
-            .select("log_date", "item").distinct())
-    by_day = seen.groupBy("log_date").agg(F.count("*").alias("n_visitors"))
-    first = (seen.groupBy("item").agg(F.min("log_date").alias("log_date"))
-             .groupBy("log_date").agg(F.count("*").alias("n_new")))
+    is_new = F.col("first_date") == F.col("log_date")
+    by_day = _visitors_by_first_day(spark, tables_dir, listed).groupBy("log_date").agg(
+        F.sum("n").alias("n_visitors"), F.sum(F.when(is_new, F.col("n"))).alias("n_new"))
     visitors, new = F.coalesce("n_visitors", F.lit(0)), F.coalesce("n_new", F.lit(0))
     return (listed.select("log_date").distinct().join(by_day, "log_date", "left")
-            .join(first, "log_date", "left")
             .select("log_date", visitors.alias("n_visitors"), new.alias("n_new"),
                     (visitors - new).alias("n_returning")))
 

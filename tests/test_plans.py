@@ -5,6 +5,7 @@ import collections
 import datetime
 import glob
 import ipaddress
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -250,6 +251,51 @@ def test_visitors_of_a_file_are_counted_in_tasks_of_bounded_size(spark, scratch,
                      None: (6000, len({line for _, line in counts}))}
 
 
+@pytest.fixture
+def odd_visits(spark, scratch):
+    """Visitors by log day, of tables with a frequent visitor, a missing line, and files that are
+    listed twice, without a day or not at all."""
+    rows = [(f"f{n % 8}", n // 8, "10.0.0.1\r" if n % 5 == 0 else f"10.1.{n % 11}.{n % 200}") for n in range(6000)]
+    rows += [("f0", 9000, None), ("f0", 9001, ""), ("f4", 9000, "")]
+    days = {f"f{n}": datetime.date(2026, 11, 3 - n // 2) for n in range(6)} | {"f6": None, "empty": datetime.date(2026, 11, 9)}
+    (spark.createDataFrame(rows, "file_path string, line_no long, line string")
+     .write.parquet(f"{scratch}/visit_lines.parquet"))
+    (spark.createDataFrame([*days.items(), ("f5", days["f5"])], "file_path string, log_date date")
+     .write.parquet(f"{scratch}/visit_files.parquet"))
+    seen = {day: set() for day in days.values()}
+    for path, _, line in rows:
+        if days.get(path):
+            seen[days[path]].add(line and line.removesuffix("\r"))
+    return seen
+
+
+def moves_of_visitors(df):
+    """Shuffles that bring the lines or days of a visitor together."""
+    return re.findall(r"Exchange hashpartitioning\((?:log_date#\d+, )?item#", _plan(df))
+
+
+def test_new_visitors_move_once(spark, scratch, odd_visits):
+    found = visitors.new_visitor_job(spark, scratch)
+    assert len(moves_of_visitors(found)) == 1
+    expected = {}
+    for day, seen in odd_visits.items():
+        earlier = set().union(*(s for d, s in odd_visits.items() if d and day and d < day))
+        expected[day] = (len(seen), len(seen - earlier), len(seen & earlier))
+    rows = found.collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_lines_of_a_frequent_visitor_do_not_meet_in_one_task(spark, scratch, odd_visits, monkeypatch):
+    monkeypatch.setattr(records, "ROWS_PER_TASK", 100)
+    sizes, deal_out = [], visitors.deal_out
+    monkeypatch.setattr(visitors, "deal_out",
+                        lambda *args: sizes.append(largest_task(deal_out(*args))) or deal_out(*args))
+    pairs = visitors._distinct_pairs(spark, scratch, visitors.files(spark, scratch).select("file_path", "log_date"))
+    # A fifth of the 6000 lines hold one address; f5 is listed twice and f7 is not listed.
+    assert pairs.where("item = '10.0.0.1'").agg(F.sum("c")).first()[0] == 1200
+    assert len(sizes) == 1 and sizes[0] <= 400
+
+
 def address(line):
     """The address of a cleaned log line and how many bits it has, or None."""
     try:
