visitor_retention_job: move each visitor line once instead of twice

Symptom: visitor_retention_job shuffled lines by file and visitor, then the lists of days again by visitor.
Evidence: over 7.2 million lines it wrote and read 204 MB of shuffle data each; the stage that groups lines and builds the lists took 19 s of CPU time.
Fix: it uses the same counts of visitors by first day and log day as new_visitor_job, which send lines to the task of their visitor once and need no lists of days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 665 -> 434 s, shuffle 2.29 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 203 -> 126 MB; at 6 GB of input CPU 3261 -> 1716 s, shuffle 15.13 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 8.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 805 -> 520 MB; with hot keys, at 1 GB of input CPU 699 -> 470 s, shuffle 2.29 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 126 MB.

@@ -399,14 +399,10 @@ def visit_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the visitors first seen on each log day, how many came on it and on every later one.
 
-    A visitor's log days fit in one small array, so neither its first day nor its
-    returns need a join on visitors.
+    Days on which none of them came are listed with 0.
     """
     listed = files(spark, tables_dir).select("file_path", "log_date")
-    days = (_distinct_pairs(spark, tables_dir).join(listed, "file_path")
-            .groupBy("item").agg(F.collect_set("log_date").alias("days")))
-    counts = (days.select(F.array_min("days").alias("first_date"), F.explode("days").alias("log_date"))
-              .groupBy("first_date", "log_date").agg(F.count("*").alias("n")))
+    counts = _visitors_by_first_day(spark, tables_dir, listed)
     pairs = (listed.agg(F.collect_set("log_date").alias("days"))
              .select("days", F.explode("days").alias("first_date"))
              .select("first_date", F.explode(F.filter("days", lambda d: d >= F.col("first_date"))).alias("log_date")))

@@ -270,8 +270,9 @@ def odd_visits(spark, scratch):
 
 
 def moves_of_visitors(df):
-    """Shuffles that bring the lines or days of a visitor together."""
-    return re.findall(r"Exchange hashpartitioning\((?:log_date#\d+, )?item#", _plan(df))
+    """Shuffles of visitors, without that of the frequent ones, which are counted by file before it."""
+    moves = re.findall(r"Exchange hashpartitioning\((.*item#.*)", _plan(df))
+    return [m for m in moves if not ("file_path#" in m and "ENSURE_REQUIREMENTS" in m)]
 
 
 def test_new_visitors_move_once(spark, scratch, odd_visits):
@@ -285,6 +286,15 @@ def test_new_visitors_move_once(spark, scratch, odd_visits):
     assert {r[0]: tuple(r[1:]) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_kept_visitors_move_once(spark, scratch, odd_visits):
+    found = visitors.visitor_retention_job(spark, scratch)
+    assert len(moves_of_visitors(found)) == 1
+    days = sorted(filter(None, odd_visits))
+    new = {day: odd_visits[day].difference(*(odd_visits[d] for d in days if d < day)) for day in days}
+    assert bag(tuple(r) for r in found.collect()) == bag(
+        (a, b, len(new[a] & odd_visits[b])) for a in days for b in days if a <= b)
+
+
 def test_lines_of_a_frequent_visitor_do_not_meet_in_one_task(spark, scratch, odd_visits, monkeypatch):
     monkeypatch.setattr(records, "ROWS_PER_TASK", 100)
     sizes, deal_out = [], visitors.deal_out
