@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.ranges import range_index
 from rivulet.operators.ranges import chunk_of, entry_key, number_records, sample_candidates
+from rivulet.session import materialize
 
 # Versions that share a join key; records are compared with this many at most.
 VERSIONS_PER_KEY = 32
+# About one record in 8 has at least this priority, a 60-bit hash.
+TOP_PRIORITY = 7 << 57
 
 
 def sample_entrants(records: DataFrame, k: int, order_cols: Sequence[str], work_dir: str,
@@ -29,6 +32,7 @@ def sample_entrants(records: DataFrame, k: int, order_cols: Sequence[str], work_
     The last of ``order_cols`` identifies a record.  ``known`` holds the entrants
     of earlier calls.  They may lie anywhere in the order, and all but the few
     new records that could enter among them are left out before any shuffle.
+    Without them, the records of top priority tell which others could enter.
     """
     order_cols = list(order_cols)
     rows = records.select(*order_cols, "value", "priority")
@@ -36,7 +40,9 @@ def sample_entrants(records: DataFrame, k: int, order_cols: Sequence[str], work_
         seen = _with_version(rows, sample_versions(known, k, order_cols), order_cols)
         beats = F.col("threshold").isNull() | (entry_key("priority", order_cols[-1]) < F.col("threshold"))
         rows = seen.where(beats).select(rows.columns).unionByName(known.select(rows.columns))
-    placed, _, small = number_records(rows, [], order_cols, work_dir)
+    else:
+        rows = _possible_entrants(rows, k, order_cols)
+    placed, _, small = number_records(materialize(rows, f"{work_dir}/possible"), [], order_cols, work_dir)
     candidates = sample_candidates(placed.withColumn("_chunk", chunk_of(F.col("_pos"))), k, [], order_cols[-1],
                              "value", "priority", small)
     key = entry_key("priority", order_cols[-1])
@@ -47,6 +53,18 @@ def sample_entrants(records: DataFrame, k: int, order_cols: Sequence[str], work_
         F.array_contains("_sample", key)).select(rows.columns)
 
 
+def _possible_entrants(records: DataFrame, k: int, order_cols: Sequence[str]) -> DataFrame:
+    """``records`` without most of those that can't enter the sample.
+
+    From the ``k``-th record of top priority on, only such records can enter.
+    """
+    top, place = F.col("priority") >= TOP_PRIORITY, F.struct(*order_cols)
+    full_at = (records.where(top).select(place.alias("place")).distinct().orderBy("place").limit(k)
+               .agg(F.when(F.count("*") == k, F.max("place"))).scalar())
+    # With fewer than k such records there is no such place, and every record is kept.
+    return records.where(top | F.coalesce(place <= full_at, F.lit(True)))
+
+
 def sample_versions(entrants: DataFrame, k: int, order_cols: Sequence[str]) -> DataFrame:
     """One row per version of the sample: ``bounds``, its values in ascending order, are
     what the records after ``lo`` up to ``hi`` (null: all others) see.  ``threshold`` is

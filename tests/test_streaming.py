@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators import keyed, sampling
+from rivulet.operators import keyed, sampling, timeline
 from rivulet.sources.tables import NUMBER_FEED_SCHEMA
 from rivulet.streaming import feed as feed_streams
 from rivulet.streaming import generator
@@ -104,6 +104,24 @@ def test_classified_rows_do_not_depend_on_batches(spark, scratch, landing_order)
     assert {r.seq for r in sample.collect()} == {r.seq for r in sampling.reservoir_sample(offered, 9).collect()}
 
 
+@pytest.mark.parametrize("scale", [1, 16])  # at 16, no record has a top priority
+def test_sample_entrants_come_from_few_records(spark, scratch, monkeypatch, scale):
+    ordered, number_records = [], timeline.number_records
+    monkeypatch.setattr(timeline, "number_records",
+                        lambda rows, *args: ordered.append(rows.count()) or number_records(rows, *args))
+    draws = [int(hashlib.md5(f"42:{n}".encode()).hexdigest()[:15], 16) // scale for n in range(8000)]
+    # Half of the records share one place in time, some have none.
+    rows = [(None if n % 100 == 0 else 500 if n % 2 else n * 7919 % 8000, n, n % 10, p) for n, p in enumerate(draws)]
+    records = spark.createDataFrame(rows, "at long, seq long, value int, priority long")
+    found = timeline.sample_entrants(records, 9, ["at", "seq"], scratch).collect()
+    sample, entered = [], set()
+    for _, seq, _, draw in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+        sample = sorted([*sample, (-draw, seq)])[:9]
+        entered |= {seq} if (-draw, seq) in sample else set()
+    assert {r.seq for r in found} == entered and len(found) == len(entered)
+    assert len(ordered) == 1 and (scale > 1 or ordered[0] < 2000)
+
+
 def test_kv_upsert_stream_out_of_order_and_replay(spark, scratch):
     writes = [(s, f"k{s % 5}", None if s % 17 == 0 else f"v{s}") for s in range(200)]
     landing = f"{scratch}/landing"
