@@ -124,10 +124,12 @@ def classify_batch(batch: DataFrame, batch_id: int, root: str, k: int,
     known = spark.read.parquet(previous) if previous is not None else None
     write_batch(timeline.sample_entrants(rows.where(offer), k, order_cols, work, known), f"{root}/entrants", batch_id)
     entrants = spark.read.schema(rows.schema).parquet(batch_dir(f"{root}/entrants", batch_id))
-    versions = materialize(timeline.sample_versions(entrants, k, order_cols), f"{work}/versions")
+    # The text of the split points is made once per version, not for every record.
+    versions = materialize(ranges.bounds_report(timeline.sample_versions(entrants, k, order_cols)), f"{work}/versions")
 
     def assigned(records: DataFrame) -> DataFrame:
-        return ranges.bounds_report(timeline.assign_by_version(records, versions, order_cols, empty_first))
+        return timeline.assign_by_version(records, versions, order_cols, empty_first).fillna(
+            {"sample_size": 0, "bounds_text": ""})
 
     write_batch(assigned(rows.drop("priority")), f"{root}/out", batch_id)
     if known is not None:

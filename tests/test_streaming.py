@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators import keyed, sampling, timeline
+from rivulet.operators import keyed, ranges, sampling, timeline
 from rivulet.sources.tables import NUMBER_FEED_SCHEMA
 from rivulet.streaming import feed as feed_streams
 from rivulet.streaming import generator
@@ -122,6 +122,18 @@ def test_sample_entrants_come_from_few_records(spark, scratch, monkeypatch, scal
     assert len(ordered) == 1 and (scale > 1 or ordered[0] < 2000)
 
 
+def test_split_point_texts_are_made_once_per_version(spark, scratch, monkeypatch):
+    sizes, bounds_report = [], ranges.bounds_report
+    monkeypatch.setattr(ranges, "bounds_report", lambda rows: sizes.append(rows.count()) or bounds_report(rows))
+    rows = _feed_rows(2000)
+    for batch_id, part in enumerate((rows[600:], rows[:600])):  # the second batch is late
+        batch = spark.createDataFrame(part, "seq long, source_id int, value int, arrived_at long")
+        feed_streams.classify_batch(batch, batch_id, scratch, 9, ("arrived_at", "seq"), F.col("value") != -1, True)
+    got = feed_streams.classified_rows(spark, scratch).collect()
+    assert {r.seq: (r.range_idx, r.sample_size, r.bounds_text) for r in got} == _seen(rows) and len(got) == 2000
+    assert len(sizes) == 2 and max(sizes) < 200
+
+
 def test_kv_upsert_stream_out_of_order_and_replay(spark, scratch):
     writes = [(s, f"k{s % 5}", None if s % 17 == 0 else f"v{s}") for s in range(200)]
     landing = f"{scratch}/landing"
